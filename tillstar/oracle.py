@@ -1,0 +1,3 @@
+"""DuckDB statements of what some queries return, used as independent checks."""
+
+ORACLE_SQL: dict[str, str] = {}

@@ -161,26 +161,28 @@ def latest_store_replies(responses: DataFrame) -> DataFrame:
     return (
         responses.filter(F.col("http_status") == 200)
         .groupBy("store_number")
-        .agg(F.max_by("body", "received_at").alias("body"))
+        .agg(F.max_by("body", "received_at").alias("body"), F.max("received_at").alias("received_at"))
     )
 
 
-def parse_store_bodies(replies: DataFrame) -> DataFrame:
+def parse_store_bodies(replies: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Parse reply bodies (JSON objects of text fields) with a declared schema."""
-    parsed = replies.select("store_number", F.from_json("body", STORE_BODY_SCHEMA).alias("b"))
-    return parsed.select("store_number", *[F.col(f"b.{f.name}").alias(f.name) for f in STORE_BODY_SCHEMA.fields])
+    parsed = replies.select("store_number", *keep, F.from_json("body", STORE_BODY_SCHEMA).alias("b"))
+    fields = [F.col(f"b.{f.name}").alias(f.name) for f in STORE_BODY_SCHEMA.fields]
+    return parsed.select("store_number", *keep, *fields)
 
 
-def clean_stores(responses: DataFrame) -> Cleaned:
+def clean_stores(responses: DataFrame, with_received_at: bool = False) -> Cleaned:
     """Store API replies to the stores staging table.
 
     Take each store's latest 200 body; patch the web store (number 0) as
     online with coordinates 1; drop other stores whose ``lat`` is ``NULL`` or
     a bare alphanumeric token; keep digits of the staff count; fix continent
     prefixes; keep letter/space/hyphen localities (web store exempt); parse
-    the opening date and drop failures.
+    the opening date and drop failures. ``with_received_at`` adds the time
+    of each store's chosen reply.
     """
-    stores = parse_store_bodies(latest_store_replies(responses))
+    stores = parse_store_bodies(latest_store_replies(responses), keep=("received_at",))
     body_cols = [f.name for f in STORE_BODY_SCHEMA.fields]
     is_web = F.col("store_number") == WEB_STORE_NUMBER
     patched = stores.withColumns(
@@ -211,6 +213,7 @@ def clean_stores(responses: DataFrame) -> Cleaned:
         F.col("_opened").alias("opening_date"),
         "store_type", "country_code",
         F.col("_continent").alias("continent"),
+        *(["received_at"] if with_received_at else []),
     )
     return Cleaned(kept, rejects)
 
