@@ -9,13 +9,18 @@ reports pays for extraction, cleaning and key checks only once.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.plans import analytics, audits, identity, reports, upserts
 from tillstar.plans.loads import CLEANERS
 from tillstar.plans.warehouse import session_warehouse
-from tillstar.sources.tables import read_source, read_sources
+from tillstar.sources.storage import shared_work_dir
+from tillstar.sources.tables import read_source, read_sources, stream_path
+from tillstar.streaming import events as event_streams
+from tillstar.streaming import orders as order_streams
 
 
 def _star(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
@@ -341,3 +346,53 @@ def upsert_users(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def user_identity_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     return identity.user_identity_groups(_cleaned(spark, source_dir, "legacy_users"))
+
+
+# Streaming jobs: each runs until the available input is processed and then
+# reads back what it published. Checkpoints and outputs live in the shared
+# checkpoint folder, per Spark application and source folder, so calling a
+# job again resumes from its checkpoint instead of reprocessing.
+
+
+def _stream_paths(spark: SparkSession, source_dir: str, job: str) -> order_streams.StreamPaths:
+    digest = hashlib.sha1(source_dir.rstrip("/").encode("utf-8")).hexdigest()[:16]
+    app_id = spark.sparkContext.applicationId
+    return order_streams.StreamPaths(f"{shared_work_dir(spark)}/tillstar-streams/{app_id}/{digest}/{job}")
+
+
+def _await(queries) -> None:
+    for query in queries:
+        query.awaitTermination()
+
+
+def stream_load_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    paths = _stream_paths(spark, source_dir, "stream_load_orders")
+    stream = order_streams.read_order_stream(spark, stream_path(source_dir, "orders_table"))
+    _await([order_streams.start_order_load(stream, paths)])
+    return spark.read.parquet(paths.sink("orders"))
+
+
+def stream_months_by_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    star = _star(spark, source_dir)
+    paths = _stream_paths(spark, source_dir, "stream_months_by_sales")
+    stream = order_streams.read_order_stream(spark, stream_path(source_dir, "orders_table"))
+    _await(order_streams.start_monthly_sales(stream, star, paths))
+    return order_streams.monthly_totals(spark, paths)
+
+
+def stream_daily_event_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    paths = _stream_paths(spark, source_dir, "stream_daily_event_counts")
+    stream = event_streams.read_event_stream(spark, stream_path(source_dir, "date_events"))
+    _await(event_streams.start_daily_event_counts(stream, paths))
+    return event_streams.daily_event_counts(spark, paths)
+
+
+def stream_daily_sales_watermarked(spark: SparkSession, source_dir: str) -> DataFrame:
+    star = _star(spark, source_dir)
+    line_values = star["sales_lines"].groupBy("date_uuid").agg(
+        F.count("*").alias("lines"), F.sum("line_pence").alias("line_pence")
+    )
+    paths = _stream_paths(spark, source_dir, "stream_daily_sales_watermarked")
+    stream = event_streams.read_event_stream(spark, stream_path(source_dir, "date_events"))
+    _await([event_streams.start_daily_sales_watermarked(stream, line_values, paths)])
+    return event_streams.watermarked_daily_sales(spark, paths)

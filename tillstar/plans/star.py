@@ -121,13 +121,13 @@ def removed_flag(removed: Column) -> Column:
     return F.when(removed == "Removed", F.lit(True)).when(removed == "Still_available", F.lit(False))
 
 
-def cell_rejects(df: DataFrame, table: str) -> DataFrame:
-    """Cells the table's rules null: one row per (column, rule, value) with
-    how many cells, repeated rows included.
+REJECTED_CELLS = "_rejected_cells"
 
-    One pass: each row emits only its rejected cells, and the count is a
-    partial aggregate.
-    """
+
+def rejected_cells(table: str) -> Column:
+    """Array of the cells the table's rules null in a row, each as (column,
+    rule, value before the rule); empty for a clean row. Computed from the
+    input row, so it can sit in the same projection as ``conform``."""
     entries = []
     for col, rule in CONFORM_RULES[table]:
         before = F.col(col)
@@ -138,7 +138,21 @@ def cell_rejects(df: DataFrame, table: str) -> DataFrame:
                 F.struct(F.lit(col).alias("column_name"), F.lit(rule).alias("rule"), before.cast("string").alias("value")),
             )
         )
-    exploded = df.select(F.explode(F.array_compact(F.array(*entries))).alias("r"))
+    return F.array_compact(F.array(*entries))
+
+
+def conform_recording(df: DataFrame, table: str) -> DataFrame:
+    """``conform`` plus a ``_rejected_cells`` column, in one pass."""
+    return conform(df.withColumn(REJECTED_CELLS, rejected_cells(table)), table)
+
+
+def cell_rejects(df: DataFrame, table: str) -> DataFrame:
+    """Cells the table's rules null: one row per (column, rule, value) with
+    how many cells, repeated rows included. ``df`` is either unconformed or
+    carries ``_rejected_cells``. Only rejected cells are emitted and the
+    count is a partial aggregate."""
+    cells = F.col(REJECTED_CELLS) if REJECTED_CELLS in df.columns else rejected_cells(table)
+    exploded = df.select(F.explode(cells).alias("r"))
     return (
         exploded.groupBy("r.column_name", "r.rule", "r.value")
         .agg(F.count("*").alias("cells"))

@@ -19,6 +19,8 @@ import datetime as _dt
 import hashlib
 import threading
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,9 +33,11 @@ from tillstar.plans.star import (
     FACT,
     FACT_COLUMNS,
     FOREIGN_KEYS,
+    REJECTED_CELLS,
     STAR_TABLES,
+    KeyedDimension,
     cell_rejects,
-    conform,
+    conform_recording,
     key_dimension,
     rows_as_json,
 )
@@ -172,39 +176,107 @@ def _write(df: DataFrame, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+ROW_RULES = ("null_key", "duplicate_key", "orphan")
+
+
+def _reject_rows(df: DataFrame, table: str, column: str, rule: str) -> DataFrame:
+    """Rejected whole rows as (table, column, rule, row JSON, count)."""
+    return (
+        df.groupBy(rows_as_json(df).alias("value"))
+        .agg(F.count("*").alias("rows"))
+        .select(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), F.lit(rule).alias("rule"), "value", "rows")
+    )
+
+
+def _build_dimension(dim: str, staging: DataFrame, out: str, work: str) -> DataFrame:
+    """Conform, key and write one dimension and its rejects; returns the
+    written dimension."""
+    key = DIMENSIONS[dim][1]
+    staged = _write(conform_recording(staging, dim), f"{work}/staged_{dim}")
+    rows = staged.drop(REJECTED_CELLS)
+    keyed = key_dimension(rows, key)
+    by_key = _write(keyed.by_key, f"{work}/by_key_{dim}")
+    keyed = KeyedDimension(staged=rows, key=key, by_key=by_key)
+    written = _write(keyed.kept, f"{out}/{dim}")
+    parts = [
+        _reject_rows(keyed.null_key_rows(), dim, key, "null_key"),
+        _reject_rows(keyed.conflicting_rows(keyed.conflicting_keys), dim, key, "duplicate_key"),
+        cell_rejects(staged, dim).withColumnRenamed("cells", "rows"),
+    ]
+    _write(_union(parts).select(*REJECT_COLUMNS), f"{work}/rejects_{dim}")
+    return written
+
+
+def _parallel(tasks: dict[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
+    """Run independent Spark jobs from concurrent threads; Spark schedules
+    their tasks side by side on the cluster's free cores."""
+    with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
+        futures = {name: pool.submit(task) for name, task in tasks.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 def build_snapshot(spark: SparkSession, sources: dict[str, DataFrame], out: str, quarantine: bool = True) -> None:
     """Write the six star tables, ``sales_lines``, ``rejects``, ``key_report``
-    and ``table_report`` under ``out``."""
+    and ``table_report`` under ``out``.
+
+    Intermediate tables go to ``out/_work``: each is written once and read
+    back, which cuts lineage (a lost executor recomputes from the last
+    written table, not from the sources) and lets later steps scan instead
+    of recompute.
+    """
     work = f"{out}/_work"
     cleaned = clean_all(sources)
     staging = {STAGING_NAMES[src]: c.kept for src, c in cleaned.items()}
 
-    dims: dict[str, DataFrame] = {}
-    reject_parts: list[DataFrame] = []
-    pk_stats: list[DataFrame] = []
-    for dim, (stage, key) in DIMENSIONS.items():
-        staged = conform(staging[stage], dim)
-        keyed = key_dimension(staged, key)
-        by_key = _write(keyed.by_key, f"{work}/{dim}_by_key")
-        keyed = type(keyed)(staged=staged, key=key, by_key=by_key)
-        dims[dim] = _write(keyed.kept, f"{out}/{dim}")
-        conflicting = keyed.conflicting_keys
-        null_rows = keyed.null_key_rows()
-        bad_rows = null_rows.select(F.lit("null_key").alias("rule"), rows_as_json(null_rows).alias("value"))
-        conflict_rows = keyed.conflicting_rows(conflicting)
-        bad_rows = bad_rows.unionByName(
-            conflict_rows.select(F.lit("duplicate_key").alias("rule"), rows_as_json(conflict_rows).alias("value"))
-        )
-        reject_parts.append(
-            bad_rows.groupBy("rule", "value")
-            .agg(F.count("*").alias("rows"))
-            .select(F.lit(dim).alias("table_name"), F.lit(key).alias("column_name"), "rule", "value", "rows")
-        )
-        reject_parts.append(cell_rejects(staging[stage], dim).withColumnRenamed("cells", "rows"))
-        flags = conflicting.select(F.lit(1).alias("dup"), F.lit(0).alias("nul")).unionByName(
-            null_rows.select(F.lit(0).alias("dup"), F.lit(1).alias("nul"))
+    dims = _parallel(
+        {
+            dim: (lambda dim=dim, stage=stage: _build_dimension(dim, staging[stage], out, work))
+            for dim, (stage, _key) in DIMENSIONS.items()
+        }
+    )
+
+    orders = conform_recording(staging["orders"], FACT)
+    checked = _write(check_fact(orders, dims), f"{work}/orders_checked")
+    bad_orders = checked.filter(F.col("reject_rule").isNotNull())
+    if not quarantine:
+        conflicts = _union(
+            [spark.read.parquet(f"{work}/by_key_{d}").filter(F.col("_rows") > 1).select(F.lit(d).alias("t")) for d in DIMENSIONS]
+        ).limit(1).count()
+        orphans = bad_orders.filter(F.col("reject_rule") == "orphan").limit(1).count()
+        if conflicts or orphans:
+            raise KeyViolation("keys repeat in a dimension or orders point to missing keys; nothing was published")
+    ok = checked.filter(F.col("reject_rule").isNull())
+    order_cols = ["index", *FACT_COLUMNS]
+
+    def order_rejects() -> DataFrame:
+        broken = bad_orders.groupBy(
+            F.col("reject_column").alias("column_name"),
+            F.col("reject_rule").alias("rule"),
+            F.to_json(F.struct(*order_cols)).alias("value"),
+        ).agg(F.count("*").alias("rows")).select(F.lit(FACT).alias("table_name"), "column_name", "rule", "value", "rows")
+        cells = cell_rejects(checked, FACT).withColumnRenamed("cells", "rows")
+        return _write(broken.unionByName(cells).select(*REJECT_COLUMNS), f"{work}/rejects_{FACT}")
+
+    _parallel(
+        {
+            FACT: lambda: _write(ok.select(*FACT_COLUMNS), f"{out}/{FACT}"),
+            "sales_lines": lambda: _write(ok.select(*SALES_LINE_COLUMNS), f"{out}/sales_lines"),
+            "rejects": order_rejects,
+        }
+    )
+    rejects = _write(
+        _union([spark.read.parquet(f"{work}/rejects_{t}") for t in STAR_TABLES]).coalesce(1), f"{out}/rejects"
+    )
+
+    pk_rows = []
+    for dim, (_stage, key) in DIMENSIONS.items():
+        by_key = spark.read.parquet(f"{work}/by_key_{dim}")
+        flags = by_key.filter(F.col("_rows") > 1).select(F.lit(1).alias("dup"), F.lit(0).alias("nul")).unionByName(
+            rejects.filter((F.col("table_name") == dim) & (F.col("rule") == "null_key")).select(
+                F.lit(0).alias("dup"), F.col("rows").alias("nul")
+            )
         )
-        pk_stats.append(
+        pk_rows.append(
             flags.agg(
                 F.coalesce(F.sum("nul"), F.lit(0)).cast("long").alias("null_rows"),
                 F.coalesce(F.sum("dup"), F.lit(0)).cast("long").alias("duplicate_keys"),
@@ -218,34 +290,8 @@ def build_snapshot(spark: SparkSession, sources: dict[str, DataFrame], out: str,
                 F.lit(0).cast("long").alias("orphan_rows"),
             )
         )
-
-    orders = conform(staging["orders"], FACT)
-    checked = _write(check_fact(orders, dims), f"{work}/orders_checked")
-    bad_orders = checked.filter(F.col("reject_rule").isNotNull())
-    if not quarantine:
-        duplicates = sum(r["duplicate_keys"] for r in _union(pk_stats).collect())
-        orphans = bad_orders.filter(F.col("reject_rule") == "orphan").limit(1).count()
-        if duplicates or orphans:
-            raise KeyViolation(f"{duplicates} duplicate keys and orphan orders: {bool(orphans)}")
-    ok = checked.filter(F.col("reject_rule").isNull())
-    _write(ok.select(*FACT_COLUMNS), f"{out}/{FACT}")
-    _write(ok.select(*SALES_LINE_COLUMNS), f"{out}/sales_lines")
-
-    order_cols = ["index", *FACT_COLUMNS]
-    reject_parts.append(
-        bad_orders.groupBy(
-            F.col("reject_column").alias("column_name"),
-            F.col("reject_rule").alias("rule"),
-            F.to_json(F.struct(*order_cols)).alias("value"),
-        )
-        .agg(F.count("*").alias("rows"))
-        .select(F.lit(FACT).alias("table_name"), "column_name", "rule", "value", "rows")
-    )
-    reject_parts.append(cell_rejects(staging["orders"], FACT).withColumnRenamed("cells", "rows"))
-    rejects = _write(_union(reject_parts).select(*REJECT_COLUMNS), f"{out}/rejects")
-
     fk_aggs = []
-    for col, dim in FOREIGN_KEYS:
+    for col, _dim in FOREIGN_KEYS:
         fk_aggs += [
             F.count_if(F.col(col).isNull()).alias(f"{col}__null"),
             F.count_if(F.col(col).isNotNull() & F.col(_marker(col)).isNull()).alias(f"{col}__orphan"),
@@ -263,8 +309,6 @@ def build_snapshot(spark: SparkSession, sources: dict[str, DataFrame], out: str,
         )
         for col, dim in FOREIGN_KEYS
     ]
-    _write(_union(pk_stats + fk_rows).coalesce(1), f"{out}/key_report")
-
     counts = [
         spark.read.parquet(f"{out}/{t}").agg(F.count("*").alias("row_count")).select(
             F.lit(t).alias("table_name"), "row_count"
@@ -272,14 +316,17 @@ def build_snapshot(spark: SparkSession, sources: dict[str, DataFrame], out: str,
         for t in STAR_TABLES
     ]
     row_rejects = (
-        rejects.filter(F.col("rule").isin("null_key", "duplicate_key", "orphan"))
-        .groupBy("table_name")
-        .agg(F.sum("rows").alias("rejected_rows"))
+        rejects.filter(F.col("rule").isin(*ROW_RULES)).groupBy("table_name").agg(F.sum("rows").alias("rejected_rows"))
     )
     report = _union(counts).join(row_rejects, "table_name", "left").select(
         "table_name", "row_count", F.coalesce("rejected_rows", F.lit(0)).cast("long").alias("rejected_rows")
     )
-    _write(report.coalesce(1), f"{out}/table_report")
+    _parallel(
+        {
+            "key_report": lambda: _write(_union(pk_rows + fk_rows).coalesce(1), f"{out}/key_report"),
+            "table_report": lambda: _write(report.coalesce(1), f"{out}/table_report"),
+        }
+    )
 
 
 def _union(parts: list[DataFrame]) -> DataFrame:

@@ -68,6 +68,12 @@ def table_path(source_dir: str, name: str) -> str:
     return f"{source_dir.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(source_dir: str, name: str) -> str:
+    """Path pattern a file stream of one table watches: the table's file or
+    folder and any further files named after it."""
+    return f"{source_dir.rstrip('/')}/{name}*.parquet"
+
+
 def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """Read one source table stored as Parquet under ``source_dir`` with its
     declared schema."""
