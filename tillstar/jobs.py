@@ -70,8 +70,9 @@ def store_fetch_outcomes(spark: SparkSession, source_dir: str) -> DataFrame:
 def load_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
     """Publish a whole new snapshot from the sources and report its tables'
     row counts and rejected rows."""
-    warehouse = session_warehouse(spark, source_dir)
-    version = warehouse.publish(read_sources(spark, source_dir))
+    warehouse = session_warehouse(spark, source_dir, build=False)
+    with warehouse._lock:
+        version = warehouse.publish(read_sources(spark, source_dir))
     return warehouse.table("table_report", version)
 
 
@@ -254,7 +255,7 @@ def key_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def primary_key_violations(spark: SparkSession, source_dir: str) -> DataFrame:
-    return audits.primary_key_violations(read_sources(spark, source_dir))
+    return audits.primary_key_violations(_star(spark, source_dir))
 
 
 def orphan_orders(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillstar.functions import codes, dates, measures, text
-from tillstar.plans.loads import CLEANERS, STAGING_NAMES, latest_store_replies, parse_store_bodies
-from tillstar.plans.star import CONFORM_RULES, DIMENSIONS, FOREIGN_KEYS, RULES, STAR_TABLES, conform, removed_flag
+from tillstar.plans.loads import CLEANERS, latest_store_replies, parse_store_bodies
+from tillstar.plans.star import CONFORM_RULES, FOREIGN_KEYS, RULES, STAR_TABLES, removed_flag
 from tillstar.sources.tables import SOURCE_TABLES
 
 LOAD_NAMES = {
@@ -282,32 +282,11 @@ def preview_rows(sources: dict[str, DataFrame], n: int = 5) -> DataFrame:
     return sources["orders_table"].limit(n)
 
 
-def conformed_staging(sources: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """The cleaning jobs' outputs with the star's rules applied, keyed by
-    star table name (lazy; nothing is keyed or de-duplicated yet)."""
-    staging = {STAGING_NAMES[s]: CLEANERS[s](df).kept for s, df in sources.items()}
-    out = {dim: conform(staging[stage], dim) for dim, (stage, _key) in DIMENSIONS.items()}
-    out["orders_table"] = conform(staging["orders"], "orders_table")
-    return out
-
-
-def primary_key_violations(sources: dict[str, DataFrame]) -> DataFrame:
+def primary_key_violations(star: dict[str, DataFrame]) -> DataFrame:
     """Dimension key values held by two or more conformed rows, with the rows
-    and the distinct rows holding each."""
-    conformed = conformed_staging(sources)
-    parts = []
-    for dim, (_stage, key) in DIMENSIONS.items():
-        df = conformed[dim].filter(F.col(key).isNotNull())
-        per_row = df.groupBy(*df.columns).agg(F.count("*").alias("_copies"))
-        per_key = per_row.groupBy(key).agg(
-            F.sum("_copies").cast("long").alias("row_count"), F.count("*").alias("distinct_rows")
-        )
-        parts.append(
-            per_key.filter(F.col("row_count") >= 2).select(
-                F.lit(dim).alias("table_name"), F.col(key).alias("key_value"), "row_count", "distinct_rows"
-            )
-        )
-    return _union(parts)
+    (exact repeats included) and the distinct rows holding each. The counts
+    are kept per key when the snapshot is built."""
+    return star["key_counts"]
 
 
 def orphan_orders(sources: dict[str, DataFrame], star: dict[str, DataFrame]) -> DataFrame:

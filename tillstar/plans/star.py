@@ -165,7 +165,8 @@ class KeyedDimension:
     """A dimension split by its primary key.
 
     ``by_key`` has one row per non-null key with ``_rows`` (distinct rows
-    holding it) and that row's values when ``_rows`` is 1.
+    holding it), ``_copies`` (rows holding it, exact repeats included) and
+    that row's values when ``_rows`` is 1.
     """
 
     staged: DataFrame
@@ -193,9 +194,11 @@ def key_dimension(staged: DataFrame, key: str) -> KeyedDimension:
     """Group a conformed dimension by its key: null keys are set aside, exact
     repeats count once, and a key on two different rows is marked conflicting."""
     others = [c for c in staged.columns if c != key]
-    distinct = staged.filter(F.col(key).isNotNull()).dropDuplicates()
+    distinct = staged.filter(F.col(key).isNotNull()).groupBy(*staged.columns).agg(F.count("*").alias("_copies"))
     by_key = distinct.groupBy(key).agg(
-        F.count("*").alias("_rows"), *[F.first(c).alias(c) for c in others]
+        F.count("*").alias("_rows"),
+        F.sum("_copies").cast("long").alias("_copies"),
+        *[F.first(c).alias(c) for c in others],
     )
     return KeyedDimension(staged=staged, key=key, by_key=by_key)
 

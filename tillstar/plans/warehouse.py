@@ -67,7 +67,7 @@ SALES_ATTRIBUTES = {
 JOIN_ORDER = ["dim_store_details", "dim_products", "dim_card_details", "dim_users", "dim_date_times"]
 
 REJECT_COLUMNS = ["table_name", "column_name", "rule", "value", "rows"]
-SNAPSHOT_TABLES = [*STAR_TABLES, "sales_lines", "rejects", "key_report", "table_report"]
+SNAPSHOT_TABLES = [*STAR_TABLES, "sales_lines", "rejects", "key_report", "table_report", "key_counts"]
 
 
 def _fk_column(dim: str) -> str:
@@ -267,6 +267,20 @@ def build_snapshot(spark: SparkSession, sources: dict[str, DataFrame], out: str,
     rejects = _write(
         _union([spark.read.parquet(f"{work}/rejects_{t}") for t in STAR_TABLES]).coalesce(1), f"{out}/rejects"
     )
+    repeated_keys = _union(
+        [
+            spark.read.parquet(f"{work}/by_key_{dim}")
+            .filter(F.col("_copies") >= 2)
+            .select(
+                F.lit(dim).alias("table_name"),
+                F.col(key).cast("string").alias("key_value"),
+                F.col("_copies").alias("row_count"),
+                F.col("_rows").cast("long").alias("distinct_rows"),
+            )
+            for dim, (_stage, key) in DIMENSIONS.items()
+        ]
+    )
+    _write(repeated_keys, f"{out}/key_counts")
 
     pk_rows = []
     for dim, (_stage, key) in DIMENSIONS.items():
@@ -340,7 +354,7 @@ _SESSION_WAREHOUSES: dict[tuple[str, str], Warehouse] = {}
 _SESSION_LOCK = threading.Lock()
 
 
-def session_warehouse(spark: SparkSession, source_dir: str) -> Warehouse:
+def session_warehouse(spark: SparkSession, source_dir: str, build: bool = True) -> Warehouse:
     """The warehouse published from the sources in ``source_dir`` during this
     Spark application, built on first use.
 
@@ -358,7 +372,7 @@ def session_warehouse(spark: SparkSession, source_dir: str) -> Warehouse:
             warehouse = Warehouse(spark, root)
             _SESSION_WAREHOUSES[key] = warehouse
     with warehouse._lock:
-        if warehouse.current_version() is None:
+        if build and warehouse.current_version() is None:
             warehouse.publish(read_sources(spark, source_dir), version="session")
     return warehouse
 
