@@ -29,7 +29,7 @@ def jdbc_scan(
     if bounds is None:
         query = f"(SELECT MIN({partition_column}) AS lo, MAX({partition_column}) AS hi FROM {table}) bounds"
         row = spark.read.jdbc(url, query, properties=properties).first()
-        bounds = (int(row["lo"] or 0), int(row["hi"] or 0))
+        bounds = (int(row[0] or 0), int(row[1] or 0))
     low, high = bounds
     return spark.read.jdbc(
         url,
@@ -56,7 +56,7 @@ def source_inventory(spark: SparkSession, url: str, properties: dict[str, str],
     parts = []
     for table in tables:
         counted = spark.read.jdbc(url, f"(SELECT COUNT(*) AS row_count FROM {table}) c", properties=properties)
-        parts.append(counted.select(F.lit(table).alias("table_name"), F.col("row_count").cast("long")))
+        parts.append(counted.select(F.lit(table).alias("table_name"), F.col(counted.columns[0]).cast("long").alias("row_count")))
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)
