@@ -10,6 +10,7 @@ reports pays for extraction, cleaning and key checks only once.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +24,7 @@ from tillstar.streaming import events as event_streams
 from tillstar.streaming import orders as order_streams
 
 
-def _star(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+def _star(spark: SparkSession, source_dir: str) -> Mapping[str, DataFrame]:
     return session_warehouse(spark, source_dir).tables()
 
 

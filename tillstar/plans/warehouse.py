@@ -19,7 +19,7 @@ import datetime as _dt
 import hashlib
 import threading
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
@@ -124,6 +124,7 @@ class Warehouse:
     root: str
     quarantine: bool = True
     _lock: threading.Lock = field(default_factory=threading.Lock, repr=False)
+    _opened: dict[tuple[str, str], DataFrame] = field(default_factory=dict, repr=False)
 
     @property
     def pointer_dir(self) -> str:
@@ -142,11 +143,18 @@ class Warehouse:
         version = version or self.current_version()
         if version is None:
             raise LookupError(f"no snapshot is published under {self.root}")
-        return self.spark.read.parquet(f"{self.snapshot_dir(version)}/{name}")
-
-    def tables(self, version: str | None = None) -> dict[str, DataFrame]:
+        key = (version, name)
+        if key not in self._opened:
+            self._opened[key] = self.spark.read.parquet(f"{self.snapshot_dir(version)}/{name}")
+        return self._opened[key]
+
+    def tables(self, version: str | None = None) -> Mapping[str, DataFrame]:
+        """The snapshot's tables by name, each opened on first use (a
+        snapshot never changes, so an opened table is reused)."""
         version = version or self.current_version()
-        return {name: self.table(name, version) for name in SNAPSHOT_TABLES}
+        if version is None:
+            raise LookupError(f"no snapshot is published under {self.root}")
+        return SnapshotTables(self, version)
 
     def publish(self, sources: dict[str, DataFrame], version: str | None = None) -> str:
         """Clean, conform, key and write a whole snapshot, then switch readers
@@ -158,6 +166,25 @@ class Warehouse:
         return version
 
 
+class SnapshotTables(Mapping):
+    """Read-only mapping of a snapshot's table names to DataFrames."""
+
+    def __init__(self, warehouse: Warehouse, version: str):
+        self._warehouse = warehouse
+        self.version = version
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in SNAPSHOT_TABLES:
+            raise KeyError(name)
+        return self._warehouse.table(name, self.version)
+
+    def __iter__(self):
+        return iter(SNAPSHOT_TABLES)
+
+    def __len__(self) -> int:
+        return len(SNAPSHOT_TABLES)
+
+
 def new_version() -> str:
     return f"{_dt.datetime.now(_dt.UTC).strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:8]}"
 
