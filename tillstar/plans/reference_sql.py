@@ -726,3 +726,87 @@ REFERENCE_SQL: dict[str, str] = {
     "stream_months_by_sales": STREAM_MONTHS_BY_SALES_SQL,
     "stream_daily_event_counts": STREAM_DAILY_EVENT_COUNTS_SQL,
 }
+
+
+def _null_sentinel_sql() -> str:
+    from tillstar.sources.tables import RAW_SCHEMAS
+
+    parts = []
+    for table in ["legacy_users", "card_details", "product_catalog", "orders_table", "date_events"]:
+        for field in RAW_SCHEMAS[table].fields:
+            if field.dataType.typeName() != "string":
+                continue
+            c = f'"{field.name}"'
+            parts.append(
+                f"SELECT '{table}' AS table_name, '{field.name}' AS column_name, count(*) AS rows, "
+                f"count(*) FILTER (WHERE {c} IS NULL) AS nulls, count(*) FILTER (WHERE {c} = 'NULL') AS null_text, "
+                f"count(*) FILTER (WHERE length({c}) = 0) AS empty, count(*) FILTER (WHERE {c} = 'N/A') AS na FROM {table}"
+            )
+    return "\nUNION ALL\n".join(parts)
+
+
+NULL_SENTINEL_PROFILE_SQL = _null_sentinel_sql()
+
+_RULE_SQL = {
+    "uuid": sql_uuid,
+    "digits": sql_digits,
+    "store_code": sql_store_code,
+    "product_code": sql_product_code,
+    "price": sql_price,
+    "smallint": sql_smallint,
+}
+_LOAD_OUTPUTS = {
+    "orders_table": "load_orders",
+    "dim_users": "load_users",
+    "dim_card_details": "load_cards",
+    "dim_store_details": "load_stores",
+    "dim_products": "load_products",
+    "dim_date_times": "load_dates_kept",
+}
+
+
+def _rule_rejects_sql() -> str:
+    from tillstar.plans.star import CONFORM_RULES
+
+    parts = []
+    for table, rules in CONFORM_RULES.items():
+        for col, rule in rules:
+            parts.append(
+                f"SELECT '{table}' AS table_name, '{col}' AS column_name, '{rule}' AS rule, CAST({col} AS VARCHAR) AS value, "
+                f"count(*) AS cells FROM {_LOAD_OUTPUTS[table]} WHERE {col} IS NOT NULL AND ({_RULE_SQL[rule](col)}) IS NULL "
+                f"GROUP BY 4"
+            )
+    return WITH_LOADS + "\nUNION ALL\n".join(parts)
+
+
+RULE_REJECTS_SQL = _rule_rejects_sql()
+
+# String columns of the six published star tables.
+_STAR_TEXT_COLUMNS = {
+    "orders_table": ["date_uuid", "user_uuid", "card_number", "store_code", "product_code"],
+    "dim_users": [
+        "first_name", "last_name", "company", "email_address", "address", "country", "country_code",
+        "phone_number", "user_uuid",
+    ],
+    "dim_card_details": ["card_number", "expiry_date", "card_provider"],
+    "dim_store_details": [
+        "store_code", "address", "longitude", "lat", "latitude", "locality", "store_type", "country_code", "continent",
+    ],
+    "dim_products": ["product_name", "weight", "category", "EAN", "uuid", "removed", "product_code", "weight_category"],
+    "dim_date_times": ["timestamp", "month", "year", "day", "time_period", "date_uuid"],
+}
+
+MAX_LENGTH_PROFILE_SQL = WITH_STAR + "\n" + "\nUNION ALL\n".join(
+    f"SELECT '{table}' AS table_name, '{col}' AS column_name, "
+    f"CAST(coalesce(max(length({col})), 255) AS INTEGER) AS max_length FROM {'fact' if table == 'orders_table' else table}"
+    for table, cols in _STAR_TEXT_COLUMNS.items()
+    for col in cols
+)
+
+REFERENCE_SQL.update(
+    {
+        "null_sentinel_profile": NULL_SENTINEL_PROFILE_SQL,
+        "rule_rejects": RULE_REJECTS_SQL,
+        "max_length_profile": MAX_LENGTH_PROFILE_SQL,
+    }
+)
