@@ -8,8 +8,12 @@ first, or partition by range so a large group is spread over many tasks.
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Mapping
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillstar.functions import dates
 from tillstar.functions.codes import pence_to_pounds
@@ -31,7 +35,7 @@ def _units() -> Column:
     return F.coalesce(F.sum("product_quantity"), F.lit(0)).cast("long").alias("units")
 
 
-def sales_by_country_month(star: dict[str, DataFrame]) -> DataFrame:
+def sales_by_country_month(star: Mapping[str, DataFrame]) -> DataFrame:
     """Sale lines and sales per store country, year and month."""
     return (
         star["sales_lines"]
@@ -40,7 +44,7 @@ def sales_by_country_month(star: dict[str, DataFrame]) -> DataFrame:
     )
 
 
-def store_sales_summary(star: dict[str, DataFrame]) -> DataFrame:
+def store_sales_summary(star: Mapping[str, DataFrame]) -> DataFrame:
     """Per store: type, country, lines, units and sales; stores without sales
     show 0 lines and units. The fact is aggregated per store before it meets
     the store table."""
@@ -59,7 +63,7 @@ def store_sales_summary(star: dict[str, DataFrame]) -> DataFrame:
     )
 
 
-def top_products_by_category(star: dict[str, DataFrame], k: int = 10) -> DataFrame:
+def top_products_by_category(star: Mapping[str, DataFrame], k: int = 10) -> DataFrame:
     """The ``k`` best-selling products by sales value in each category.
 
     Ranks by sales descending, ties by product code; rank runs 1, 2, 3 without
@@ -85,7 +89,7 @@ def top_products_by_category(star: dict[str, DataFrame], k: int = 10) -> DataFra
     )
 
 
-def customer_spend(star: dict[str, DataFrame]) -> DataFrame:
+def customer_spend(star: Mapping[str, DataFrame]) -> DataFrame:
     """Per customer: lines, units, spend and first and last purchase time."""
     return star["sales_lines"].groupBy("user_uuid").agg(
         F.count("*").alias("lines"),
@@ -96,33 +100,33 @@ def customer_spend(star: dict[str, DataFrame]) -> DataFrame:
     )
 
 
-def sales_by_time_period(star: dict[str, DataFrame]) -> DataFrame:
+def sales_by_time_period(star: Mapping[str, DataFrame]) -> DataFrame:
     """Lines and sales per part of the day."""
     return star["sales_lines"].groupBy("time_period").agg(F.count("*").alias("lines"), total_sales())
 
 
-def sales_by_card_provider(star: dict[str, DataFrame]) -> DataFrame:
+def sales_by_card_provider(star: Mapping[str, DataFrame]) -> DataFrame:
     """Lines, distinct paying cards and sales per card provider."""
     return star["sales_lines"].groupBy("card_provider").agg(
         F.count("*").alias("lines"), F.countDistinct("card_number").alias("cards"), total_sales()
     )
 
 
-def sales_by_customer_country(star: dict[str, DataFrame]) -> DataFrame:
+def sales_by_customer_country(star: Mapping[str, DataFrame]) -> DataFrame:
     """Distinct buying customers, lines and sales by the customer's country."""
     return star["sales_lines"].groupBy(F.col("user_country").alias("country_code")).agg(
         F.countDistinct("user_uuid").alias("customers"), F.count("*").alias("lines"), total_sales()
     )
 
 
-def daily_sales(star: dict[str, DataFrame]) -> DataFrame:
+def daily_sales(star: Mapping[str, DataFrame]) -> DataFrame:
     """Lines, units and sales per calendar day of the sale."""
     return star["sales_lines"].groupBy(F.to_date("complete_timestamp").alias("sale_date")).agg(
         F.count("*").alias("lines"), _units(), total_sales()
     )
 
 
-def weight_category_sales(star: dict[str, DataFrame]) -> DataFrame:
+def weight_category_sales(star: Mapping[str, DataFrame]) -> DataFrame:
     """Units, sales and shipped kilograms per product weight class."""
     shipped = F.col("product_quantity") * F.col("weight_in_kg")
     return star["sales_lines"].groupBy("weight_category").agg(
@@ -130,19 +134,19 @@ def weight_category_sales(star: dict[str, DataFrame]) -> DataFrame:
     )
 
 
-def removed_product_sales(star: dict[str, DataFrame]) -> DataFrame:
+def removed_product_sales(star: Mapping[str, DataFrame]) -> DataFrame:
     """Lines and sales per year for removed versus still-available products."""
     return star["sales_lines"].groupBy(_year(), "is_removed").agg(F.count("*").alias("lines"), total_sales())
 
 
-def category_sales_by_year(star: dict[str, DataFrame]) -> DataFrame:
+def category_sales_by_year(star: Mapping[str, DataFrame]) -> DataFrame:
     """Units, lines and sales per product category and year."""
     return star["sales_lines"].groupBy("category", _year()).agg(
         _units(), F.count("*").alias("lines"), total_sales()
     )
 
 
-def first_purchase_cohorts(star: dict[str, DataFrame]) -> DataFrame:
+def first_purchase_cohorts(star: Mapping[str, DataFrame]) -> DataFrame:
     """Customers by join year and year of first purchase (null when none).
 
     Each customer's first purchase is aggregated from the fact before it is
@@ -156,7 +160,7 @@ def first_purchase_cohorts(star: dict[str, DataFrame]) -> DataFrame:
     return cohorts.groupBy("join_year", "first_purchase_year").agg(F.count("*").alias("customers"))
 
 
-def country_store_type_share(star: dict[str, DataFrame]) -> DataFrame:
+def country_store_type_share(star: Mapping[str, DataFrame]) -> DataFrame:
     """Sales per store type in each country and its share of the country's
     sales."""
     per_type = star["sales_lines"].groupBy(F.col("store_country").alias("country_code"), "store_type").agg(
@@ -170,28 +174,28 @@ def country_store_type_share(star: dict[str, DataFrame]) -> DataFrame:
     )
 
 
-def sales_channel_by_year(star: dict[str, DataFrame]) -> DataFrame:
+def sales_channel_by_year(star: Mapping[str, DataFrame]) -> DataFrame:
     """Online versus offline units, lines and sales per year."""
     return star["sales_lines"].groupBy(_year(), locality_group(F.col("locality")).alias("locality_group")).agg(
         _units(), F.count("*").alias("lines"), total_sales()
     )
 
 
-def staff_per_store_type(star: dict[str, DataFrame]) -> DataFrame:
+def staff_per_store_type(star: Mapping[str, DataFrame]) -> DataFrame:
     """Stores and staff per country and store type."""
     return star["dim_store_details"].groupBy("country_code", "store_type").agg(
         F.count("store_code").alias("stores"), F.sum("staff_numbers").cast("long").alias("total_staff")
     )
 
 
-def monthly_active_customers(star: dict[str, DataFrame]) -> DataFrame:
+def monthly_active_customers(star: Mapping[str, DataFrame]) -> DataFrame:
     """Distinct buying customers and lines per year and month."""
     return star["sales_lines"].groupBy(_year(), _month()).agg(
         F.countDistinct("user_uuid").alias("customers"), F.count("*").alias("lines")
     )
 
 
-def approx_monthly_customers(star: dict[str, DataFrame], relative_error: float = 0.01) -> DataFrame:
+def approx_monthly_customers(star: Mapping[str, DataFrame], relative_error: float = 0.01) -> DataFrame:
     """Like ``monthly_active_customers`` but the distinct count is a
     HyperLogLog++ estimate (fixed memory per group, mergeable map-side)."""
     return star["sales_lines"].groupBy(_year(), _month()).agg(
@@ -200,14 +204,14 @@ def approx_monthly_customers(star: dict[str, DataFrame], relative_error: float =
     )
 
 
-def new_customers_by_join_month(star: dict[str, DataFrame]) -> DataFrame:
+def new_customers_by_join_month(star: Mapping[str, DataFrame]) -> DataFrame:
     """Users joining per year and month."""
     return star["dim_users"].groupBy(F.year("join_date").alias("year"), F.month("join_date").alias("month")).agg(
         F.count("*").alias("new_customers")
     )
 
 
-def expired_card_sales(star: dict[str, DataFrame]) -> DataFrame:
+def expired_card_sales(star: Mapping[str, DataFrame]) -> DataFrame:
     """Per card provider, lines paid after the card's expiry month and lines
     whose expiry is unknown."""
     expiry = F.col("datetime_expiry_date")
@@ -219,7 +223,7 @@ def expired_card_sales(star: dict[str, DataFrame]) -> DataFrame:
     )
 
 
-def basket_size_distribution(star: dict[str, DataFrame]) -> DataFrame:
+def basket_size_distribution(star: Mapping[str, DataFrame]) -> DataFrame:
     """How often each quantity per sale line occurs, as lines and a share of
     all lines (the share's denominator is a window over the few aggregated
     rows)."""
@@ -229,11 +233,11 @@ def basket_size_distribution(star: dict[str, DataFrame]) -> DataFrame:
     )
 
 
-def _monthly(star: dict[str, DataFrame]) -> DataFrame:
+def _monthly(star: Mapping[str, DataFrame]) -> DataFrame:
     return star["sales_lines"].groupBy(_year(), _month()).agg(F.sum("line_pence").alias("_pence"))
 
 
-def year_over_year_month_sales(star: dict[str, DataFrame]) -> DataFrame:
+def year_over_year_month_sales(star: Mapping[str, DataFrame]) -> DataFrame:
     """Monthly sales beside the same month one year earlier, with the change
     in percent. Joins two aggregates of at most one row per month."""
     monthly = _monthly(star)
@@ -249,7 +253,7 @@ def year_over_year_month_sales(star: dict[str, DataFrame]) -> DataFrame:
     )
 
 
-def running_sales_by_year(star: dict[str, DataFrame]) -> DataFrame:
+def running_sales_by_year(star: Mapping[str, DataFrame]) -> DataFrame:
     """Monthly sales with the running total since the start of the year
     (null months count as 0). The window runs over monthly aggregates."""
     monthly = _monthly(star)
@@ -262,43 +266,78 @@ def running_sales_by_year(star: dict[str, DataFrame]) -> DataFrame:
     )
 
 
-def sale_gaps(star: dict[str, DataFrame], partitions: int | None = None) -> DataFrame:
+_GAP_ROWS = T.StructType(
+    [
+        T.StructField("date_uuid", T.StringType()),
+        T.StructField("complete_timestamp", T.TimestampNTZType()),
+        T.StructField("year", T.IntegerType()),
+        T.StructField("_s", T.LongType()),
+        T.StructField("_part", T.IntegerType()),
+        T.StructField("_next_s", T.LongType()),
+        T.StructField("_next_year", T.IntegerType()),
+    ]
+)
+
+
+def _next_within_range(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """For rows arriving sorted within one range partition, attach the next
+    row's seconds and year; a batch's last row waits for the next batch, and
+    the partition's last row gets nulls."""
+    held = None
+    for batch in batches:
+        if batch.empty:
+            continue
+        if held is not None:
+            batch = pd.concat([held, batch], ignore_index=True)
+        out = batch.copy()
+        out["_next_s"] = batch["_s"].shift(-1)
+        out["_next_year"] = batch["year"].shift(-1)
+        held = batch.iloc[[-1]]
+        yield out.iloc[:-1].astype({"_next_s": "Int64", "_next_year": "Int32"})
+    if held is not None:
+        last = held.copy()
+        last["_next_s"] = pd.array([None], dtype="Int64")
+        last["_next_year"] = pd.array([None], dtype="Int32")
+        yield last
+
+
+def sale_gaps(star: Mapping[str, DataFrame], partitions: int | None = None) -> DataFrame:
     """For every sale, the seconds until the next sale of the same year
     (ordered by time, ties by ``date_uuid``); null for a year's last sale.
 
     A per-year window would put a whole year in one task. Instead the rows
-    are range-partitioned on (year, time, id): each task finds the next row
-    inside its own range, and the last row of a range takes the first row of
-    the next non-empty range, from a table with one row per partition.
+    are range-partitioned on (year, time, id) and sorted inside each range;
+    one pass over each range pairs every row with its successor, and the
+    last row of a range takes the first row of the next non-empty range from
+    a table with one row per partition. The range shuffle is the only full
+    exchange.
     """
     spark = star["dim_date_times"].sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows = star["dim_date_times"].select(
-        "date_uuid", "complete_timestamp", F.year("complete_timestamp").alias("year"),
+        "date_uuid", "complete_timestamp", F.year("complete_timestamp").cast("int").alias("year"),
         dates.epoch_seconds(F.col("complete_timestamp")).alias("_s"),
     )
     order = ["year", "complete_timestamp", "date_uuid"]
-    ranged = rows.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id())
-    within = Window.partitionBy("_part").orderBy(*order)
-    local = ranged.select(
-        "*",
-        F.lead("_s").over(within).alias("_next_s"),
-        F.lead("year").over(within).alias("_next_year"),
-        F.lead("date_uuid").over(within).alias("_next_id"),
+    ranged = (
+        rows.repartitionByRange(n, *order)
+        .sortWithinPartitions(*order)
+        .withColumn("_part", F.spark_partition_id())
     )
+    local = ranged.mapInPandas(_next_within_range, _GAP_ROWS)
     firsts = ranged.groupBy("_part").agg(F.min(F.struct(*order, "_s")).alias("_first"))
     following = firsts.select(
-        "_part",
-        F.lead("_first").over(Window.orderBy("_part")).alias("_following"),
+        "_part", F.lead("_first").over(Window.orderBy("_part")).alias("_following")
     )
     joined = local.join(F.broadcast(following), "_part", "left")
-    next_s = F.coalesce(F.col("_next_s"), F.col("_following._s"))
-    next_year = F.when(F.col("_next_id").isNotNull(), F.col("_next_year")).otherwise(F.col("_following.year"))
+    at_end = F.col("_next_s").isNull()
+    next_s = F.when(at_end, F.col("_following._s")).otherwise(F.col("_next_s"))
+    next_year = F.when(at_end, F.col("_following.year")).otherwise(F.col("_next_year"))
     gap = F.when(next_year == F.col("year"), next_s - F.col("_s"))
-    return joined.select("date_uuid", "complete_timestamp", F.col("year").cast("int").alias("year"), gap.cast("long").alias("gap_seconds"))
+    return joined.select("date_uuid", "complete_timestamp", "year", gap.cast("long").alias("gap_seconds"))
 
 
-def approx_median_gap(star: dict[str, DataFrame], accuracy: int = 10000) -> DataFrame:
+def approx_median_gap(star: Mapping[str, DataFrame], accuracy: int = 10000) -> DataFrame:
     """Per year, the count of gaps between consecutive sales and an
     approximate median gap (Greenwald-Khanna sketch, rank error about
     1/``accuracy``)."""
@@ -309,7 +348,7 @@ def approx_median_gap(star: dict[str, DataFrame], accuracy: int = 10000) -> Data
     )
 
 
-def store_sales_cadence(star: dict[str, DataFrame]) -> DataFrame:
+def store_sales_cadence(star: Mapping[str, DataFrame]) -> DataFrame:
     """Per store and year: distinct sales and the mean seconds between
     consecutive ones, as (latest - earliest) / (sales - 1)."""
     sales = (
@@ -325,7 +364,7 @@ def store_sales_cadence(star: dict[str, DataFrame]) -> DataFrame:
     return per.select("store_code", "year", "sales", mean.cast("double").alias("mean_gap_seconds"))
 
 
-def approx_top_products(star: dict[str, DataFrame], phi: float = 0.001) -> DataFrame:
+def approx_top_products(star: Mapping[str, DataFrame], phi: float = 0.001) -> DataFrame:
     """Products each selling at least ``phi`` of all units.
 
     Units per product are a partial-then-final aggregate (exact, so within

@@ -8,6 +8,8 @@ once however many columns it has.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -282,14 +284,14 @@ def preview_rows(sources: dict[str, DataFrame], n: int = 5) -> DataFrame:
     return sources["orders_table"].limit(n)
 
 
-def primary_key_violations(star: dict[str, DataFrame]) -> DataFrame:
+def primary_key_violations(star: Mapping[str, DataFrame]) -> DataFrame:
     """Dimension key values held by two or more conformed rows, with the rows
     (exact repeats included) and the distinct rows holding each. The counts
     are kept per key when the snapshot is built."""
     return star["key_counts"]
 
 
-def orphan_orders(sources: dict[str, DataFrame], star: dict[str, DataFrame]) -> DataFrame:
+def orphan_orders(sources: dict[str, DataFrame], star: Mapping[str, DataFrame]) -> DataFrame:
     """Order rows whose conformed key is missing from its published
     dimension, one row per (index, key column) with the key as delivered.
 
@@ -326,7 +328,7 @@ def orphan_orders(sources: dict[str, DataFrame], star: dict[str, DataFrame]) ->
 RULE_NAMES = {rule for rules in CONFORM_RULES.values() for _c, rule in rules}
 
 
-def rule_rejects(star: dict[str, DataFrame]) -> DataFrame:
+def rule_rejects(star: Mapping[str, DataFrame]) -> DataFrame:
     """Cells nulled by a conform rule, per (table, column, rule, value), from
     the snapshot's rejects table."""
     return (
@@ -337,13 +339,13 @@ def rule_rejects(star: dict[str, DataFrame]) -> DataFrame:
     )
 
 
-def key_audit(star: dict[str, DataFrame]) -> DataFrame:
+def key_audit(star: Mapping[str, DataFrame]) -> DataFrame:
     """Every primary and foreign key with its null, duplicate and orphan
     counts, as recorded when the snapshot was built."""
     return star["key_report"]
 
 
-def max_length_profile(star: dict[str, DataFrame]) -> DataFrame:
+def max_length_profile(star: Mapping[str, DataFrame]) -> DataFrame:
     """Longest text (in characters) of each string column of the six star
     tables; 255 for a column without values."""
     parts = []
@@ -370,7 +372,7 @@ EXPECTED_TYPES = {
 }
 
 
-def column_type_audit(star: dict[str, DataFrame]) -> DataFrame:
+def column_type_audit(star: Mapping[str, DataFrame]) -> DataFrame:
     """Per conformed column: the expected type, the type actually stored in
     the snapshot and how many non-null values its rule nulled."""
     spark = star["rejects"].sparkSession

@@ -10,6 +10,8 @@ partitioning) and returned as pounds in a double.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -37,12 +39,12 @@ def share_of_total(part: Column, window: Window) -> Column:
     return F.when(whole != 0, part.cast("double") / whole.cast("double") * 100.0)
 
 
-def stores_per_country(star: dict[str, DataFrame]) -> DataFrame:
+def stores_per_country(star: Mapping[str, DataFrame]) -> DataFrame:
     """Number of stores per country code, the web store included."""
     return star["dim_store_details"].groupBy("country_code").agg(F.count("store_code").alias("total_stores"))
 
 
-def stores_per_locality(star: dict[str, DataFrame]) -> DataFrame:
+def stores_per_locality(star: Mapping[str, DataFrame]) -> DataFrame:
     """Localities ranked by number of stores, ties by locality."""
     return (
         star["dim_store_details"]
@@ -52,11 +54,11 @@ def stores_per_locality(star: dict[str, DataFrame]) -> DataFrame:
     )
 
 
-def _monthly_pence(star: dict[str, DataFrame]) -> DataFrame:
+def _monthly_pence(star: Mapping[str, DataFrame]) -> DataFrame:
     return star["sales_lines"].groupBy(F.col("date_month").alias("month")).agg(F.sum("line_pence").alias("_pence"))
 
 
-def months_by_sales(star: dict[str, DataFrame]) -> DataFrame:
+def months_by_sales(star: Mapping[str, DataFrame]) -> DataFrame:
     """Calendar months (text, pooled over all years) by total sales, largest
     first with nulls first, ties by month."""
     return (
@@ -66,7 +68,7 @@ def months_by_sales(star: dict[str, DataFrame]) -> DataFrame:
     )
 
 
-def sales_per_month(star: dict[str, DataFrame]) -> DataFrame:
+def sales_per_month(star: Mapping[str, DataFrame]) -> DataFrame:
     """Total sales per month text, ordered by the month as text (1, 10, 11,
     12, 2, ...), nulls last."""
     return (
@@ -76,7 +78,7 @@ def sales_per_month(star: dict[str, DataFrame]) -> DataFrame:
     )
 
 
-def online_vs_offline(star: dict[str, DataFrame]) -> DataFrame:
+def online_vs_offline(star: Mapping[str, DataFrame]) -> DataFrame:
     """Units and sale lines for the web store versus all physical stores."""
     return (
         star["sales_lines"]
@@ -88,7 +90,7 @@ def online_vs_offline(star: dict[str, DataFrame]) -> DataFrame:
     )
 
 
-def store_type_share(star: dict[str, DataFrame]) -> DataFrame:
+def store_type_share(star: Mapping[str, DataFrame]) -> DataFrame:
     """Sales per store type and its percentage of all sales.
 
     The share's denominator is a window over the already aggregated rows (one
@@ -102,7 +104,7 @@ def store_type_share(star: dict[str, DataFrame]) -> DataFrame:
     )
 
 
-def sales_by_year_month(star: dict[str, DataFrame]) -> DataFrame:
+def sales_by_year_month(star: Mapping[str, DataFrame]) -> DataFrame:
     """Sales for every (year, month) text pair, largest first with nulls
     first, ties by year then month."""
     return (
@@ -113,7 +115,7 @@ def sales_by_year_month(star: dict[str, DataFrame]) -> DataFrame:
     )
 
 
-def staff_per_country(star: dict[str, DataFrame]) -> DataFrame:
+def staff_per_country(star: Mapping[str, DataFrame]) -> DataFrame:
     """Total staff per country code."""
     return (
         star["dim_store_details"]
@@ -122,7 +124,7 @@ def staff_per_country(star: dict[str, DataFrame]) -> DataFrame:
     )
 
 
-def store_type_sales_in_country(star: dict[str, DataFrame], country: str = "DE") -> DataFrame:
+def store_type_sales_in_country(star: Mapping[str, DataFrame], country: str = "DE") -> DataFrame:
     """Sales per store type among stores whose country code is exactly
     ``country``."""
     return (
@@ -133,7 +135,7 @@ def store_type_sales_in_country(star: dict[str, DataFrame], country: str = "DE")
     )
 
 
-def sales_speed(star: dict[str, DataFrame]) -> DataFrame:
+def sales_speed(star: Mapping[str, DataFrame]) -> DataFrame:
     """Per year, the mean time between consecutive sales, slowest first.
 
     Consecutive gaps telescope, so their mean is (latest - earliest) /

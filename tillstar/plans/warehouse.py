@@ -63,8 +63,12 @@ SALES_ATTRIBUTES = {
         "time_period": "time_period",
     },
 }
-# Joins run small, likely-broadcast dimensions first.
-JOIN_ORDER = ["dim_store_details", "dim_products", "dim_card_details", "dim_users", "dim_date_times"]
+# Largest dimensions first: a dimension too big to broadcast is a shuffle join,
+# and it should shuffle the fact while its rows are still narrow; small
+# dimensions (broadcast joins) add their attributes afterwards without moving
+# the fact. Sale-time records grow with the fact, users and cards at about a
+# twentieth of it, products at a two-hundredth; stores are a fixed few hundred.
+JOIN_ORDER = ["dim_date_times", "dim_users", "dim_card_details", "dim_products", "dim_store_details"]
 
 REJECT_COLUMNS = ["table_name", "column_name", "rule", "value", "rows"]
 SNAPSHOT_TABLES = [*STAR_TABLES, "sales_lines", "rejects", "key_report", "table_report", "key_counts"]
