@@ -155,11 +155,10 @@ def test_clean_date_events(spark):
 
 
 def test_row_accounting_law_on_odd_tables(spark, data_dir):
+    from tillstar import jobs
     from tillstar.plans import audits
-    from tillstar.sources.tables import read_sources
 
-    sources = read_sources(spark, f"{data_dir}/sf0.001")
-    report = {r.load_name: r for r in audits.row_accounting(sources).collect()}
+    report = {r.load_name: r for r in jobs.row_accounting(spark, f"{data_dir}/odd").collect()}
     assert set(report) == set(audits.LOAD_NAMES.values())
     for r in report.values():
         assert r.input_rows == r.kept_rows + r.rejected_rows + r.removed_repeats
@@ -167,3 +166,14 @@ def test_row_accounting_law_on_odd_tables(spark, data_dir):
     assert report["load_orders"].kept_rows == report["load_orders"].input_rows
     for name in ("load_card_details", "load_products", "load_date_events", "load_store_details"):
         assert report[name].removed_repeats == 0
+
+
+def test_row_accounting_matches_the_loads(spark, data_dir):
+    from tillstar import jobs
+
+    folder = f"{data_dir}/sf0.001"
+    report = {r.load_name: r for r in jobs.row_accounting(spark, folder).collect()}
+    for name in report:
+        assert report[name].kept_rows == getattr(jobs, name)(spark, folder).count()
+    raw_users = spark.read.parquet(f"{folder}/legacy_users.parquet")
+    assert report["load_legacy_users"].input_rows == raw_users.count()

@@ -284,7 +284,7 @@ def near_duplicate_users(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def row_accounting(spark: SparkSession, source_dir: str) -> DataFrame:
-    return audits.row_accounting(read_sources(spark, source_dir))
+    return audits.row_accounting(_star(spark, source_dir))
 
 
 def preview_rows(spark: SparkSession, source_dir: str, n: int = 5) -> DataFrame:

@@ -247,36 +247,10 @@ def near_duplicate_users(sources: dict[str, DataFrame]) -> DataFrame:
     return grouped.filter(F.col("rows") >= 2)
 
 
-def row_accounting(sources: dict[str, DataFrame]) -> DataFrame:
-    """Per load: rows read, kept, rejected and removed as exact repeats."""
-    parts = []
-    for source, load in LOAD_NAMES.items():
-        cleaned = CLEANERS[source](sources[source])
-        if source == "store_responses":
-            read = sources[source].filter(F.col("http_status") == 200).agg(
-                F.countDistinct("store_number").alias("input_rows")
-            )
-        else:
-            read = sources[source].agg(F.count("*").alias("input_rows"))
-        kept = cleaned.kept.agg(F.count("*").alias("kept_rows"))
-        rejected = cleaned.rejects.agg(F.count("*").alias("_rejected"))
-        counts = _union(
-            [
-                read.select(F.col("input_rows").alias("n"), F.lit("input").alias("k")),
-                kept.select(F.col("kept_rows").alias("n"), F.lit("kept").alias("k")),
-                rejected.select(F.col("_rejected").alias("n"), F.lit("rejected").alias("k")),
-            ]
-        ).agg(*[F.sum(F.when(F.col("k") == k, F.col("n"))).cast("long").alias(k) for k in ("input", "kept", "rejected")])
-        parts.append(
-            counts.select(
-                F.lit(load).alias("load_name"),
-                F.col("input").alias("input_rows"),
-                F.col("kept").alias("kept_rows"),
-                F.col("rejected").alias("rejected_rows"),
-                F.greatest(F.col("input") - F.col("kept") - F.col("rejected"), F.lit(0)).cast("long").alias("removed_repeats"),
-            )
-        )
-    return _union(parts)
+def row_accounting(star: Mapping[str, DataFrame]) -> DataFrame:
+    """Per load: rows read, kept, rejected and removed as exact repeats, as
+    counted when the snapshot was built from the loads' written outputs."""
+    return star["load_report"]
 
 
 def preview_rows(sources: dict[str, DataFrame], n: int = 5) -> DataFrame:

@@ -71,7 +71,9 @@ SALES_ATTRIBUTES = {
 JOIN_ORDER = ["dim_date_times", "dim_users", "dim_card_details", "dim_products", "dim_store_details"]
 
 REJECT_COLUMNS = ["table_name", "column_name", "rule", "value", "rows"]
-SNAPSHOT_TABLES = [*STAR_TABLES, "sales_lines", "rejects", "key_report", "table_report", "key_counts"]
+SNAPSHOT_TABLES = [
+    *STAR_TABLES, "sales_lines", "rejects", "key_report", "table_report", "key_counts", "load_rejects", "load_report",
+]
 
 
 def _fk_column(dim: str) -> str:
@@ -247,8 +249,11 @@ def _parallel(tasks: dict[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]
 
 
 def build_snapshot(spark: SparkSession, sources: dict[str, DataFrame], out: str, quarantine: bool = True) -> None:
-    """Write the six star tables, ``sales_lines``, ``rejects``, ``key_report``
-    and ``table_report`` under ``out``.
+    """Write the six star tables, ``sales_lines`` (the kept fact joined to its
+    dimensions' reporting attributes), ``rejects`` (cells nulled by a rule and
+    rows dropped for a key), ``load_rejects`` (rows each cleaning job
+    rejected, with the step), and the ``key_report``, ``key_counts``,
+    ``table_report`` and ``load_report`` summaries under ``out``.
 
     Intermediate tables go to ``out/_work``: each is written once and read
     back, which cuts lineage (a lost executor recomputes from the last
@@ -259,12 +264,17 @@ def build_snapshot(spark: SparkSession, sources: dict[str, DataFrame], out: str,
     cleaned = clean_all(sources)
     staging = {STAGING_NAMES[src]: c.kept for src, c in cleaned.items()}
 
-    dims = _parallel(
+    load_rejects = _union([c.rejects for c in cleaned.values()])
+    built = _parallel(
         {
-            dim: (lambda dim=dim, stage=stage: _build_dimension(dim, staging[stage], out, work))
-            for dim, (stage, _key) in DIMENSIONS.items()
+            **{
+                dim: (lambda dim=dim, stage=stage: _build_dimension(dim, staging[stage], out, work))
+                for dim, (stage, _key) in DIMENSIONS.items()
+            },
+            "load_rejects": lambda: _write(load_rejects, f"{out}/load_rejects"),
         }
     )
+    dims = {dim: built[dim] for dim in DIMENSIONS}
 
     orders = conform_recording(staging["orders"], FACT)
     checked = _write(check_fact(orders, dims), f"{work}/orders_checked")
@@ -370,10 +380,58 @@ def build_snapshot(spark: SparkSession, sources: dict[str, DataFrame], out: str,
         {
             "key_report": lambda: _write(_union(pk_rows + fk_rows).coalesce(1), f"{out}/key_report"),
             "table_report": lambda: _write(report.coalesce(1), f"{out}/table_report"),
+            "load_report": lambda: _write(
+                load_report(sources, spark.read.parquet(f"{out}/load_rejects"), work).coalesce(1), f"{out}/load_report"
+            ),
         }
     )
 
 
+# Each load by source table, with the written table holding its kept rows.
+LOAD_NAMES = {
+    "legacy_users": ("load_legacy_users", "staged_dim_users"),
+    "card_details": ("load_card_details", "staged_dim_card_details"),
+    "store_responses": ("load_store_details", "staged_dim_store_details"),
+    "product_catalog": ("load_products", "staged_dim_products"),
+    "orders_table": ("load_orders", "orders_checked"),
+    "date_events": ("load_date_events", "staged_dim_date_times"),
+}
+
+
+def load_report(sources: dict[str, DataFrame], load_rejects: DataFrame, work: str) -> DataFrame:
+    """Per load: rows read, kept, rejected and removed as exact repeats.
+
+    Rows read are the source's rows (for the store load, the store numbers
+    with a successful reply); kept rows are counted in the written staging
+    tables and rejected rows in the written rejects, so no cleaning is rerun.
+    """
+    spark = load_rejects.sparkSession
+    rejected = load_rejects.groupBy("load_name").agg(F.count("*").alias("rejected_rows"))
+    parts = []
+    for source, (load, kept_table) in LOAD_NAMES.items():
+        raw = sources[source]
+        if source == "store_responses":
+            read = raw.filter(F.col("http_status") == 200).agg(F.countDistinct("store_number").alias("n"))
+        else:
+            read = raw.agg(F.count("*").alias("n"))
+        kept = spark.read.parquet(f"{work}/{kept_table}").agg(F.count("*").alias("n"))
+        parts.append(read.select(F.lit(load).alias("load_name"), F.lit("input").alias("k"), "n"))
+        parts.append(kept.select(F.lit(load).alias("load_name"), F.lit("kept").alias("k"), "n"))
+    counts = _union(parts).groupBy("load_name").agg(
+        *[F.sum(F.when(F.col("k") == k, F.col("n"))).cast("long").alias(k) for k in ("input", "kept")]
+    )
+    joined = counts.join(rejected, "load_name", "left").withColumn(
+        "rejected_rows", F.coalesce("rejected_rows", F.lit(0)).cast("long")
+    )
+    return joined.select(
+        "load_name",
+        F.col("input").alias("input_rows"),
+        F.col("kept").alias("kept_rows"),
+        "rejected_rows",
+        F.greatest(F.col("input") - F.col("kept") - F.col("rejected_rows"), F.lit(0)).cast("long").alias("removed_repeats"),
+    )
+
+
 def _union(parts: list[DataFrame]) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:
