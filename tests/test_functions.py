@@ -135,3 +135,18 @@ def test_line_value_is_exact_in_pence(spark):
     df = spark.createDataFrame([(3, 0.1), (3, 0.2), (None, 1.0), (2, None)], "q long, p double")
     total = df.agg(codes.pence_to_pounds(F.sum(codes.line_pence(F.col("q"), F.col("p")))).alias("t")).first().t
     assert total == 0.9
+
+
+def test_validators_and_casts(spark):
+    from tillstar.functions import casts
+
+    assert one_column(spark, [".5", "5.", "+5", "1e3", "1,000", "-2"], casts.valid_number) == [".5", None, None, None, None, "-2"]
+    assert one_column(spark, ["13/25", "1/25", "09/26"], casts.valid_expiry) == ["13/25", None, "09/26"]
+    assert one_column(spark, ["2020-2-3", "2021-02-30", "2020/02/03"], casts.valid_iso_date) == [dt.date(2020, 2, 3), None, None]
+    df = spark.createDataFrame([("abcdef",), (None,)], "v string")
+    out = df.select(casts.cast_varchar(F.col("v"), 3, "v3"))
+    assert [r.v3 for r in out.collect()] == ["abc", None]
+    assert out.schema["v3"].metadata == {"maxLength": 3}
+    assert one_column(spark, ["2020-01-02", "x"], casts.cast_date) == [dt.date(2020, 1, 2), None]
+    assert one_column(spark, ["1.5", "x"], casts.cast_double) == [1.5, None]
+    assert one_column(spark, ["Removed", "Still_available", "x"], lambda c: casts.map_boolean(c, "Removed", "Still_available")) == [True, False, None]
