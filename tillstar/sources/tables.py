@@ -74,10 +74,22 @@ def stream_path(source_dir: str, name: str) -> str:
     return f"{source_dir.rstrip('/')}/{name}*.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the session's parallelism when its scan would
+    yield fewer partitions (a source written as one large row group is read by
+    a single task, and a plan without a shuffle would stay there). A large
+    source already has at least that many splits and is left untouched, so
+    this never adds a shuffle at scale."""
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() * 2 <= parallelism:
+        return df.repartition(parallelism)
+    return df
+
+
 def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """Read one source table stored as Parquet under ``source_dir`` with its
     declared schema."""
-    return spark.read.schema(RAW_SCHEMAS[name]).parquet(table_path(source_dir, name))
+    return spread(spark.read.schema(RAW_SCHEMAS[name]).parquet(table_path(source_dir, name)))
 
 
 def read_sources(spark: SparkSession, source_dir: str, names: list[str] | None = None) -> dict[str, DataFrame]:
