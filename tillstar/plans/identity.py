@@ -50,7 +50,8 @@ def user_identity_groups(users: DataFrame) -> DataFrame:
     """Per cleaned user row: the smallest index of its identity group and the
     group's size."""
     nodes = users.select("index").distinct()
-    labels = connected_labels(nodes, link_keys(users))
+    edges = link_keys(users).checkpoint()
+    labels = connected_labels(nodes, edges)
     sizes = labels.groupBy("label").agg(F.count("*").alias("group_size"))
     return labels.join(sizes, "label").select(
         "index", F.col("label").alias("identity_index"), "group_size"

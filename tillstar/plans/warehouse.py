@@ -42,7 +42,7 @@ from tillstar.plans.star import (
     rows_as_json,
 )
 from tillstar.sources.storage import is_complete_table, list_names, path_exists, read_marker, shared_work_dir, write_marker
-from tillstar.sources.tables import read_sources
+from tillstar.sources.tables import read_sources, spread
 
 # Attributes each dimension contributes to the reporting table ``sales_lines``.
 SALES_ATTRIBUTES = {
@@ -261,7 +261,7 @@ def build_snapshot(spark: SparkSession, sources: dict[str, DataFrame], out: str,
     of recompute.
     """
     work = f"{out}/_work"
-    cleaned = clean_all(sources)
+    cleaned = clean_all({name: spread(df) for name, df in sources.items()})
     staging = {STAGING_NAMES[src]: c.kept for src, c in cleaned.items()}
 
     load_rejects = _union([c.rejects for c in cleaned.values()])
