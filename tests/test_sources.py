@@ -149,3 +149,14 @@ def test_jdbc_scan_in_ranges_and_inventory(spark):
     assert sorted(r.IDX for r in scanned.collect()) == list(range(50))
     inventory = {r.table_name: r.row_count for r in jdbc.source_inventory(spark, url, props, ["USERS_T", "OTHER_T"]).collect()}
     assert inventory == {"USERS_T": 50, "OTHER_T": 1}
+
+
+def test_replace_parquet_table_keeps_versions(spark, scratch_dir):
+    from tillstar.sources import sinks
+
+    root = f"{scratch_dir}/table"
+    first = sinks.replace_parquet_table(spark.createDataFrame([(1,)], "v int"), root)
+    second = sinks.replace_parquet_table(spark.createDataFrame([(2,), (3,)], "v int"), root)
+    assert sinks.current_version(spark, root) == second
+    assert sorted(r.v for r in sinks.read_current(spark, root).collect()) == [2, 3]
+    assert [r.v for r in spark.read.parquet(f"{root}/versions/{first}").collect()] == [1]

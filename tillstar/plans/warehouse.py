@@ -306,7 +306,7 @@ def build_snapshot(spark: SparkSession, sources: dict[str, DataFrame], out: str,
         }
     )
     rejects = _write(
-        _union([spark.read.parquet(f"{work}/rejects_{t}") for t in STAR_TABLES]).coalesce(1), f"{out}/rejects"
+        _union([spark.read.parquet(f"{work}/rejects_{t}") for t in STAR_TABLES]), f"{out}/rejects"
     )
     repeated_keys = _union(
         [

@@ -1,15 +1,45 @@
-"""Writing tables: replace-on-write Parquet or catalog tables."""
+"""Writing tables that replace earlier ones without deleting anything.
+
+A replaced Parquet table is a new version folder under the table's root plus
+a pointer file naming it; readers follow the newest pointer, so they never
+see a half-written table and earlier versions stay readable until someone
+chooses to clean them up.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import datetime as _dt
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tillstar.sources.storage import list_names, read_marker, write_marker
+
+
+def replace_parquet_table(df: DataFrame, root: str, version: str | None = None) -> str:
+    """Write ``df`` as the new current version of the table at ``root``;
+    returns the version. A version folder is written only once."""
+    version = version or f"{_dt.datetime.now(_dt.UTC).strftime('%Y%m%dT%H%M%S%f')}-{uuid.uuid4().hex[:8]}"
+    df.write.mode("errorifexists").parquet(f"{root}/versions/{version}")
+    write_marker(df.sparkSession, f"{root}/published/{version}.version", version)
+    return version
+
+
+def current_version(spark: SparkSession, root: str) -> str | None:
+    names = [n for n in list_names(spark, f"{root}/published") if n.endswith(".version")]
+    if not names:
+        return None
+    return read_marker(spark, f"{root}/published/{names[-1]}").strip()
 
 
-def overwrite_parquet(df: DataFrame, path: str) -> None:
-    """Replace the Parquet table at ``path`` with ``df``."""
-    df.write.mode("overwrite").parquet(path)
+def read_current(spark: SparkSession, root: str) -> DataFrame:
+    """The current version of the table at ``root``."""
+    version = current_version(spark, root)
+    if version is None:
+        raise LookupError(f"no version of {root} is published")
+    return spark.read.parquet(f"{root}/versions/{version}")
 
 
 def overwrite_catalog_table(df: DataFrame, name: str) -> None:
-    """Replace the catalog table ``name`` with ``df``."""
+    """Replace the catalog table ``name`` with ``df`` (the catalog owns its data)."""
     df.write.mode("overwrite").saveAsTable(name)
