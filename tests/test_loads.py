@@ -177,3 +177,14 @@ def test_row_accounting_matches_the_loads(spark, data_dir):
         assert report[name].kept_rows == getattr(jobs, name)(spark, folder).count()
     raw_users = spark.read.parquet(f"{folder}/legacy_users.parquet")
     assert report["load_legacy_users"].input_rows == raw_users.count()
+
+
+def test_load_rejects_summary_adds_up(spark, data_dir):
+    from tillstar import jobs
+
+    folder = f"{data_dir}/odd"
+    per_load = {}
+    for r in jobs.load_rejects_summary(spark, folder).collect():
+        per_load[r.load_name] = per_load.get(r.load_name, 0) + r.rows
+    for r in jobs.row_accounting(spark, folder).collect():
+        assert per_load.get(r.load_name, 0) == r.rejected_rows

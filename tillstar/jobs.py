@@ -240,6 +240,14 @@ def store_sales_cadence(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.store_sales_cadence(_star(spark, source_dir))
 
 
+def sales_by_weekday_hour(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.sales_by_weekday_hour(_star(spark, source_dir))
+
+
+def load_rejects_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audits.load_rejects_summary(_star(spark, source_dir))
+
+
 def approx_top_products(spark: SparkSession, source_dir: str, phi: float = 0.001) -> DataFrame:
     return analytics.approx_top_products(_star(spark, source_dir), phi)
 

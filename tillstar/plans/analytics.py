@@ -381,6 +381,15 @@ def approx_top_products(star: Mapping[str, DataFrame], phi: float = 0.001) -> Da
     return joined.filter(F.col("est_units") >= F.lit(phi) * F.col("_total")).select("product_code", "est_units")
 
 
+def sales_by_weekday_hour(star: Mapping[str, DataFrame]) -> DataFrame:
+    """Sale lines, units and sales by ISO weekday (1 Monday to 7 Sunday) and
+    hour of the sale time: when in the week the shops are busy."""
+    ts = F.col("complete_timestamp")
+    return star["sales_lines"].groupBy(
+        (F.weekday(ts) + 1).cast("int").alias("weekday"), F.hour(ts).cast("int").alias("hour")
+    ).agg(F.count("*").alias("lines"), _units(), total_sales())
+
+
 ANALYSES = {
     "sales_by_country_month": sales_by_country_month,
     "store_sales_summary": store_sales_summary,
@@ -408,4 +417,5 @@ ANALYSES = {
     "approx_median_gap": approx_median_gap,
     "store_sales_cadence": store_sales_cadence,
     "approx_top_products": approx_top_products,
+    "sales_by_weekday_hour": sales_by_weekday_hour,
 }

@@ -253,6 +253,12 @@ def row_accounting(star: Mapping[str, DataFrame]) -> DataFrame:
     return star["load_report"]
 
 
+def load_rejects_summary(star: Mapping[str, DataFrame]) -> DataFrame:
+    """Per load and cleaning step, how many rows that step rejected, from the
+    rejected rows the loads wrote with the snapshot."""
+    return star["load_rejects"].groupBy("load_name", "step").agg(F.count("*").alias("rows"))
+
+
 def preview_rows(sources: dict[str, DataFrame], n: int = 5) -> DataFrame:
     """Any ``n`` rows of the orders table, for a quick look."""
     return sources["orders_table"].limit(n)

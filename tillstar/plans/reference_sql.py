@@ -803,8 +803,15 @@ MAX_LENGTH_PROFILE_SQL = WITH_STAR + "\n" + "\nUNION ALL\n".join(
     for col in cols
 )
 
+SALES_BY_WEEKDAY_HOUR_SQL = WITH_STAR + f"""
+SELECT CAST(isodow(complete_timestamp) AS INT) AS weekday, CAST(hour(complete_timestamp) AS INT) AS hour,
+       count(*) AS lines, CAST(coalesce(sum(product_quantity), 0) AS BIGINT) AS units, {SALES} AS total_sales
+FROM lines GROUP BY 1, 2
+"""
+
 REFERENCE_SQL.update(
     {
+        "sales_by_weekday_hour": SALES_BY_WEEKDAY_HOUR_SQL,
         "null_sentinel_profile": NULL_SENTINEL_PROFILE_SQL,
         "rule_rejects": RULE_REJECTS_SQL,
         "max_length_profile": MAX_LENGTH_PROFILE_SQL,
