@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 REJECT_COLUMN = "_rejected_by"
+ROW_COLUMN = "_rejected_row"
 
 REJECTS_SCHEMA = T.StructType(
     [
@@ -27,14 +28,45 @@ REJECTS_SCHEMA = T.StructType(
 
 @dataclass(frozen=True)
 class Cleaned:
-    """Result of a cleaning job: the rows kept and the rows rejected.
-
-    ``rejects`` has columns ``load_name``, ``step`` and ``row`` (the row as
-    JSON, as it stood when rejected).
+    """Result of a cleaning job as one frame, ``checked``: the job's output
+    columns, ``_rejected_by`` (the first step that rejects the row, null when
+    kept) and ``_rejected_row`` (a rejected row as JSON, as it stood when
+    rejected). Kept rows and rejects are two filters of it, so writing
+    ``checked`` once gives both without running the job twice.
     """
 
-    kept: DataFrame
-    rejects: DataFrame
+    checked: DataFrame
+    load_name: str
+
+    @property
+    def kept(self) -> DataFrame:
+        return self.checked.filter(F.col(REJECT_COLUMN).isNull()).drop(REJECT_COLUMN, ROW_COLUMN)
+
+    @property
+    def rejects(self) -> DataFrame:
+        """Columns ``load_name``, ``step`` and ``row``."""
+        return self.checked.filter(F.col(REJECT_COLUMN).isNotNull()).select(
+            F.lit(self.load_name).alias("load_name"),
+            F.col(REJECT_COLUMN).alias("step"),
+            F.col(ROW_COLUMN).alias("row"),
+        )
+
+    def over(self, table: DataFrame) -> Cleaned:
+        """The same job's result read from a written copy of ``checked``."""
+        return Cleaned(table, self.load_name)
+
+
+def checked_rows(df: DataFrame, load_name: str, row_columns: list[str], outputs: list[Column | str]) -> Cleaned:
+    """Project ``df`` (which carries ``_rejected_by``) to the job's outputs,
+    keeping the step and, for rejected rows only, the raw row as JSON."""
+    row = F.when(F.col(REJECT_COLUMN).isNotNull(), F.to_json(F.struct(*row_columns)))
+    return Cleaned(df.select(*outputs, F.col(REJECT_COLUMN), row.alias(ROW_COLUMN)), load_name)
+
+
+def nothing_rejected(kept: DataFrame, load_name: str) -> Cleaned:
+    """A job that keeps every row."""
+    none = F.lit(None).cast("string")
+    return Cleaned(kept.select("*", none.alias(REJECT_COLUMN), none.alias(ROW_COLUMN)), load_name)
 
 
 def replace_sentinels(df: DataFrame, tokens: tuple[str, ...] = ("NULL",), subset: list[str] | None = None) -> DataFrame:
@@ -61,20 +93,6 @@ def first_failure(checks: list[tuple[str, Column]]) -> Column:
     return expr
 
 
-def split_rejects(df: DataFrame, load_name: str, row_columns: list[str]) -> tuple[DataFrame, DataFrame]:
-    """Split ``df`` on its reject column into (kept rows, rejects).
-
-    ``row_columns`` are recorded as JSON in the rejects table.
-    """
-    kept = df.filter(F.col(REJECT_COLUMN).isNull()).drop(REJECT_COLUMN)
-    rejects = df.filter(F.col(REJECT_COLUMN).isNotNull()).select(
-        F.lit(load_name).alias("load_name"),
-        F.col(REJECT_COLUMN).alias("step"),
-        F.to_json(F.struct(*row_columns)).alias("row"),
-    )
-    return kept, rejects
-
-
 def drop_columns(df: DataFrame, columns: list[str]) -> DataFrame:
     """Drop named columns, failing when one is absent (Spark itself would
     silently ignore an unknown name)."""

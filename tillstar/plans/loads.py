@@ -15,13 +15,14 @@ from pyspark.sql import functions as F
 from tillstar.functions import codes, dates, measures, text
 from tillstar.operators.rows import (
     REJECT_COLUMN,
-    REJECTS_SCHEMA,
+    ROW_COLUMN,
     Cleaned,
     any_null,
+    checked_rows,
     drop_columns,
     first_failure,
+    nothing_rejected,
     replace_sentinels,
-    split_rejects,
 )
 from tillstar.sources.tables import STORE_BODY_SCHEMA
 
@@ -82,7 +83,6 @@ def clean_users(raw: DataFrame) -> Cleaned:
     raw_cols = list(USER_COLUMNS)
     sentinel_free = replace_sentinels(raw.select(*raw_cols))
     step1 = sentinel_free.withColumn(REJECT_COLUMN, F.when(any_null(raw_cols), F.lit("null_cell")))
-    _, null_rejects = split_rejects(step1, "load_legacy_users", raw_cols)
 
     distinct = step1.filter(F.col(REJECT_COLUMN).isNull()).drop(REJECT_COLUMN).dropDuplicates()
     fixed = distinct.withColumns(
@@ -103,17 +103,31 @@ def clean_users(raw: DataFrame) -> Cleaned:
             ]
         ),
     )
-    kept, later_rejects = split_rejects(checked, "load_legacy_users", raw_cols)
-    kept = kept.select(
-        "index",
-        text.normalize_name(F.col("first_name")).alias("first_name"),
-        text.normalize_name(F.col("last_name")).alias("last_name"),
-        F.col("_dob").alias("date_of_birth"),
-        "company", "email_address", "address", "country", "country_code", "phone_number",
-        F.col("_joined").alias("join_date"),
-        "user_uuid",
+    later = checked_rows(
+        checked,
+        "load_legacy_users",
+        raw_cols,
+        [
+            "index",
+            text.normalize_name(F.col("first_name")).alias("first_name"),
+            text.normalize_name(F.col("last_name")).alias("last_name"),
+            F.col("_dob").alias("date_of_birth"),
+            "company", "email_address", "address", "country", "country_code", "phone_number",
+            F.col("_joined").alias("join_date"),
+            "user_uuid",
+        ],
     )
-    return Cleaned(kept, null_rejects.unionByName(later_rejects))
+    # Rows with a missing cell are rejected before de-duplication; their
+    # output columns stay null.
+    typed_nulls = [
+        F.lit(None).cast(f.dataType).alias(f.name)
+        for f in later.checked.schema.fields
+        if f.name not in (REJECT_COLUMN, ROW_COLUMN)
+    ]
+    early = step1.filter(F.col(REJECT_COLUMN).isNotNull()).select(
+        *typed_nulls, F.col(REJECT_COLUMN), F.to_json(F.struct(*raw_cols)).alias(ROW_COLUMN)
+    )
+    return Cleaned(early.unionByName(later.checked), "load_legacy_users")
 
 
 def clean_cards(raw: DataFrame) -> Cleaned:
@@ -141,15 +155,18 @@ def clean_cards(raw: DataFrame) -> Cleaned:
             ]
         ),
     )
-    kept, rejects = split_rejects(checked, "load_card_details", list(raw.columns))
-    kept = kept.select(
-        F.col("_card").alias("card_number"),
-        "expiry_date",
-        "card_provider",
-        F.col("_paid").alias("date_payment_confirmed"),
-        dates.expiry_to_timestamp(F.col("expiry_date")).alias("datetime_expiry_date"),
+    return checked_rows(
+        checked,
+        "load_card_details",
+        list(raw.columns),
+        [
+            F.col("_card").alias("card_number"),
+            "expiry_date",
+            "card_provider",
+            F.col("_paid").alias("date_payment_confirmed"),
+            dates.expiry_to_timestamp(F.col("expiry_date")).alias("datetime_expiry_date"),
+        ],
     )
-    return Cleaned(kept, rejects)
 
 
 def latest_store_replies(responses: DataFrame) -> DataFrame:
@@ -206,16 +223,19 @@ def clean_stores(responses: DataFrame, with_received_at: bool = False) -> Cleane
             ]
         ),
     )
-    kept, rejects = split_rejects(checked, "load_store_details", ["store_number", *body_cols])
-    kept = kept.select(
-        "store_number", "store_code", "address", "longitude", "lat", "latitude", "locality",
-        F.col("_staff").alias("staff_numbers"),
-        F.col("_opened").alias("opening_date"),
-        "store_type", "country_code",
-        F.col("_continent").alias("continent"),
-        *(["received_at"] if with_received_at else []),
+    return checked_rows(
+        checked,
+        "load_store_details",
+        ["store_number", *body_cols],
+        [
+            "store_number", "store_code", "address", "longitude", "lat", "latitude", "locality",
+            F.col("_staff").alias("staff_numbers"),
+            F.col("_opened").alias("opening_date"),
+            "store_type", "country_code",
+            F.col("_continent").alias("continent"),
+            *(["received_at"] if with_received_at else []),
+        ],
     )
-    return Cleaned(kept, rejects)
 
 
 def clean_products(raw: DataFrame) -> Cleaned:
@@ -246,22 +266,25 @@ def clean_products(raw: DataFrame) -> Cleaned:
             ]
         ),
     )
-    kept, rejects = split_rejects(checked, "load_products", raw_cols)
-    kept = kept.select(
-        "index", "product_name", "product_price", "weight", "category", "EAN",
-        F.col("_added").alias("date_added"),
-        "uuid",
-        F.col("_removed").alias("removed"),
-        "product_code", "weight_in_kg",
+    return checked_rows(
+        checked,
+        "load_products",
+        raw_cols,
+        [
+            "index", "product_name", "product_price", "weight", "category", "EAN",
+            F.col("_added").alias("date_added"),
+            "uuid",
+            F.col("_removed").alias("removed"),
+            "product_code", "weight_in_kg",
+        ],
     )
-    return Cleaned(kept, rejects)
 
 
 def clean_orders(raw: DataFrame) -> Cleaned:
     """Orders table to the fact staging table: drop the three unused columns
     (failing if one is absent); every row and value passes unchanged."""
     kept = drop_columns(raw, ORDER_UNUSED_COLUMNS).select(*ORDER_COLUMNS)
-    return Cleaned(kept, raw.sparkSession.createDataFrame([], REJECTS_SCHEMA))
+    return nothing_rejected(kept, "load_orders")
 
 
 def clean_date_events(raw: DataFrame) -> Cleaned:
@@ -285,8 +308,7 @@ def clean_date_events(raw: DataFrame) -> Cleaned:
             ]
         ),
     )
-    kept, rejects = split_rejects(checked, "load_date_events", raw_cols)
-    return Cleaned(kept.select(*DATE_COLUMNS), rejects)
+    return checked_rows(checked, "load_date_events", raw_cols, DATE_COLUMNS)
 
 
 CLEANERS = {

@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.functions import codes
+from tillstar.operators.rows import REJECT_COLUMN, Cleaned
 from tillstar.plans.loads import STAGING_NAMES, clean_all
 from tillstar.plans.star import (
     DIMENSIONS,
@@ -221,12 +222,17 @@ def _reject_rows(df: DataFrame, table: str, column: str, rule: str) -> DataFrame
     )
 
 
-def _build_dimension(dim: str, staging: DataFrame, out: str, work: str) -> DataFrame:
+def _build_dimension(dim: str, cleaned: Cleaned, out: str, work: str) -> DataFrame:
     """Conform, key and write one dimension and its rejects; returns the
-    written dimension."""
+    written dimension.
+
+    The cleaning job's checked frame (kept and rejected rows together) is
+    conformed and written once; the kept rows, the load's rejected rows and
+    the rule rejects are all filters of that one table.
+    """
     key = DIMENSIONS[dim][1]
-    staged = _write(conform_recording(staging, dim), f"{work}/staged_{dim}")
-    rows = staged.drop(REJECTED_CELLS)
+    staged = _write(conform_recording(cleaned.checked, dim), f"{work}/staged_{dim}")
+    rows = cleaned.over(staged.drop(REJECTED_CELLS)).kept
     keyed = key_dimension(rows, key)
     by_key = _write(keyed.by_key, f"{work}/by_key_{dim}")
     keyed = KeyedDimension(staged=rows, key=key, by_key=by_key)
@@ -234,7 +240,7 @@ def _build_dimension(dim: str, staging: DataFrame, out: str, work: str) -> DataF
     parts = [
         _reject_rows(keyed.null_key_rows(), dim, key, "null_key"),
         _reject_rows(keyed.conflicting_rows(keyed.conflicting_keys), dim, key, "duplicate_key"),
-        cell_rejects(staged, dim).withColumnRenamed("cells", "rows"),
+        cell_rejects(staged.filter(F.col(REJECT_COLUMN).isNull()), dim).withColumnRenamed("cells", "rows"),
     ]
     _write(_union(parts).select(*REJECT_COLUMNS), f"{work}/rejects_{dim}")
     return written
@@ -264,17 +270,20 @@ def build_snapshot(spark: SparkSession, sources: dict[str, DataFrame], out: str,
     cleaned = clean_all({name: spread(df) for name, df in sources.items()})
     staging = {STAGING_NAMES[src]: c.kept for src, c in cleaned.items()}
 
-    load_rejects = _union([c.rejects for c in cleaned.values()])
-    built = _parallel(
+    by_stage = {STAGING_NAMES[src]: c for src, c in cleaned.items()}
+    dims = _parallel(
         {
-            **{
-                dim: (lambda dim=dim, stage=stage: _build_dimension(dim, staging[stage], out, work))
-                for dim, (stage, _key) in DIMENSIONS.items()
-            },
-            "load_rejects": lambda: _write(load_rejects, f"{out}/load_rejects"),
+            dim: (lambda dim=dim, stage=stage: _build_dimension(dim, by_stage[stage], out, work))
+            for dim, (stage, _key) in DIMENSIONS.items()
         }
     )
-    dims = {dim: built[dim] for dim in DIMENSIONS}
+    load_rejects = _union(
+        [
+            by_stage[stage].over(spark.read.parquet(f"{work}/staged_{dim}")).rejects
+            for dim, (stage, _key) in DIMENSIONS.items()
+        ]
+        + [by_stage["orders"].rejects]
+    )
 
     orders = conform_recording(staging["orders"], FACT)
     checked = _write(check_fact(orders, dims), f"{work}/orders_checked")
@@ -303,6 +312,7 @@ def build_snapshot(spark: SparkSession, sources: dict[str, DataFrame], out: str,
             FACT: lambda: _write(ok.select(*FACT_COLUMNS), f"{out}/{FACT}"),
             "sales_lines": lambda: _write(ok.select(*SALES_LINE_COLUMNS), f"{out}/sales_lines"),
             "rejects": order_rejects,
+            "load_rejects": lambda: _write(load_rejects, f"{out}/load_rejects"),
         }
     )
     rejects = _write(
@@ -414,7 +424,10 @@ def load_report(sources: dict[str, DataFrame], load_rejects: DataFrame, work: st
             read = raw.filter(F.col("http_status") == 200).agg(F.countDistinct("store_number").alias("n"))
         else:
             read = raw.agg(F.count("*").alias("n"))
-        kept = spark.read.parquet(f"{work}/{kept_table}").agg(F.count("*").alias("n"))
+        kept_rows = spark.read.parquet(f"{work}/{kept_table}")
+        if REJECT_COLUMN in kept_rows.columns:
+            kept_rows = kept_rows.filter(F.col(REJECT_COLUMN).isNull())
+        kept = kept_rows.agg(F.count("*").alias("n"))
         parts.append(read.select(F.lit(load).alias("load_name"), F.lit("input").alias("k"), "n"))
         parts.append(kept.select(F.lit(load).alias("load_name"), F.lit("kept").alias("k"), "n"))
     counts = _union(parts).groupBy("load_name").agg(
