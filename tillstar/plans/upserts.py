@@ -46,19 +46,22 @@ class MergeTable:
     order: str
     _lock: threading.Lock = field(default_factory=threading.Lock, repr=False)
 
-    def current(self) -> DataFrame | None:
+    def _current_version(self) -> str | None:
         names = [n for n in list_names(self.spark, f"{self.root}/published") if n.endswith(".version")]
         if not names:
             return None
-        version = read_marker(self.spark, f"{self.root}/published/{names[-1]}").strip()
-        return self.spark.read.parquet(f"{self.root}/versions/{version}")
+        return read_marker(self.spark, f"{self.root}/published/{names[-1]}").strip()
+
+    def current(self) -> DataFrame | None:
+        version = self._current_version()
+        return None if version is None else self.spark.read.parquet(f"{self.root}/versions/{version}")
 
     def merge(self, updates: DataFrame) -> DataFrame:
         """Update matched keys and insert new ones in one pass; returns the
         new current table."""
         with self._lock:
             merged = merge_latest(self.current(), updates, self.key, self.order)
-            version = new_version()
+            version = new_version(after=self._current_version())
             merged.write.mode("overwrite").parquet(f"{self.root}/versions/{version}")
             write_marker(self.spark, f"{self.root}/published/{version}.version", version)
             return self.spark.read.parquet(f"{self.root}/versions/{version}")

@@ -192,8 +192,14 @@ class SnapshotTables(Mapping):
         return len(SNAPSHOT_TABLES)
 
 
-def new_version() -> str:
-    return f"{_dt.datetime.now(_dt.UTC).strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:8]}"
+def new_version(after: str | None = None) -> str:
+    """A version name that sorts after every earlier one (and after
+    ``after``): a microsecond timestamp, then a random suffix."""
+    stamp = _dt.datetime.now(_dt.UTC).strftime("%Y%m%dT%H%M%S%f")
+    if after is not None and stamp <= after[: len(stamp)]:
+        stamp = after[: len(stamp)]
+        stamp = stamp[:-1] + str(int(stamp[-1]) + 1) if stamp[-1] != "9" else stamp + "0"
+    return f"{stamp}-{uuid.uuid4().hex[:8]}"
 
 
 class KeyViolation(RuntimeError):

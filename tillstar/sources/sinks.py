@@ -19,7 +19,12 @@ from tillstar.sources.storage import list_names, read_marker, write_marker
 def replace_parquet_table(df: DataFrame, root: str, version: str | None = None) -> str:
     """Write ``df`` as the new current version of the table at ``root``;
     returns the version. A version folder is written only once."""
-    version = version or f"{_dt.datetime.now(_dt.UTC).strftime('%Y%m%dT%H%M%S%f')}-{uuid.uuid4().hex[:8]}"
+    if version is None:
+        stamp = _dt.datetime.now(_dt.UTC).strftime("%Y%m%dT%H%M%S%f")
+        latest = current_version(df.sparkSession, root)
+        if latest is not None and stamp <= latest[: len(stamp)]:
+            stamp = latest[: len(stamp)] + "0"
+        version = f"{stamp}-{uuid.uuid4().hex[:8]}"
     df.write.mode("errorifexists").parquet(f"{root}/versions/{version}")
     write_marker(df.sparkSession, f"{root}/published/{version}.version", version)
     return version
