@@ -17,14 +17,6 @@ from pyspark.sql import types as T
 REJECT_COLUMN = "_rejected_by"
 ROW_COLUMN = "_rejected_row"
 
-REJECTS_SCHEMA = T.StructType(
-    [
-        T.StructField("load_name", T.StringType(), False),
-        T.StructField("step", T.StringType(), False),
-        T.StructField("row", T.StringType(), True),
-    ]
-)
-
 
 @dataclass(frozen=True)
 class Cleaned:

@@ -31,8 +31,6 @@ USER_COLUMNS = [
     "country", "country_code", "phone_number", "join_date", "user_uuid",
 ]
 
-CARD_COLUMNS = ["card_number", "expiry_date", "card_provider", "date_payment_confirmed", "datetime_expiry_date"]
-
 # The card providers accepted by the card load, exactly as printed on the PDF.
 CARD_PROVIDERS = [
     "Diners Club / Carte Blanche", "American Express", "JCB 16 digit", "JCB 15 digit", "Maestro",

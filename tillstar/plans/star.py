@@ -96,9 +96,6 @@ CONFORM_RULES: dict[str, list[tuple[str, str]]] = {
     "dim_date_times": [("date_uuid", "uuid")],
 }
 
-CELL_REJECT_COLUMNS = ["table_name", "column_name", "rule", "value", "cells"]
-
-
 def conform(df: DataFrame, table: str) -> DataFrame:
     """Apply the table's rules in one projection; other columns pass through.
 

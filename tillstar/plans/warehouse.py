@@ -483,7 +483,3 @@ def session_warehouse(spark: SparkSession, source_dir: str, build: bool = True)
         if build and warehouse.current_version() is None:
             warehouse.publish(read_sources(spark, source_dir), version="session")
     return warehouse
-
-
-def snapshot_exists(spark: SparkSession, root: str) -> bool:
-    return path_exists(spark, f"{root}/published")
