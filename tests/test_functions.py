@@ -150,3 +150,12 @@ def test_validators_and_casts(spark):
     assert one_column(spark, ["2020-01-02", "x"], casts.cast_date) == [dt.date(2020, 1, 2), None]
     assert one_column(spark, ["1.5", "x"], casts.cast_double) == [1.5, None]
     assert one_column(spark, ["Removed", "Still_available", "x"], lambda c: casts.map_boolean(c, "Removed", "Still_available")) == [True, False, None]
+
+
+def test_session_helpers(spark):
+    from tillstar import session
+
+    session.apply_recommended(spark)
+    assert spark.conf.get("spark.sql.adaptive.skewJoin.enabled") == "true"
+    assert session.shuffle_partitions_for(0) == 8
+    assert session.shuffle_partitions_for(10 * 1024**4) == 81920
