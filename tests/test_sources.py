@@ -147,6 +147,8 @@ def test_jdbc_scan_in_ranges_and_inventory(spark):
     scanned = jdbc.jdbc_scan(spark, url, "USERS_T", props, partition_column="IDX", partitions=4)
     assert scanned.rdd.getNumPartitions() == 4
     assert sorted(r.IDX for r in scanned.collect()) == list(range(50))
+    listed = jdbc.table_names(spark, url, props, "APP", catalog="derby_source")
+    assert {"USERS_T", "OTHER_T"} <= set(listed)
     inventory = {r.table_name: r.row_count for r in jdbc.source_inventory(spark, url, props, ["USERS_T", "OTHER_T"]).collect()}
     assert inventory == {"USERS_T": 50, "OTHER_T": 1}
 
@@ -160,3 +162,16 @@ def test_replace_parquet_table_keeps_versions(spark, scratch_dir):
     assert sinks.current_version(spark, root) == second
     assert sorted(r.v for r in sinks.read_current(spark, root).collect()) == [2, 3]
     assert [r.v for r in spark.read.parquet(f"{root}/versions/{first}").collect()] == [1]
+
+
+def test_orders_load_from_database(spark, data_dir):
+    from tillstar import jobs
+
+    url = "jdbc:derby:memory:tillstar_orders;create=true"
+    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    raw = spark.read.parquet(f"{data_dir}/sf0.001/orders_table.parquet")
+    raw.write.mode("overwrite").jdbc(url, "ORDERS_T", properties=props)
+    loaded = jobs.load_orders_from_database(spark, url, props, table="ORDERS_T", partitions=3)
+    assert loaded.rdd.getNumPartitions() == 3
+    expected = jobs.load_orders(spark, f"{data_dir}/sf0.001")
+    assert loaded.exceptAll(expected).count() == 0 and expected.exceptAll(loaded).count() == 0

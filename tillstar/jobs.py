@@ -55,6 +55,16 @@ def load_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     return _cleaned(spark, source_dir, "orders_table")
 
 
+def load_orders_from_database(
+    spark: SparkSession, url: str, properties: dict[str, str], table: str = "orders_table", partitions: int = 8
+) -> DataFrame:
+    """The orders load reading a database table in ``partitions`` parallel
+    ranges of ``index`` instead of a file."""
+    from tillstar.sources.jdbc import jdbc_scan
+
+    return CLEANERS["orders_table"](jdbc_scan(spark, url, table, properties, "index", partitions)).kept
+
+
 def load_date_events(spark: SparkSession, source_dir: str) -> DataFrame:
     return _cleaned(spark, source_dir, "date_events")
 

@@ -20,14 +20,17 @@ def jdbc_scan(
     partition_column: str | None = None,
     partitions: int = 8,
     bounds: tuple[int, int] | None = None,
+    quote: str = '"',
 ) -> DataFrame:
     """Every row and column of ``table``; split into ``partitions`` ranges of
     ``partition_column`` when one is named. ``bounds`` (low, high) default to
-    the column's min and max, asked of the database in one small query."""
+    the column's min and max, asked of the database in one small query
+    (the column name is quoted with ``quote``, standard SQL by default)."""
     if partition_column is None:
         return spark.read.jdbc(url, table, properties=properties)
     if bounds is None:
-        query = f"(SELECT MIN({partition_column}) AS lo, MAX({partition_column}) AS hi FROM {table}) bounds"
+        col = f"{quote}{partition_column}{quote}"
+        query = f"(SELECT MIN({col}) AS lo, MAX({col}) AS hi FROM {table}) bounds"
         row = spark.read.jdbc(url, query, properties=properties).first()
         bounds = (int(row[0] or 0), int(row[1] or 0))
     low, high = bounds
@@ -42,13 +45,15 @@ def jdbc_scan(
     )
 
 
-def table_names(spark: SparkSession, url: str, properties: dict[str, str], schema: str = "PUBLIC") -> list[str]:
-    """Names of the tables of ``schema``, from the database's catalog views."""
-    query = (
-        "(SELECT TABLE_NAME FROM INFORMATION_SCHEMA.TABLES "
-        f"WHERE TABLE_SCHEMA = '{schema}' AND TABLE_TYPE IN ('TABLE', 'BASE TABLE', 'T')) t"
-    )
-    return sorted(r[0] for r in spark.read.jdbc(url, query, properties=properties).collect())
+def table_names(spark: SparkSession, url: str, properties: dict[str, str], schema: str, catalog: str = "source_db") -> list[str]:
+    """Names of the tables of ``schema``, listed through Spark's JDBC table
+    catalog (registered under ``catalog`` for this session)."""
+    prefix = f"spark.sql.catalog.{catalog}"
+    spark.conf.set(prefix, "org.apache.spark.sql.execution.datasources.v2.jdbc.JDBCTableCatalog")
+    spark.conf.set(f"{prefix}.url", url)
+    for key, value in properties.items():
+        spark.conf.set(f"{prefix}.{key}", value)
+    return sorted(r["tableName"] for r in spark.sql(f"SHOW TABLES IN {catalog}.{schema}").collect())
 
 
 def source_inventory(spark: SparkSession, url: str, properties: dict[str, str], tables: list[str]) -> DataFrame:
