@@ -175,3 +175,59 @@ def test_orders_load_from_database(spark, data_dir):
     assert loaded.rdd.getNumPartitions() == 3
     expected = jobs.load_orders(spark, f"{data_dir}/sf0.001")
     assert loaded.exceptAll(expected).count() == 0 and expected.exceptAll(loaded).count() == 0
+
+
+def test_extract_jobs(spark, scratch_dir, data_dir):
+    from tillstar import jobs
+
+    # Products from a CSV and sale-time records from column-keyed JSON, both
+    # written from the sf0.001 tables, give the same loads as the tables.
+    folder = f"{data_dir}/sf0.001"
+    products = spark.read.parquet(f"{folder}/product_catalog.parquet").toPandas()
+    products.to_csv(f"{scratch_dir}/products.csv", index=False)
+    from_csv = jobs.load_products_from_uri(spark, f"{scratch_dir}/products.csv")
+    expected = jobs.load_products(spark, folder)
+    assert from_csv.exceptAll(expected).count() == 0 and expected.exceptAll(from_csv).count() == 0
+
+    events = spark.read.parquet(f"{folder}/date_events.parquet").toPandas()
+    events.to_json(f"{scratch_dir}/date_details.json")
+    from_json = jobs.load_date_events_from_uri(spark, f"{scratch_dir}/date_details.json")
+    expected = jobs.load_date_events(spark, folder)
+    assert from_json.exceptAll(expected).count() == 0 and expected.exceptAll(from_json).count() == 0
+
+
+def test_store_load_from_api_fetches_each_store_once(spark, scratch_dir):
+    from tillstar import jobs
+
+    def transport(url, headers):
+        store = int(url.rsplit("/", 1)[1])
+        body = {"index": store, "address": "1 Road", "longitude": "1.5", "lat": None, "store_code": f"AB-{store}",
+                "staff_numbers": "7", "opening_date": "2001-01-02", "store_type": "Local", "latitude": "51.5",
+                "country_code": "GB", "continent": "Europe", "locality": "Town"}
+        return (200, json.dumps(body)) if store != 2 else (404, "missing")
+
+    raw = f"{scratch_dir}/raw_stores"
+    first = jobs.load_store_details_from_api(spark, "http://api/store/", 4, raw, transport=transport, sleep=lambda s: None, partitions=2)
+    assert sorted(r.store_number for r in first.collect()) == [0, 1, 3]
+    again = jobs.load_store_details_from_api(spark, "http://api/store/", 4, raw, transport=transport, sleep=lambda s: None, partitions=2)
+    assert again.count() == 3
+    # The rerun asked again only for the store that had failed.
+    requests = {r.store_number: r["count"] for r in spark.read.parquet(raw).groupBy("store_number").count().collect()}
+    assert requests == {0: 1, 1: 1, 2: 2, 3: 1}
+
+
+def test_card_load_from_pdfs(spark, scratch_dir):
+    from tillstar import jobs
+
+    with open(f"{scratch_dir}/cards.pdf", "wb") as out:
+        out.write(b"made-up pdf bytes for the test")
+
+    def extractor(content):
+        # Each page repeats its header row; card numbers are made up for the test.
+        header = ["card_number", "expiry_date", "card_provider", "date_payment_confirmed"]
+        rows = [header, ["??4000123", "09/26", "VISA 16 digit", "2015/11/25"], ["4000124", "13/25", "Maestro", "2015-11-25"]]
+        page = pd.DataFrame(rows, columns=header)
+        return [(1, page), (2, page.iloc[[0, 2]])]
+
+    cards = jobs.load_card_details_from_pdfs(spark, scratch_dir, extractor)
+    assert sorted(r.card_number for r in cards.collect()) == ["4000123", "4000124", "4000124"]

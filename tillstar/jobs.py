@@ -65,6 +65,53 @@ def load_orders_from_database(
     return CLEANERS["orders_table"](jdbc_scan(spark, url, table, properties, "index", partitions)).kept
 
 
+def load_products_from_uri(spark: SparkSession, uri: str) -> DataFrame:
+    """The products load reading the product file named by ``uri`` (CSV with
+    a header, all text; the reader follows the extension)."""
+    from tillstar.sources.files import read_uri
+    from tillstar.sources.tables import RAW_SCHEMAS
+
+    columns = [f.name for f in RAW_SCHEMAS["product_catalog"].fields]
+    raw = read_uri(spark, uri, columns).withColumn("index", F.col("index").try_cast("long"))
+    return CLEANERS["product_catalog"](raw).kept
+
+
+def load_date_events_from_uri(spark: SparkSession, uri: str) -> DataFrame:
+    """The sale-time load reading the JSON file named by ``uri``, as records
+    or as a column-keyed object."""
+    from tillstar.sources.files import read_uri
+    from tillstar.sources.tables import RAW_SCHEMAS
+
+    columns = [f.name for f in RAW_SCHEMAS["date_events"].fields]
+    return CLEANERS["date_events"](read_uri(spark, uri, columns)).kept
+
+
+def load_card_details_from_pdfs(spark: SparkSession, folder: str, extractor) -> DataFrame:
+    """The card load over every page of every PDF in ``folder``, with the
+    caller's table extractor."""
+    from tillstar.sources.pdf import pdf_table_scan
+
+    columns = ["card_number", "expiry_date", "card_provider", "date_payment_confirmed"]
+    pages = pdf_table_scan(spark, folder, columns, extractor).drop("path")
+    return CLEANERS["card_details"](pages).kept
+
+
+def load_store_details_from_api(
+    spark: SparkSession, endpoint: str, count: int, raw_path: str, headers: dict[str, str] | None = None, **fetch
+) -> DataFrame:
+    """Fetch stores ``0..count-1`` (only ids without an earlier success at
+    ``raw_path``), append every raw response to ``raw_path`` once, then clean
+    the stores from the stored responses, so the API is never called twice
+    for one result."""
+    from tillstar.sources import rest
+    from tillstar.sources.storage import path_exists
+
+    earlier = spark.read.parquet(raw_path) if path_exists(spark, f"{raw_path}/_SUCCESS") else None
+    todo = rest.ids_to_fetch(spark, count, earlier)
+    rest.fetch_responses(spark, endpoint, todo, headers, **fetch).write.mode("append").parquet(raw_path)
+    return CLEANERS["store_responses"](spark.read.parquet(raw_path)).kept
+
+
 def load_date_events(spark: SparkSession, source_dir: str) -> DataFrame:
     return _cleaned(spark, source_dir, "date_events")
 
