@@ -231,3 +231,42 @@ def test_card_load_from_pdfs(spark, scratch_dir):
 
     cards = jobs.load_card_details_from_pdfs(spark, scratch_dir, extractor)
     assert sorted(r.card_number for r in cards.collect()) == ["4000123", "4000124", "4000124"]
+
+
+def test_work_dir_setting():
+    from tillstar.sources import storage
+
+    class Conf:
+        def __init__(self):
+            self.values = {}
+
+        def get(self, key, default=None):
+            return self.values.get(key, default)
+
+        def set(self, key, value):
+            self.values[key] = value
+
+    class Context:
+        def __init__(self, master):
+            self.master = master
+            self.dir = None
+
+        def getCheckpointDir(self):
+            return self.dir
+
+        def setCheckpointDir(self, path):
+            self.dir = path
+
+    class Session:
+        def __init__(self, master):
+            self.conf = Conf()
+            self.sparkContext = Context(master)
+
+    local = Session("local[4]")
+    made = storage.shared_work_dir(local)
+    assert local.conf.get("spark.checkpoint.dir") == made and local.sparkContext.dir == made
+    cluster = Session("yarn")
+    with pytest.raises(RuntimeError):
+        storage.shared_work_dir(cluster)
+    cluster.conf.set("spark.checkpoint.dir", "hdfs://shared/checkpoints/")
+    assert storage.shared_work_dir(cluster) == "hdfs://shared/checkpoints"

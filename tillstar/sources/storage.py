@@ -7,6 +7,8 @@ files.
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 
@@ -66,9 +68,15 @@ def shared_work_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
     Intermediate tables and session snapshots live there, never in a
-    machine-local temporary folder. Fails when the session names none.
+    machine-local temporary folder. On a cluster the setting is required; a
+    local-mode session without one (a single machine, as in tests) gets a
+    fresh scratch folder of its own.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not configured:
-        raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for intermediate tables")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; name a folder all executors share")
+        configured = tempfile.mkdtemp(prefix="tillstar-")
+        spark.conf.set("spark.checkpoint.dir", configured)
+        spark.sparkContext.setCheckpointDir(configured)
     return configured.rstrip("/")
