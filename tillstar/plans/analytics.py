@@ -367,18 +367,20 @@ def store_sales_cadence(star: Mapping[str, DataFrame]) -> DataFrame:
 def approx_top_products(star: Mapping[str, DataFrame], phi: float = 0.001) -> DataFrame:
     """Products each selling at least ``phi`` of all units.
 
-    Units per product are a partial-then-final aggregate (exact, so within
-    any error bound); the grand total is a one-row aggregate broadcast to the
-    per-product rows. At most 1/``phi`` products qualify.
+    One pass over the fact: units per product are a partial-then-final
+    aggregate (exact, so within any error bound), checkpointed to the shared
+    folder; the grand total is then summed from that per-product table (one
+    row per product, not the fact) and applied as a literal. At most
+    1/``phi`` products qualify.
     """
-    per_product = star["orders_table"].groupBy("product_code").agg(
-        F.coalesce(F.sum("product_quantity"), F.lit(0)).cast("long").alias("est_units")
-    )
-    total = star["orders_table"].agg(F.coalesce(F.sum("product_quantity"), F.lit(0)).cast("long").alias("_total"))
-    joined = per_product.withColumn("_one", F.lit(1)).join(
-        F.broadcast(total.withColumn("_one", F.lit(1))), "_one"
+    per_product = (
+        star["orders_table"]
+        .groupBy("product_code")
+        .agg(F.coalesce(F.sum("product_quantity"), F.lit(0)).cast("long").alias("est_units"))
+        .checkpoint()
     )
-    return joined.filter(F.col("est_units") >= F.lit(phi) * F.col("_total")).select("product_code", "est_units")
+    total = per_product.agg(F.coalesce(F.sum("est_units"), F.lit(0)).alias("total")).first()["total"]
+    return per_product.filter(F.col("est_units") >= F.lit(phi * total))
 
 
 def sales_by_weekday_hour(star: Mapping[str, DataFrame]) -> DataFrame:
