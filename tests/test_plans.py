@@ -34,12 +34,15 @@ def test_no_python_in_plan(spark, data_dir, name):
 def test_filter_and_columns_reach_the_scan(spark, data_dir):
     plan = formatted_plan(jobs.store_type_sales_in_country(spark, f"{data_dir}/sf0.001"))
     assert "EqualTo(store_country,DE)" in plan
-    assert "ReadSchema: struct<line_pence:bigint,store_type:string,store_country:string>" in plan
+    assert "PartitionFilters: [isnotnull(keys_ok" in plan
+    read = next(line for line in plan.splitlines() if line.startswith("ReadSchema:"))
+    fields = read.split("struct<", 1)[1].rstrip(">").split(",")
+    assert sorted(fields) == ["line_pence:bigint", "store_country:string", "store_type:string"]
 
 
 def test_restart_skips_committed_tables(spark, tmp_path):
     from builders import write_sources
-    from tillstar.plans.warehouse import SNAPSHOT_TABLES, Warehouse
+    from tillstar.plans.warehouse import WRITTEN_TABLES, Warehouse
     from tillstar.sources.tables import read_sources
 
     folder = str(tmp_path / "sources")
@@ -47,9 +50,9 @@ def test_restart_skips_committed_tables(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
     version = warehouse.publish(read_sources(spark, folder), version="nightly")
     marks = {
-        t: os.stat(f"{warehouse.snapshot_dir(version)}/{t}/_SUCCESS").st_mtime_ns for t in SNAPSHOT_TABLES
+        t: os.stat(f"{warehouse.snapshot_dir(version)}/{t}/_SUCCESS").st_mtime_ns for t in WRITTEN_TABLES
     }
     warehouse.publish(read_sources(spark, folder), version="nightly")
-    again = {t: os.stat(f"{warehouse.snapshot_dir(version)}/{t}/_SUCCESS").st_mtime_ns for t in SNAPSHOT_TABLES}
+    again = {t: os.stat(f"{warehouse.snapshot_dir(version)}/{t}/_SUCCESS").st_mtime_ns for t in WRITTEN_TABLES}
     assert again == marks
     assert warehouse.current_version() == "nightly"

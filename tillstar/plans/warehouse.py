@@ -23,7 +23,7 @@ from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.functions import codes
@@ -72,9 +72,20 @@ SALES_ATTRIBUTES = {
 JOIN_ORDER = ["dim_date_times", "dim_users", "dim_card_details", "dim_products", "dim_store_details"]
 
 REJECT_COLUMNS = ["table_name", "column_name", "rule", "value", "rows"]
-SNAPSHOT_TABLES = [
-    *STAR_TABLES, "sales_lines", "rejects", "key_report", "table_report", "key_counts", "load_rejects", "load_report",
+# Tables written into every snapshot folder.
+WRITTEN_TABLES = [
+    *STAR_TABLES, "sales_checked", "rejects", "key_report", "table_report", "key_counts", "load_rejects",
+    "load_report",
 ]
+# Tables readers open: the written ones, with the checked fact offered as
+# ``sales_lines`` (its kept partition only).
+SNAPSHOT_TABLES = [*STAR_TABLES, "sales_lines", "rejects", "key_report", "table_report", "key_counts", "load_rejects", "load_report"]
+KEYS_OK = "keys_ok"
+
+
+def _keys_hold() -> Column:
+    """Rows of the kept partition (partition values read back as text)."""
+    return F.col(KEYS_OK).cast("string") == F.lit("true")
 
 
 def _fk_column(dim: str) -> str:
@@ -152,7 +163,11 @@ class Warehouse:
             raise LookupError(f"no snapshot is published under {self.root}")
         key = (version, name)
         if key not in self._opened:
-            self._opened[key] = self.spark.read.parquet(f"{self.snapshot_dir(version)}/{name}")
+            if name == "sales_lines":
+                checked = self.spark.read.parquet(f"{self.snapshot_dir(version)}/sales_checked")
+                self._opened[key] = checked.filter(_keys_hold()).select(*SALES_LINE_COLUMNS)
+            else:
+                self._opened[key] = self.spark.read.parquet(f"{self.snapshot_dir(version)}/{name}")
         return self._opened[key]
 
     def tables(self, version: str | None = None) -> Mapping[str, DataFrame]:
@@ -207,12 +222,15 @@ class KeyViolation(RuntimeError):
     quarantine was not chosen."""
 
 
-def _write(df: DataFrame, path: str) -> DataFrame:
+def _write(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Write ``df`` as Parquet unless an earlier run already committed it,
     then read it back (cutting the lineage)."""
     spark = df.sparkSession
     if not is_complete_table(spark, path):
-        df.write.mode("overwrite").parquet(path)
+        writer = df.write.mode("overwrite")
+        if partition_by is not None:
+            writer = writer.partitionBy(partition_by)
+        writer.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -261,8 +279,9 @@ def _parallel(tasks: dict[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]
 
 
 def build_snapshot(spark: SparkSession, sources: dict[str, DataFrame], out: str, quarantine: bool = True) -> None:
-    """Write the six star tables, ``sales_lines`` (the kept fact joined to its
-    dimensions' reporting attributes), ``rejects`` (cells nulled by a rule and
+    """Write the six star tables, ``sales_checked`` (every order row joined to
+    its dimensions' reporting attributes, partitioned by ``keys_ok``; its
+    kept partition is read as ``sales_lines``), ``rejects`` (cells nulled by a rule and
     rows dropped for a key), ``load_rejects`` (rows each cleaning job
     rejected, with the step), and the ``key_report``, ``key_counts``,
     ``table_report`` and ``load_report`` summaries under ``out``.
@@ -292,8 +311,15 @@ def build_snapshot(spark: SparkSession, sources: dict[str, DataFrame], out: str,
     )
 
     orders = conform_recording(staging["orders"], FACT)
-    checked = _write(check_fact(orders, dims), f"{work}/orders_checked")
-    bad_orders = checked.filter(F.col("reject_rule").isNotNull())
+    # The checked fact is written once, split by whether its keys hold: the
+    # kept partition is what readers see as ``sales_lines``, the other one
+    # feeds the rejects; no second copy of the fact is written.
+    checked = _write(
+        check_fact(orders, dims).withColumn(KEYS_OK, F.col("reject_rule").isNull()),
+        f"{out}/sales_checked",
+        partition_by=KEYS_OK,
+    )
+    bad_orders = checked.filter(~_keys_hold())
     if not quarantine:
         conflicts = _union(
             [spark.read.parquet(f"{work}/by_key_{d}").filter(F.col("_rows") > 1).select(F.lit(d).alias("t")) for d in DIMENSIONS]
@@ -301,7 +327,7 @@ def build_snapshot(spark: SparkSession, sources: dict[str, DataFrame], out: str,
         orphans = bad_orders.filter(F.col("reject_rule") == "orphan").limit(1).count()
         if conflicts or orphans:
             raise KeyViolation("keys repeat in a dimension or orders point to missing keys; nothing was published")
-    ok = checked.filter(F.col("reject_rule").isNull())
+    ok = checked.filter(_keys_hold())
     order_cols = ["index", *FACT_COLUMNS]
 
     def order_rejects() -> DataFrame:
@@ -316,7 +342,6 @@ def build_snapshot(spark: SparkSession, sources: dict[str, DataFrame], out: str,
     _parallel(
         {
             FACT: lambda: _write(ok.select(*FACT_COLUMNS), f"{out}/{FACT}"),
-            "sales_lines": lambda: _write(ok.select(*SALES_LINE_COLUMNS), f"{out}/sales_lines"),
             "rejects": order_rejects,
             "load_rejects": lambda: _write(load_rejects, f"{out}/load_rejects"),
         }
@@ -397,24 +422,25 @@ def build_snapshot(spark: SparkSession, sources: dict[str, DataFrame], out: str,
             "key_report": lambda: _write(_union(pk_rows + fk_rows).coalesce(1), f"{out}/key_report"),
             "table_report": lambda: _write(report.coalesce(1), f"{out}/table_report"),
             "load_report": lambda: _write(
-                load_report(sources, spark.read.parquet(f"{out}/load_rejects"), work).coalesce(1), f"{out}/load_report"
+                load_report(sources, spark.read.parquet(f"{out}/load_rejects"), out).coalesce(1), f"{out}/load_report"
             ),
         }
     )
 
 
-# Each load by source table, with the written table holding its kept rows.
+# Each load by source table, with the written table (inside a snapshot
+# folder) holding its kept rows.
 LOAD_NAMES = {
-    "legacy_users": ("load_legacy_users", "staged_dim_users"),
-    "card_details": ("load_card_details", "staged_dim_card_details"),
-    "store_responses": ("load_store_details", "staged_dim_store_details"),
-    "product_catalog": ("load_products", "staged_dim_products"),
-    "orders_table": ("load_orders", "orders_checked"),
-    "date_events": ("load_date_events", "staged_dim_date_times"),
+    "legacy_users": ("load_legacy_users", "_work/staged_dim_users"),
+    "card_details": ("load_card_details", "_work/staged_dim_card_details"),
+    "store_responses": ("load_store_details", "_work/staged_dim_store_details"),
+    "product_catalog": ("load_products", "_work/staged_dim_products"),
+    "orders_table": ("load_orders", "sales_checked"),
+    "date_events": ("load_date_events", "_work/staged_dim_date_times"),
 }
 
 
-def load_report(sources: dict[str, DataFrame], load_rejects: DataFrame, work: str) -> DataFrame:
+def load_report(sources: dict[str, DataFrame], load_rejects: DataFrame, out: str) -> DataFrame:
     """Per load: rows read, kept, rejected and removed as exact repeats.
 
     Rows read are the source's rows (for the store load, the store numbers
@@ -430,7 +456,7 @@ def load_report(sources: dict[str, DataFrame], load_rejects: DataFrame, work: st
             read = raw.filter(F.col("http_status") == 200).agg(F.countDistinct("store_number").alias("n"))
         else:
             read = raw.agg(F.count("*").alias("n"))
-        kept_rows = spark.read.parquet(f"{work}/{kept_table}")
+        kept_rows = spark.read.parquet(f"{out}/{kept_table}")
         if REJECT_COLUMN in kept_rows.columns:
             kept_rows = kept_rows.filter(F.col(REJECT_COLUMN).isNull())
         kept = kept_rows.agg(F.count("*").alias("n"))
