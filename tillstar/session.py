@@ -18,6 +18,10 @@ RECOMMENDED = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.files.maxPartitionBytes": "128m",
+    # The checked fact is written split into two partitions (keys hold or
+    # not); concurrent writers let each task write both without first
+    # sorting its rows by partition value.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
 }
 
 
