@@ -5,8 +5,7 @@ skew-join splitting forced onto a store and product that hold most sales."""
 from builders import source_rows, uid
 
 from tillstar.plans.warehouse import Warehouse
-from tillstar.sources.tables import RAW_SCHEMAS
-from tillstar.sources.tables import read_sources
+from tillstar.sources.tables import RAW_SCHEMAS, read_sources
 
 FORCED = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
