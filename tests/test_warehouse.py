@@ -116,3 +116,11 @@ def test_republish_gives_identical_snapshot(spark, built):
         first = warehouse.table(table, version)
         second = warehouse.table(table, again)
         assert first.exceptAll(second).count() == 0 and second.exceptAll(first).count() == 0
+
+
+def test_snapshot_tables_as_sql_views(spark, built):
+    _folder, warehouse, _version = built
+    names = warehouse.register_views(prefix="shop_")
+    assert "shop_sales_lines" in names and "shop_orders_table" in names
+    lines = spark.sql("SELECT count(*) AS n FROM shop_sales_lines").first().n
+    assert lines == warehouse.table("orders_table").count()

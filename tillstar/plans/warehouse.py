@@ -178,6 +178,16 @@ class Warehouse:
             raise LookupError(f"no snapshot is published under {self.root}")
         return SnapshotTables(self, version)
 
+    def register_views(self, prefix: str = "", version: str | None = None) -> list[str]:
+        """Expose the (current) snapshot's tables to SQL as temporary views
+        named ``prefix`` + table name; returns the view names."""
+        tables = self.tables(version)
+        names = []
+        for name in SNAPSHOT_TABLES:
+            tables[name].createOrReplaceTempView(f"{prefix}{name}")
+            names.append(f"{prefix}{name}")
+        return names
+
     def publish(self, sources: dict[str, DataFrame], version: str | None = None) -> str:
         """Clean, conform, key and write a whole snapshot, then switch readers
         to it. Returns the published version."""
