@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 
 from tillstar.plans.loads import PRODUCT_COLUMNS, clean_products
 from tillstar.sources import files, jdbc, pdf, rest
-from tillstar.sources.tables import RAW_SCHEMAS
 
 
 def test_resolve_uri():

@@ -42,7 +42,7 @@ from tillstar.plans.star import (
     key_dimension,
     rows_as_json,
 )
-from tillstar.sources.storage import is_complete_table, list_names, path_exists, read_marker, shared_work_dir, write_marker
+from tillstar.sources.storage import is_complete_table, list_names, read_marker, shared_work_dir, write_marker
 from tillstar.sources.tables import read_sources, spread
 
 # Attributes each dimension contributes to the reporting table ``sales_lines``.
