@@ -809,9 +809,49 @@ SELECT CAST(isodow(complete_timestamp) AS INT) AS weekday, CAST(hour(complete_ti
 FROM lines GROUP BY 1, 2
 """
 
+_USER_NULL_CELL = " OR ".join(f"{c} IS NULL" for c in ['"index"', *_USER_TEXT])
+_PRODUCT_NULL_CELL = " OR ".join(f"{c} IS NULL" for c in ['"index"', *_PRODUCT_TEXT, "weight_in_kg"])
+
+LOAD_REJECTS_SUMMARY_SQL = WITH_LOADS + f"""
+, user_steps AS (
+  SELECT 'null_cell' AS step FROM u0 WHERE {_USER_NULL_CELL}
+  UNION ALL
+  SELECT CASE WHEN NOT coalesce(regexp_full_match(country_code, '[A-Z]{{2}}'), false) THEN 'country_code'
+              WHEN NOT coalesce(regexp_full_match(country, '[A-Za-z -]+'), false) THEN 'country'
+              WHEN {sql_date('date_of_birth')} IS NULL THEN 'date_of_birth'
+              WHEN {sql_date('join_date')} IS NULL THEN 'join_date' END
+  FROM u2),
+card_steps AS (
+  SELECT CASE WHEN NOT coalesce(regexp_full_match(expiry_date, '[0-9]{{2}}/[0-9]{{2}}'), false) THEN 'expiry_date'
+              WHEN NOT coalesce(regexp_full_match(replace(card_number, '?', ''), '[0-9]+'), false) THEN 'card_number'
+              WHEN {sql_date('date_payment_confirmed')} IS NULL THEN 'date_payment_confirmed'
+              WHEN NOT coalesce(card_provider IN ({_PROVIDERS}), false) THEN 'card_provider' END AS step
+  FROM card_details),
+store_steps AS (
+  SELECT CASE WHEN store_number <> 0 AND coalesce(lat = 'NULL' OR regexp_full_match(lat, '[A-Za-z0-9]+'), false) THEN 'lat'
+              WHEN store_number <> 0 AND NOT coalesce(regexp_full_match(locality, '[A-Za-z -]+'), false) THEN 'locality'
+              WHEN {sql_date('opening_date')} IS NULL THEN 'opening_date' END AS step
+  FROM patched),
+product_steps AS (
+  SELECT CASE WHEN NOT coalesce(removed IN ('Still_available', 'Removed'), false) THEN 'removed'
+              WHEN {_PRODUCT_NULL_CELL} THEN 'null_cell'
+              WHEN NOT coalesce(regexp_full_match(category, '[A-Za-z-]+'), false) THEN 'category'
+              WHEN {sql_date('date_added')} IS NULL THEN 'date_added' END AS step
+  FROM p1)
+SELECT 'load_legacy_users' AS load_name, step, count(*) AS rows FROM user_steps WHERE step IS NOT NULL GROUP BY step
+UNION ALL SELECT 'load_card_details', step, count(*) FROM card_steps WHERE step IS NOT NULL GROUP BY step
+UNION ALL SELECT 'load_store_details', step, count(*) FROM store_steps WHERE step IS NOT NULL GROUP BY step
+UNION ALL SELECT 'load_products', step, count(*) FROM product_steps WHERE step IS NOT NULL GROUP BY step
+UNION ALL SELECT 'load_date_events', 'year', count(*) FROM date_events
+  WHERE NOT coalesce(regexp_full_match(year, '[0-9]{{4}}'), false) HAVING count(*) > 0
+UNION ALL SELECT 'load_date_events', 'complete_timestamp', count(*) FROM load_dates
+  WHERE complete_timestamp IS NULL HAVING count(*) > 0
+"""
+
 REFERENCE_SQL.update(
     {
         "sales_by_weekday_hour": SALES_BY_WEEKDAY_HOUR_SQL,
+        "load_rejects_summary": LOAD_REJECTS_SUMMARY_SQL,
         "null_sentinel_profile": NULL_SENTINEL_PROFILE_SQL,
         "rule_rejects": RULE_REJECTS_SQL,
         "max_length_profile": MAX_LENGTH_PROFILE_SQL,
