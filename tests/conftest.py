@@ -19,12 +19,9 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.adaptive.enabled", "true")
+        .config("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
         .getOrCreate()
     )
-    if not session.sparkContext.getCheckpointDir():
-        session.sparkContext.setCheckpointDir(os.path.join(scratch, "checkpoints"))
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

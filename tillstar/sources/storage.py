@@ -7,8 +7,6 @@ files.
 
 from __future__ import annotations
 
-import tempfile
-
 from pyspark.sql import SparkSession
 
 
@@ -65,18 +63,13 @@ def is_complete_table(spark: SparkSession, path: str) -> bool:
 
 
 def shared_work_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
+    """The folder for intermediate tables and session snapshots, which all executors share.
 
-    Intermediate tables and session snapshots live there, never in a
-    machine-local temporary folder. On a cluster the setting is required; a
-    local-mode session without one (a single machine, as in tests) gets a
-    fresh scratch folder of its own.
+    It is the session's ``spark.checkpoint.dir``, or the folder given to
+    ``SparkContext.setCheckpointDir``. Without either there is no folder that
+    is safe to write to, so the call fails.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not configured:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError("spark.checkpoint.dir is not set; name a folder all executors share")
-        configured = tempfile.mkdtemp(prefix="tillstar-")
-        spark.conf.set("spark.checkpoint.dir", configured)
-        spark.sparkContext.setCheckpointDir(configured)
+        raise RuntimeError("spark.checkpoint.dir is not set; name a folder all executors share")
     return configured.rstrip("/")
