@@ -20,9 +20,12 @@ from pyspark.sql import functions as F
 
 from tillstar.llm.arrays import gather, run_hashes, run_starts, slices, span_hashes, text_bytes, word_spans
 
+#: Stands for a missing id.
+NO_ID = -(1 << 63)
+
 
 def _picked(hashes: np.ndarray, firsts: np.ndarray, window: int, phrase: int) -> np.ndarray:
-    """Starts of the phrases that windows name: in each window the first one of least hash."""
+    """Start of the phrase that each window names: the first one of least hash in it."""
     at, _ = run_starts(firsts, window)
     if not len(at):
         return at
@@ -31,7 +34,7 @@ def _picked(hashes: np.ndarray, firsts: np.ndarray, window: int, phrase: int) ->
         other = hashes[at + step]
         less = other < best
         best[less], place[less] = other[less], at[less] + step
-    return np.unique(place)
+    return place
 
 
 def _phrases(documents: DataFrame, window: int, phrase: int) -> DataFrame:
@@ -42,7 +45,7 @@ def _phrases(documents: DataFrame, window: int, phrase: int) -> DataFrame:
             data, offsets = text_bytes(batch.column(1))
             starts, ends, firsts = word_spans(data, offsets)
             hashes = run_hashes(span_hashes(data, starts, ends), phrase)
-            place = _picked(hashes, firsts, window, phrase)
+            place = np.unique(_picked(hashes, firsts, window, phrase))
             doc, keys = np.searchsorted(firsts, place, "right") - 1, hashes[place]
             order = np.lexsort((keys, doc))
             doc, keys = doc[order], keys[order]
@@ -61,7 +64,7 @@ def _occurrences(text: str, automaton: ahocorasick.Automaton, phrase: int) -> np
 
 
 def _windows(documents: DataFrame, window: int, phrase: int) -> DataFrame:
-    """Every window that holds one of its document's recurring ``phrases``: ``key``, ``doc_id`` and ``start``."""
+    """Every window that names one of its document's recurring ``phrases``: ``key``, ``doc_id`` and ``start``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
@@ -81,14 +84,11 @@ def _windows(documents: DataFrame, window: int, phrase: int) -> DataFrame:
             if not len(automaton):
                 continue
             automaton.make_automaton()
-            hit = np.zeros(len(words) + 1, np.int64)
+            hit = np.zeros(len(words), bool)
             for a, b in zip(firsts[:-1].tolist(), firsts[1:].tolist(), strict=True):
                 if b - a >= window:
-                    at = a + _occurrences(spaced[spaces[a] : spaces[b] + 1], automaton, phrase)
-                    np.add.at(hit, np.maximum(at - (window - phrase), a), 1)
-                    np.add.at(hit, at + 1, -1)
-            at, _ = run_starts(firsts, window)
-            at = at[np.cumsum(hit)[at] > 0]
+                    hit[a + _occurrences(spaced[spaces[a] : spaces[b] + 1], automaton, phrase)] = True
+            at = run_starts(firsts, window)[0][hit[_picked(hashes, firsts, window, phrase)]]
             doc = np.searchsorted(firsts, at, "right") - 1
             keys = run_hashes(words, window)[at].view(np.int64)
             yield pa.RecordBatch.from_arrays([pa.array(keys), batch.column(0).take(pa.array(doc)), pa.array((at - firsts[doc]).astype(np.int32))], ["key", "doc_id", "start"])
@@ -112,11 +112,11 @@ def remove_repeats(documents: DataFrame, window: int = 20, phrase: int = 10) ->
         ``doc_id``, ``n_words``, ``n_removed`` and ``text``: the kept words
         with single spaces between them.
     """
-    rows = documents.select(F.col("doc_id").cast("long"), "text")
-    named = rows.where("doc_id is not null")
-    counted = _phrases(named, window, phrase).withColumn("n", F.count("*").over(Window.partitionBy("phrase")))
+    # An id that can't be null lets both joins below read the same shuffled documents.
+    rows = documents.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"), "text")
+    counted = _phrases(rows.where(F.col("doc_id") != NO_ID), window, phrase).withColumn("n", F.count("*").over(Window.partitionBy("phrase")))
     recurring = counted.where("n > 1").groupBy("doc_id").agg(F.collect_set("phrase").alias("phrases"))
-    found = _windows(named.join(recurring, "doc_id").select("doc_id", "text", "phrases"), window, phrase)
+    found = _windows(rows.join(recurring, "doc_id").select("doc_id", "text", "phrases"), window, phrase)
     place = F.struct("doc_id", "start")
     later = found.withColumn("first", F.min(place).over(Window.partitionBy("key"))).where(F.col("first") < place)
     covered = later.groupBy("doc_id").agg(F.collect_set("start").alias("starts"))
@@ -142,7 +142,8 @@ def remove_repeats(documents: DataFrame, window: int = 20, phrase: int = 10) ->
             n_words = np.diff(firsts)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(n_words), pa.array(n_words - np.diff(sums[firsts])), pa.array(texts, pa.string())], ["doc_id", "n_words", "n_removed", "text"])
 
-    return rows.join(covered, "doc_id", "left").select("doc_id", "text", "starts").mapInArrow(run, "doc_id long, n_words long, n_removed long, text string")
+    kept = rows.join(covered, "doc_id", "left").select("doc_id", "text", "starts").mapInArrow(run, "doc_id long, n_words long, n_removed long, text string")
+    return kept.withColumn("doc_id", F.when(F.col("doc_id") != NO_ID, F.col("doc_id")))
 
 
 def document_repeats(spark: SparkSession, folder: str) -> DataFrame:
