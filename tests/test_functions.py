@@ -159,3 +159,12 @@ def test_session_helpers(spark):
     assert spark.conf.get("spark.sql.adaptive.skewJoin.enabled") == "true"
     assert session.shuffle_partitions_for(0) == 8
     assert session.shuffle_partitions_for(10 * 1024**4) == 81920
+
+
+def test_folding_covers_all_latin_letters_and_counts_all_longs(spark):
+    from pyspark.sql import functions as F
+
+    from tillstar.functions import codes, text
+
+    row = spark.range(1).select(text.normalize_name(F.lit("Nguyễn")), text.normalize_name(F.lit("Trần")), codes.digits_to_int(F.lit("1234567890123456789"))).first()
+    assert tuple(row) == ("nguyen", "tran", 1234567890123456789)

@@ -83,3 +83,11 @@ def test_upsert_users_on_sources(spark, data_dir):
     assert {(r.user_uuid, r["index"]) for r in best.collect() if r.user_uuid and len(r.user_uuid) == 36} == {
         (r.user_uuid, r["index"]) for r in rows
     }
+
+
+def test_components_of_a_long_chain(spark):
+    from tillstar.operators.components import connected_components
+
+    links = [(k, k + 1) for k in range(500)] + [(900, 800), (7, 7), (None, 3)]
+    found = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
+    assert found == {k: 0 for k in range(501)} | {800: 800, 900: 800}

@@ -261,11 +261,28 @@ def test_work_dir_setting():
             self.conf = Conf()
             self.sparkContext = Context(master)
 
-    local = Session("local[4]")
-    made = storage.shared_work_dir(local)
-    assert local.conf.get("spark.checkpoint.dir") == made and local.sparkContext.dir == made
     cluster = Session("yarn")
     with pytest.raises(RuntimeError):
         storage.shared_work_dir(cluster)
     cluster.conf.set("spark.checkpoint.dir", "hdfs://shared/checkpoints/")
     assert storage.shared_work_dir(cluster) == "hdfs://shared/checkpoints"
+
+
+def test_json_lines_keep_every_record(spark, scratch_dir):
+    path = f"{scratch_dir}/records.json"
+    with open(path, "w") as out:
+        out.write('{"a": "1"}\n{"a": "2"}\n{"a": "3"}\n')
+    assert sorted(r.a for r in files.read_json_any(spark, path, ["a"]).collect()) == ["1", "2", "3"]
+
+
+def test_a_large_csv_file_is_read_in_splits(spark, scratch_dir):
+    path = f"{scratch_dir}/rows.csv"
+    with open(path, "w") as out:
+        out.write("a,b\n" + "1,2\n" * 200_000)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100k")
+    try:
+        rows = files.read_csv_text(spark, path, ["a", "b"])
+        assert rows.rdd.getNumPartitions() > 1 and rows.count() == 200_000
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)

@@ -74,13 +74,10 @@ def to_smallint(value: Column) -> Column:
 def digits_to_int(text: Column) -> Column:
     """Keep only the ASCII digits of a noisy count; 0 when none; null stays null.
 
-    ``3n9`` gives 39 and ``-5`` gives 5. A digit run too long for a long is null.
+    ``3n9`` gives 39 and ``-5`` gives 5. A number too large for a long is null.
     """
     digits = F.regexp_replace(text, "[^0-9]", "")
-    trimmed = F.regexp_replace(digits, "^0+(?=[0-9])", "")
-    return F.when(text.isNull(), F.lit(None).cast("long")).when(digits == "", F.lit(0).cast("long")).otherwise(
-        F.when(F.length(trimmed) <= 18, trimmed.try_cast("long"))
-    )
+    return F.when(text.isNull(), F.lit(None).cast("long")).when(digits == "", F.lit(0).cast("long")).otherwise(digits.try_cast("long"))
 
 
 def pence(price: Column) -> Column:

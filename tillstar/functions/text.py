@@ -29,10 +29,10 @@ MULTI_LETTER_FOLDS = {
 
 
 def _single_letter_folds() -> tuple[str, str]:
-    """Lower-case Latin letters with diacritics in U+00C0..U+024F and their
-    base letter, derived from Unicode canonical decomposition."""
+    """Lower-case Latin letters with diacritics (U+00C0 to U+024F and U+1E00 to
+    U+1EFF) and their base letter, derived from Unicode canonical decomposition."""
     source, target = [], []
-    for code in range(0xC0, 0x250):
+    for code in [*range(0xC0, 0x250), *range(0x1E00, 0x1F00)]:
         ch = chr(code)
         if ch != ch.lower() or ch in MULTI_LETTER_FOLDS:
             continue

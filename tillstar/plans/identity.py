@@ -1,14 +1,9 @@
 """Grouping user rows that belong to one person.
 
 Rows are linked when they share a canonical user id or a normalised e-mail
-address; groups are the connected components of those links. Components are
-found by iterated minimum-label propagation over a bipartite graph of rows
-and key values: each round every key takes the smallest label of its rows and
-every row the smallest label of its keys. Each round is two partial
-aggregations (a key shared by very many rows costs one candidate per task),
-and the labels are checkpointed to the shared checkpoint folder so lineage
-stays short however many rounds are needed. The loop stops when no label
-changes; only that count reaches the driver.
+address; groups are the connected components of those links. Rows that share a
+value are linked to the smallest of them, so a value that very many rows have
+costs one link for each of them.
 """
 
 from __future__ import annotations
@@ -17,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions import codes
+from tillstar.operators.components import connected_components
 
 
 def link_keys(users: DataFrame) -> DataFrame:
@@ -28,30 +24,16 @@ def link_keys(users: DataFrame) -> DataFrame:
     return by_uuid.unionByName(by_email).filter(F.col("key").isNotNull()).distinct()
 
 
-def connected_labels(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """Per node ``index``, the smallest index of its connected component."""
-    labels = nodes.select("index", F.col("index").alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        key_labels = edges.join(labels, "index").groupBy("key").agg(F.min("label").alias("label"))
-        offered = edges.join(key_labels, "key").groupBy("index").agg(F.min("label").alias("offer"))
-        updated = (
-            labels.join(offered, "index", "left")
-            .select("index", F.least("label", F.coalesce("offer", "label")).alias("label"), "label")
-            .toDF("index", "label", "_old")
-            .checkpoint()
-        )
-        labels = updated.select("index", "label")
-        if updated.filter(F.col("label") != F.col("_old")).limit(1).count() == 0:
-            return labels
-    raise RuntimeError(f"identity groups did not converge in {max_rounds} rounds")
-
-
 def user_identity_groups(users: DataFrame) -> DataFrame:
     """Per cleaned user row: the smallest index of its identity group and the
     group's size."""
+    keys = link_keys(users).checkpoint()
+    smallest = keys.groupBy("key").agg(F.min("index").alias("smallest"))
+    components = connected_components(keys.join(smallest, "key").select("index", "smallest"))
     nodes = users.select("index").distinct()
-    edges = link_keys(users).checkpoint()
-    labels = connected_labels(nodes, edges)
+    labels = nodes.join(components, F.col("index") == F.col("node"), "left").select(
+        "index", F.coalesce("component", "index").alias("label")
+    )
     sizes = labels.groupBy("label").agg(F.count("*").alias("group_size"))
     return labels.join(sizes, "label").select(
         "index", F.col("label").alias("identity_index"), "group_size"

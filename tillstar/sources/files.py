@@ -8,6 +8,7 @@ schemes and unknown extensions are refused.
 
 from __future__ import annotations
 
+import re
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,11 +41,12 @@ def all_text_schema(columns: list[str]) -> T.StructType:
     return T.StructType([T.StructField(c, T.StringType(), True) for c in columns])
 
 
-def read_csv_text(spark: SparkSession, path: str, columns: list[str] | None = None) -> DataFrame:
+def read_csv_text(spark: SparkSession, path: str, columns: list[str] | None = None, multi_line: bool = False) -> DataFrame:
     """A CSV file with a header row, every column as text (leading zeros and
-    literal ``NULL`` survive; cleaning decides what is missing). Quoted fields
-    may span lines."""
-    reader = spark.read.option("header", True).option("multiLine", True).option("escape", '"')
+    literal ``NULL`` survive; cleaning decides what is missing). Large files
+    are read in splits; with ``multi_line``, quoted fields may span lines and
+    each file is read by one task."""
+    reader = spark.read.option("header", True).option("multiLine", multi_line).option("escape", '"')
     if columns is not None:
         reader = reader.schema(all_text_schema(columns)).option("enforceSchema", False)
     else:
@@ -52,10 +54,10 @@ def read_csv_text(spark: SparkSession, path: str, columns: list[str] | None = No
     return reader.csv(path)
 
 
-def read_json_records(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """JSON holding records, either one object per line or one array of
-    objects; the schema is declared, never inferred."""
-    return spark.read.schema(schema).option("multiLine", True).json(path)
+def read_json_records(spark: SparkSession, path: str, schema: T.StructType, multi_line: bool = False) -> DataFrame:
+    """JSON holding records, one object per line, or with ``multi_line`` one
+    array of objects per file; the schema is declared, never inferred."""
+    return spark.read.schema(schema).option("multiLine", multi_line).json(path)
 
 
 def read_json_columns(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
@@ -77,16 +79,13 @@ def read_json_columns(spark: SparkSession, path: str, columns: list[str]) -> Dat
 
 
 def read_json_any(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    """JSON as records or as a column-keyed object (``{"col": {"0": ...}}``),
-    told apart on the executors by how the document starts; only that flag
-    reaches the driver."""
-    column_keyed = r'^\s*\{\s*"(\\.|[^"\\])*"\s*:\s*\{'
-    flags = spark.read.option("wholetext", True).text(path).agg(
-        F.max(F.col("value").rlike(column_keyed)).alias("column_keyed")
-    ).first()
-    if flags is not None and flags["column_keyed"]:
+    """JSON as lines of records, as an array of records or as a column-keyed
+    object (``{"col": {"0": ...}}``), told apart by how the first file starts."""
+    lines = spark.read.text(path).where(F.trim("value") != "").select(F.substring("value", 1, 1000)).head(3)
+    start = "".join(line[0] for line in lines).lstrip()
+    if re.match(r'\{\s*"(\\.|[^"\\])*"\s*:\s*\{', start):
         return read_json_columns(spark, path, columns)
-    return read_json_records(spark, path, all_text_schema(columns))
+    return read_json_records(spark, path, all_text_schema(columns), multi_line=not re.match(r"\{.*\}\s*$", lines[0][0]) if lines and len(lines[0][0]) < 1000 else start.startswith("["))
 
 
 def read_uri(spark: SparkSession, uri: str, columns: list[str]) -> DataFrame:
