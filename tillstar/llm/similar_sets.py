@@ -1,6 +1,6 @@
 """Link documents whose sets of word shingles are nearly the same.
 
-A document's shingles are dealt into blocks by hash, and each block keeps the
+A document's shingles are dealt into blocks by ranges of their hashes, and each block keeps the
 parity of its shingles: the exclusive or of their codes. One shingle more or
 less changes one block, so the number of blocks that differ never exceeds the
 number of shingles that only one of two documents has. Within a band of sizes
@@ -43,9 +43,11 @@ def shingle_sets(texts: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray]:
     short = np.flatnonzero((counts == 0) & (np.diff(firsts) > 0))
     if len(short):
         whole = [run_hashes(words[firsts[k] : firsts[k + 1]], int(firsts[k + 1] - firsts[k]))[0] for k in short.tolist()]
-        doc, keys = np.append(doc, short), np.append(keys, np.array(whole, _U64))
-    order = np.lexsort((keys, doc))
-    doc, keys = doc[order], keys[order]
+        at = np.searchsorted(doc, short)
+        doc, keys = np.insert(doc, at, short), np.insert(keys, at, np.array(whole, _U64))
+    ends = np.searchsorted(doc, np.arange(len(counts) + 1)).tolist()
+    for begin, end in zip(ends[:-1], ends[1:], strict=True):
+        keys[begin:end].sort()
     new = np.ones(len(keys), bool)
     new[1:] = (keys[1:] != keys[:-1]) | (doc[1:] != doc[:-1])
     return keys[new], np.bincount(doc[new], minlength=len(counts))
@@ -89,13 +91,14 @@ def block_keys(documents: DataFrame, length: int, percent: int) -> DataFrame:
                 blocks, weak = bands.blocks(band)
                 blocks = np.where(sizes > 0, blocks, 0)
                 firsts = np.cumsum(blocks) - blocks
-                block = (keys % blocks[doc].astype(_U64)).astype(np.int64)
+                # Each block is a range of hashes, so that a document's ascending shingles are already in its blocks' order.
+                block = ((keys >> _U64(32)) * blocks[doc].astype(_U64) >> _U64(32)).astype(np.int64)
                 at = firsts[doc] + block
-                order = np.argsort(at, kind="stable")
-                filled, starts = np.unique(at[order], return_index=True)
+                starts = np.flatnonzero(np.append(True, at[1:] != at[:-1])[: len(at)])
+                filled = at[starts]
                 parity, count = np.zeros(int(blocks.sum()), _U64), np.zeros(int(blocks.sum()), np.int64)
                 if len(filled):
-                    parity[filled] = np.bitwise_xor.reduceat(codes[order], starts)
+                    parity[filled] = np.bitwise_xor.reduceat(codes, starts)
                     count[filled] = np.diff(np.append(starts, len(at)))
                 owner = np.repeat(np.arange(len(sizes)), blocks)
                 poor = np.bincount(owner[count < 2], minlength=len(sizes)) > weak
