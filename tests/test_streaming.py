@@ -1,5 +1,6 @@
 import datetime as dt
 
+from tillstar import jobs
 from tillstar.sources.tables import RAW_SCHEMAS
 from tillstar.streaming import events as event_streams
 from tillstar.streaming import orders as order_streams
@@ -63,7 +64,7 @@ def test_watermarked_daily_sales_sets_late_records_aside(spark, scratch_dir):
 
     def run():
         q = event_streams.start_daily_sales_watermarked(
-            event_streams.read_event_stream(spark, f"{source}/*", files_per_batch=1), values, paths, allowance
+            event_streams.read_event_stream(spark, f"{source}/*", files_per_batch=1), paths
         )
         q.awaitTermination()
 
@@ -73,8 +74,15 @@ def test_watermarked_daily_sales_sets_late_records_aside(spark, scratch_dir):
     # Day 1 closed once the stream reached 10 January; a record for it now is too late.
     spark.createDataFrame([event(dt.datetime(2020, 1, 1, 12), "c"), event(dt.datetime(2020, 1, 9, 12), "d")], schema).write.parquet(f"{source}/b=3")
     run()
-    days = {r.sale_date: r for r in event_streams.watermarked_daily_sales(spark, paths).collect()}
+    days = {r.sale_date: r for r in event_streams.watermarked_daily_sales(spark, paths, values, allowance).collect()}
     first = days[dt.date(2020, 1, 1)]
     assert first.closed and first.lines == 1 and first.total_sales == 1.0 and first.late_records == 1
     assert not days[dt.date(2020, 1, 10)].closed
     assert days[dt.date(2020, 1, 9)].total_sales == 0.05
+
+
+def test_watermarked_daily_sales_equal_daily_sales_without_late_records(spark, data_dir):
+    folder = f"{data_dir}/sf0.001"
+    streamed = {r.sale_date: (r.lines, r.total_sales) for r in jobs.stream_daily_sales_watermarked(spark, folder).collect() if r.lines}
+    daily = {r.sale_date: (r.lines, r.total_sales) for r in jobs.daily_sales(spark, folder).collect()}
+    assert streamed == daily

@@ -81,7 +81,7 @@ def test_reports_over_snapshot(built):
 def test_gaps_match_their_mean(built, spark):
     _folder, warehouse, _version = built
     star = warehouse.tables()
-    gaps = analytics.sale_gaps(star, partitions=3).collect()
+    gaps = analytics.sale_gaps(star).collect()
     by_year = {}
     for r in gaps:
         by_year.setdefault(r.year, []).append(r)
@@ -90,6 +90,24 @@ def test_gaps_match_their_mean(built, spark):
     assert [r.gap_seconds for r in sorted(by_year[2020], key=lambda r: r.complete_timestamp)] == expected
 
 
+def test_gaps_of_equal_times_hours_and_years(spark):
+    rows = [("a", "2020-01-01 09:00:00"), ("b", "2020-01-01 09:00:00"), ("c", "2020-01-01 09:00:07"), ("d", "2020-03-01 00:00:00"), ("e", "2020-12-31 23:59:59"), ("f", "2021-01-01 00:00:00")]
+    moments = spark.createDataFrame(rows, "date_uuid string, t string").selectExpr("date_uuid", "cast(t as timestamp_ntz) complete_timestamp")
+    gaps = {r.date_uuid: r.gap_seconds for r in analytics.sale_gaps({"dim_date_times": moments}).collect()}
+    assert gaps == {"a": 0, "b": 7, "c": 5151593, "d": 26438399, "e": None, "f": None}
+
+
+def test_snapshot_without_orders_has_no_rows(spark, tmp_path):
+    folder = write_sources(spark, str(tmp_path / "sources"))
+    sources = read_sources(spark, folder)
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+    warehouse.publish(sources | {"orders_table": sources["orders_table"].limit(0)})
+    assert warehouse.table("orders_table").count() == 0
+    assert warehouse.table("sales_lines").count() == 0
+    assert reports.months_by_sales(warehouse.tables()).count() == 0
+    assert warehouse.table("dim_users").count() == 2
+
+
 def test_primary_key_violations_and_orphans(built, spark):
     folder, warehouse, _version = built
     star = warehouse.tables()

@@ -456,15 +456,8 @@ def stream_daily_event_counts(spark: SparkSession, source_dir: str) -> DataFrame
 
 def stream_daily_sales_watermarked(spark: SparkSession, source_dir: str) -> DataFrame:
     star = _star(spark, source_dir)
-    # Value of each sale, aggregated from the fact once and checkpointed, so
-    # micro-batches join a stored table instead of re-aggregating the fact.
-    line_values = (
-        star["sales_lines"]
-        .groupBy("date_uuid")
-        .agg(F.count("*").alias("lines"), F.sum("line_pence").alias("line_pence"))
-        .checkpoint()
-    )
+    line_values = star["sales_lines"].groupBy("date_uuid").agg(F.count("*").alias("lines"), F.sum("line_pence").alias("line_pence"))
     paths = _stream_paths(spark, source_dir, "stream_daily_sales_watermarked")
     stream = event_streams.read_event_stream(spark, stream_path(source_dir, "date_events"))
-    _await([event_streams.start_daily_sales_watermarked(stream, line_values, paths)])
-    return event_streams.watermarked_daily_sales(spark, paths)
+    _await([event_streams.start_daily_sales_watermarked(stream, paths)])
+    return event_streams.watermarked_daily_sales(spark, paths, line_values)

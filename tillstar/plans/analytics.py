@@ -3,17 +3,15 @@
 Same conventions as ``reports``: inputs are the snapshot's tables, line values
 are summed exactly in pence. Rankings and sequences avoid windows keyed by a
 value that may be hot (a category, a year): they rank within salted buckets
-first, or partition by range so a large group is spread over many tasks.
+first, or order distinct values within small spans of time.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tillstar.functions import dates
 from tillstar.functions.codes import pence_to_pounds
@@ -266,75 +264,27 @@ def running_sales_by_year(star: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-_GAP_ROWS = T.StructType(
-    [
-        T.StructField("date_uuid", T.StringType()),
-        T.StructField("complete_timestamp", T.TimestampNTZType()),
-        T.StructField("year", T.IntegerType()),
-        T.StructField("_s", T.LongType()),
-        T.StructField("_part", T.IntegerType()),
-        T.StructField("_next_s", T.LongType()),
-        T.StructField("_next_year", T.IntegerType()),
-    ]
-)
-
-
-def _next_within_range(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """For rows arriving sorted within one range partition, attach the next
-    row's seconds and year; a batch's last row waits for the next batch, and
-    the partition's last row gets nulls."""
-    held = None
-    for batch in batches:
-        if batch.empty:
-            continue
-        if held is not None:
-            batch = pd.concat([held, batch], ignore_index=True)
-        out = batch.copy()
-        out["_next_s"] = batch["_s"].shift(-1)
-        out["_next_year"] = batch["year"].shift(-1)
-        held = batch.iloc[[-1]]
-        yield out.iloc[:-1].astype({"_next_s": "Int64", "_next_year": "Int32"})
-    if held is not None:
-        last = held.copy()
-        last["_next_s"] = pd.array([None], dtype="Int64")
-        last["_next_year"] = pd.array([None], dtype="Int32")
-        yield last
-
-
-def sale_gaps(star: Mapping[str, DataFrame], partitions: int | None = None) -> DataFrame:
+def sale_gaps(star: Mapping[str, DataFrame]) -> DataFrame:
     """For every sale, the seconds until the next sale of the same year
     (ordered by time, ties by ``date_uuid``); null for a year's last sale.
 
-    A per-year window would put a whole year in one task. Instead the rows
-    are range-partitioned on (year, time, id) and sorted inside each range;
-    one pass over each range pairs every row with its successor, and the
-    last row of a range takes the first row of the next non-empty range from
-    a table with one row per partition. The range shuffle is the only full
-    exchange.
+    All sales of one moment but the last have a gap of 0, so only distinct
+    moments need an order. They are ordered within their hour, which holds at
+    most 3,600 of them, and an hour's last moment takes the first one of the
+    year's next hour with sales.
     """
-    spark = star["dim_date_times"].sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    rows = star["dim_date_times"].select(
-        "date_uuid", "complete_timestamp", F.year("complete_timestamp").cast("int").alias("year"),
-        dates.epoch_seconds(F.col("complete_timestamp")).alias("_s"),
-    )
-    order = ["year", "complete_timestamp", "date_uuid"]
-    ranged = (
-        rows.repartitionByRange(n, *order)
-        .sortWithinPartitions(*order)
-        .withColumn("_part", F.spark_partition_id())
-    )
-    local = ranged.mapInPandas(_next_within_range, _GAP_ROWS)
-    firsts = ranged.groupBy("_part").agg(F.min(F.struct(*order, "_s")).alias("_first"))
-    following = firsts.select(
-        "_part", F.lead("_first").over(Window.orderBy("_part")).alias("_following")
-    )
-    joined = local.join(F.broadcast(following), "_part", "left")
-    at_end = F.col("_next_s").isNull()
-    next_s = F.when(at_end, F.col("_following._s")).otherwise(F.col("_next_s"))
-    next_year = F.when(at_end, F.col("_following.year")).otherwise(F.col("_next_year"))
-    gap = F.when(next_year == F.col("year"), next_s - F.col("_s"))
-    return joined.select("date_uuid", "complete_timestamp", "year", gap.cast("long").alias("gap_seconds"))
+    moment = F.col("complete_timestamp")
+    rows = star["dim_date_times"].select("date_uuid", "complete_timestamp", F.year(moment).cast("int").alias("year"))
+    moments = rows.groupBy("complete_timestamp").agg(F.max("date_uuid").alias("_last")).withColumn("_hour", F.date_trunc("hour", moment))
+    hours = moments.groupBy("_hour").agg(F.min("complete_timestamp").alias("_first"))
+    by_year = Window.partitionBy(F.year("_hour")).orderBy("_hour")
+    hours = hours.select("_hour", F.lead("_first").over(by_year).alias("_later"))
+    in_hour = Window.partitionBy("_hour").orderBy("complete_timestamp")
+    moments = moments.withColumn("_next", F.lead("complete_timestamp").over(in_hour)).join(hours, "_hour")
+    after = moments.select("complete_timestamp", "_last", F.coalesce("_next", "_later").alias("_next"))
+    seconds = dates.epoch_seconds(F.col("_next")) - dates.epoch_seconds(moment)
+    gap = F.when(F.col("date_uuid") == F.col("_last"), seconds).when(F.col("date_uuid") < F.col("_last"), 0)
+    return rows.join(after, "complete_timestamp", "left").select("date_uuid", "complete_timestamp", "year", gap.cast("long").alias("gap_seconds"))
 
 
 def approx_median_gap(star: Mapping[str, DataFrame], accuracy: int = 10000) -> DataFrame:
@@ -390,34 +340,3 @@ def sales_by_weekday_hour(star: Mapping[str, DataFrame]) -> DataFrame:
     return star["sales_lines"].groupBy(
         (F.weekday(ts) + 1).cast("int").alias("weekday"), F.hour(ts).cast("int").alias("hour")
     ).agg(F.count("*").alias("lines"), _units(), total_sales())
-
-
-ANALYSES = {
-    "sales_by_country_month": sales_by_country_month,
-    "store_sales_summary": store_sales_summary,
-    "top_products_by_category": top_products_by_category,
-    "customer_spend": customer_spend,
-    "sales_by_time_period": sales_by_time_period,
-    "sales_by_card_provider": sales_by_card_provider,
-    "sales_by_customer_country": sales_by_customer_country,
-    "daily_sales": daily_sales,
-    "weight_category_sales": weight_category_sales,
-    "removed_product_sales": removed_product_sales,
-    "category_sales_by_year": category_sales_by_year,
-    "first_purchase_cohorts": first_purchase_cohorts,
-    "country_store_type_share": country_store_type_share,
-    "sales_channel_by_year": sales_channel_by_year,
-    "staff_per_store_type": staff_per_store_type,
-    "monthly_active_customers": monthly_active_customers,
-    "approx_monthly_customers": approx_monthly_customers,
-    "new_customers_by_join_month": new_customers_by_join_month,
-    "expired_card_sales": expired_card_sales,
-    "basket_size_distribution": basket_size_distribution,
-    "year_over_year_month_sales": year_over_year_month_sales,
-    "running_sales_by_year": running_sales_by_year,
-    "sale_gaps": sale_gaps,
-    "approx_median_gap": approx_median_gap,
-    "store_sales_cadence": store_sales_cadence,
-    "approx_top_products": approx_top_products,
-    "sales_by_weekday_hour": sales_by_weekday_hour,
-}

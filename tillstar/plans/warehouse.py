@@ -241,6 +241,9 @@ def _write(df: DataFrame, path: str, partition_by: str | None = None) -> DataFra
         if partition_by is not None:
             writer = writer.partitionBy(partition_by)
         writer.parquet(path)
+    if partition_by is not None and not any(name.startswith(f"{partition_by}=") for name in list_names(spark, path)):
+        # Without rows there are no partitions, so one empty file has to carry the columns.
+        df.limit(0).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
