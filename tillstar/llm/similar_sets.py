@@ -156,17 +156,16 @@ def similar_documents(documents: DataFrame, length: int = 4, percent: int = 85)
         ``doc_id``, ``n_shingles`` and ``component_id``: the smallest id that
         links lead to.
 
-    In each group of equal blocks, all documents are first compared with one:
-    the one that shares the most blocks with others. Only pairs that this
-    leaves in different components are then compared with each other.
+    In each group of equal blocks, all documents are first compared with the
+    one of smallest id. Only pairs that this leaves in different components
+    are then compared with each other.
     """
     rows = documents.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null")
-    by_key, by_doc = Window.partitionBy("key"), Window.partitionBy("doc_id")
-    shared = written(block_keys(rows, length, percent).withColumn("n", F.count("*").over(by_key)).where("n > 1"))
+    by_key = Window.partitionBy("key")
+    keyed = block_keys(rows, length, percent).withColumn("n", F.count("*").over(by_key)).withColumn("hub", F.min("doc_id").over(by_key))
+    shared = written(keyed.where("n > 1").drop("n"))
     sets = written(_sets(rows.join(shared.select("doc_id").distinct(), "doc_id", "left_semi"), length))
-    ranked = shared.withColumn("rank", F.struct(F.sum("n").over(by_doc).alias("weight"), (-F.col("doc_id")).alias("id")))
-    hubs = ranked.withColumn("hub", -F.max("rank").over(by_key)["id"])
-    first = hubs.where("doc_id <> hub").select(F.least("doc_id", "hub").alias("a"), F.greatest("doc_id", "hub").alias("b")).distinct()
+    first = shared.where("hub < doc_id").select(F.col("hub").alias("a"), F.col("doc_id").alias("b")).distinct()
     links = written(_verified(first, sets, percent))
     groups = connected_components(links)
 
