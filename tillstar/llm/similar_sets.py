@@ -5,7 +5,8 @@ parity of its shingles: the exclusive or of their codes. One shingle more or
 less changes one block, so the number of blocks that differ never exceeds the
 number of shingles that only one of two documents has. Within a band of sizes
 that number is bounded for every pair that links; with more blocks than that,
-such a pair has equal blocks, and an equality join on blocks misses none.
+such a pair has equal blocks, and an equality join on blocks misses none. Large
+sets get fewer and larger blocks, which miss a pair with a chance below ``MISSED``.
 Candidates are verified on their whole sets.
 """
 
@@ -13,10 +14,11 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillstar.llm.arrays import binaries, lower_ascii, mix, run_hashes, run_starts, slices, span_hashes, text_bytes, word_spans
@@ -25,8 +27,12 @@ from tillstar.operators.components import connected_components
 
 _U64 = np.uint64
 
+#: Chance that a pair which only just links has no equal block.
+MISSED = 1e-15
+
 #: Length of the sketches that rule pairs out before their sets are read; a multiple of 64.
 SKETCH_BITS = 512
+_BITS = [f"bits{k}" for k in range(SKETCH_BITS // 64)]
 
 
 def shingle_sets(texts: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -63,15 +69,28 @@ class Bands:
         return np.floor(np.log(np.maximum(sizes, 1)) / self.step + 1e-9).astype(np.int64)
 
     def blocks(self, band: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Number of blocks for pairs whose larger set is in ``band``, and how many of them may be weak.
-
-        Two linked sets of at most ``top`` shingles differ in at most ``differ``; that many blocks may be
-        unequal, and at least one more than the weak ones are equal.
+        """Number of blocks for pairs whose larger set is in ``band``, and how many of them may be weak."""
+        names, inverse = np.unique(band, return_inverse=True)
+        found = np.array([self._blocks(int(name)) for name in names], np.int64).reshape(-1, 2)[inverse]
+        return found[:, 0], found[:, 1]
+
+    @cache
+    def _blocks(self, band: int) -> tuple[int, int]:
+        """Two linked sets of at most ``top`` shingles differ in at most ``differ``.
+
+        With that many blocks and one more than the weak ones, an equal one is certain. Larger sets have so
+        many differences that by the spread of their hashes far fewer blocks do: as few as leave a chance
+        below ``MISSED`` that no block with two shingles is free of differences. None is then needed that is weak.
         """
-        top = np.floor(np.exp((band + 1) * self.step) + 1e-6)
-        differ = np.floor((100 - self.percent) / (100 + self.percent) * 2 * top + 1e-6).astype(np.int64)
+        top = math.floor(math.exp((band + 1) * self.step) + 1e-6)
+        differ = math.floor((100 - self.percent) / (100 + self.percent) * 2 * top + 1e-6)
         weak = differ // 4 + (differ > 0)
-        return differ + 1 + weak, weak
+        certain = differ + 1 + weak
+        counts = np.unique(np.geomspace(1, certain, 1000).astype(np.int64))
+        common = (self.percent / 100) ** 2 * top / counts
+        equal = np.exp(differ * np.log1p(-1 / np.maximum(counts, 2))) * (1 - np.exp(-common) * (1 + common))
+        enough = counts[(counts > 1) & (counts * np.log1p(-equal) <= math.log(MISSED))]
+        return (int(enough[0]),) * 2 if len(enough) else (certain, weak)
 
 
 def block_keys(documents: DataFrame, length: int, percent: int) -> DataFrame:
@@ -110,9 +129,8 @@ def block_keys(documents: DataFrame, length: int, percent: int) -> DataFrame:
     return documents.mapInArrow(run, "key long, doc_id long")
 
 
-def _sets(documents: DataFrame, length: int) -> DataFrame:
-    """Each document's shingles, their number, and a sketch: for each of ``SKETCH_BITS`` hash values whether an odd number of shingles has it."""
-    names = [f"bits{k}" for k in range(SKETCH_BITS // 64)]
+def _signatures(documents: DataFrame, length: int) -> DataFrame:
+    """Each document's number of shingles, a digest of the whole set, and a sketch: for each of ``SKETCH_BITS`` hash values whether an odd number of shingles has it."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
@@ -120,29 +138,60 @@ def _sets(documents: DataFrame, length: int) -> DataFrame:
             place = np.repeat(np.arange(len(sizes)), sizes) * SKETCH_BITS + (mix(keys + _U64(2)) % _U64(SKETCH_BITS)).astype(np.int64)
             odd = np.bincount(place, minlength=len(sizes) * SKETCH_BITS) & 1
             bits = np.packbits(odd.astype(np.uint8)).view(np.int64).reshape(len(sizes), -1)
-            shingles = binaries(keys.view(np.uint8), 8 * np.cumsum(sizes))
-            yield pa.RecordBatch.from_arrays([batch.column(0), shingles, pa.array(sizes), *[pa.array(x) for x in bits.T]], ["doc_id", "shingles", "n", *names])
+            digest, some = np.zeros(len(sizes), _U64), sizes > 0
+            if some.any():
+                digest[some] = np.bitwise_xor.reduceat(mix(keys + _U64(3)), (np.cumsum(sizes) - sizes)[some])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes), pa.array(digest.view(np.int64)), *[pa.array(x) for x in bits.T]], ["doc_id", "n", "digest", *_BITS])
 
-    return documents.mapInArrow(run, f"doc_id long, shingles binary, n long, {', '.join(f'{x} long' for x in names)}")
+    return documents.mapInArrow(run, f"doc_id long, n long, digest long, {', '.join(f'{x} long' for x in _BITS)}")
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``a`` and ``b`` whose sets are similar enough."""
+def _sided(table: DataFrame, side: str, key: str | None = None) -> DataFrame:
+    """``table`` with ``side`` before the names of all columns but ``key``."""
+    return table.select(*[F.col(c).alias(c if c == key else f"{side}_{c}") for c in table.columns])
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _near(x: str, y: str, percent: int) -> Column:
+    """Whether sizes and sketches of two sets leave room for a link: sketches differ in at most as many bits as the sets do in shingles."""
+    small, large = F.least(f"{x}_n", f"{y}_n"), F.greatest(f"{x}_n", f"{y}_n")
+    apart = sum((F.bit_count(F.col(f"{x}_{bits}").bitwiseXOR(F.col(f"{y}_{bits}"))) for bits in _BITS), F.lit(0))
+    return (100 * small >= percent * large) & (apart * (100 + percent) <= (F.col(f"{x}_n") + F.col(f"{y}_n")) * (100 - percent))
+
+
+def _verified(pairs: DataFrame, documents: DataFrame, signatures: DataFrame, length: int, percent: int) -> DataFrame:
+    """The pairs ``a`` and ``b`` whose sets are similar enough.
+
+    Sketches rule out most others, and equal digests need no second look. Only
+    for what is left are the sets built again from the texts. ``b`` brings its
+    set to ``a``: where very many documents meet one ``a``, Spark then sees a
+    large partition and splits it.
+    """
+    sides = pairs.join(_sided(signatures, "a"), F.col("a") == F.col("a_doc_id")).join(_sided(signatures, "b"), F.col("b") == F.col("b_doc_id"))
+    same = (F.col("a_digest") == F.col("b_digest")) & (F.col("a_n") == F.col("b_n"))
+    near = written(sides.where(_near("a", "b", percent)).groupBy("a", "b").agg(F.max(same).alias("same")))
+    # Written tables have a known size, so that Spark can tell at once whether to send them to the texts.
+    unsure = near.where("not same").select("a", "b")
+    hubs = written(unsure.select("a").distinct())
+
+    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            keys, sizes = shingle_sets(batch.column(1), length)
+            yield pa.RecordBatch.from_arrays([*batch.columns[2:], batch.column(0), binaries(keys.view(np.uint8), 8 * np.cumsum(sizes))], [*batch.schema.names[2:], "doc_id", "shingles"])
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             good = []
             for x, y in zip(batch.column(2), batch.column(3), strict=True):
-                x, y = np.frombuffer(x.as_buffer(), _U64), np.frombuffer(y.as_buffer(), _U64)
-                both = np.concatenate([x, y])
+                both = np.concatenate([np.frombuffer(x.as_buffer(), _U64), np.frombuffer(y.as_buffer(), _U64)])
                 both.sort(kind="stable")
                 shared = int((both[1:] == both[:-1]).sum())
                 good.append(100 * shared >= percent * (len(both) - shared))
             yield batch.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
 
-    whole = sets.select("doc_id", "shingles")
-    left, right = whole.toDF("a", "left"), whole.toDF("b", "right")
-    return pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right").mapInArrow(run, "a long, b long")
+    right = documents.join(unsure, F.col("doc_id") == F.col("b")).select("doc_id", "text", "a").mapInArrow(sets, "a long, doc_id long, shingles binary")
+    left = documents.join(hubs, F.col("doc_id") == F.col("a"), "left_semi").select("doc_id", "text").mapInArrow(sets, "doc_id long, shingles binary")
+    both = right.toDF("a", "b", "right").join(left.toDF("a", "left"), "a").select("a", "b", "left", "right")
+    return near.where("same").select("a", "b").unionByName(both.mapInArrow(compare, "a long, b long"))
 
 
 def similar_documents(documents: DataFrame, length: int = 4, percent: int = 85) -> DataFrame:
@@ -161,32 +210,24 @@ def similar_documents(documents: DataFrame, length: int = 4, percent: int = 85)
     are then compared with each other.
     """
     rows = documents.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null")
+    signatures = written(_signatures(rows, length))
     by_key = Window.partitionBy("key")
-    keyed = block_keys(rows, length, percent).withColumn("n", F.count("*").over(by_key)).withColumn("hub", F.min("doc_id").over(by_key))
-    shared = written(keyed.where("n > 1").drop("n"))
-    sets = written(_sets(rows.join(shared.select("doc_id").distinct(), "doc_id", "left_semi"), length))
+    met = {"n": F.count("*"), "hub": F.min("doc_id"), "members": F.bit_xor(F.xxhash64("doc_id"))}
+    keyed = block_keys(rows, length, percent).withColumns({name: value.over(by_key) for name, value in met.items()}).where("n > 1")
+    # Copies of a document meet in all its blocks. One group stands for all blocks in which the same documents meet.
+    shared = written(keyed.select(F.xxhash64("n", "hub", "members").alias("key"), "doc_id", "hub").distinct())
     first = shared.where("hub < doc_id").select(F.col("hub").alias("a"), F.col("doc_id").alias("b")).distinct()
-    links = written(_verified(first, sets, percent))
-    groups = connected_components(links)
+    links = written(_verified(first, rows, signatures, length, percent))
+    groups = written(connected_components(links))
 
-    placed = shared.select("key", "doc_id").join(groups, F.col("doc_id") == F.col("node"), "left").select("key", "doc_id", F.coalesce("component", "doc_id").alias("component"))
+    placed = shared.join(groups, F.col("doc_id") == F.col("node"), "left").select("key", "doc_id", F.coalesce("component", "doc_id").alias("component"))
     open_ = placed.withColumn("least", F.min("component").over(by_key)).withColumn("most", F.max("component").over(by_key)).where("least < most")
-    open_ = written(open_.select("key", "doc_id", "component").distinct().join(sets.drop("shingles"), "doc_id"))
-    x, y = (open_.select(*[F.col(c).alias(c if c == "key" else f"{side}_{c}") for c in open_.columns]) for side in "xy")
-    # Sketches differ in at most as many bits as sets do in shingles. As part of the join's condition this keeps
-    # pairs that can't link from ever becoming rows.
-    apart = sum((F.bit_count(F.col(f"x_bits{k}").bitwiseXOR(F.col(f"y_bits{k}"))) for k in range(SKETCH_BITS // 64)), F.lit(0))
-    near = apart * (100 + percent) <= (F.col("x_n") + F.col("y_n")) * (100 - percent)
-    rest = x.join(y, (x["key"] == y["key"]) & (F.col("x_component") < F.col("y_component")) & near)
+    open_ = written(open_.select("key", "doc_id", "component").distinct().join(signatures.drop("digest"), "doc_id"))
+    # As part of the join's condition, the sketches keep pairs that can't link from ever becoming rows.
+    rest = _sided(open_, "x", "key").join(_sided(open_, "y", "key"), "key").where((F.col("x_component") < F.col("y_component")) & _near("x", "y", percent))
     rest = rest.select(F.least("x_doc_id", "y_doc_id").alias("a"), F.greatest("x_doc_id", "y_doc_id").alias("b")).distinct().join(first, ["a", "b"], "left_anti")
-    groups = connected_components(links.unionByName(_verified(rest, sets, percent)))
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(shingle_sets(batch.column(1), length)[1])], ["doc_id", "n_shingles"])
-
-    sizes = rows.mapInArrow(count, "doc_id long, n_shingles long")
-    return sizes.join(groups, F.col("doc_id") == F.col("node"), "left").select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
+    groups = connected_components(links.unionByName(_verified(rest, rows, signatures, length, percent)))
+    return signatures.join(groups, F.col("doc_id") == F.col("node"), "left").select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id"))
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
