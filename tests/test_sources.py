@@ -14,6 +14,7 @@ def test_resolve_uri():
         "s3a://bucket/d/date_details.JSON",
         "json",
     )
+    assert files.resolve_uri("https://bucket.files.example/d/x.csv") == ("s3a://bucket/d/x.csv", "csv")
     assert files.resolve_uri("/data/x.parquet")[1] == "parquet"
     for bad in ("ftp://b/k.csv", "s3://b/k.txt", "s3://b/noextension"):
         with pytest.raises(ValueError):

@@ -15,7 +15,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.plans import analytics, audits, identity, reports, upserts
+from tillstar.plans import analytics, audits, conflicts, identity, reports, upserts
 from tillstar.plans.loads import CLEANERS
 from tillstar.plans.warehouse import session_warehouse
 from tillstar.sources.storage import shared_work_dir
@@ -140,7 +140,7 @@ def conform_star(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def report_run(spark: SparkSession, source_dir: str) -> DataFrame:
     """All ten business reports over the published snapshot, in turn, as
-    (report, position, row as JSON)."""
+    (report, row as JSON)."""
     star = _star(spark, source_dir)
     parts = []
     for name, report in reports.BUSINESS_REPORTS.items():
@@ -400,6 +400,15 @@ def parse_dates(spark: SparkSession, source_dir: str) -> DataFrame:
     return audits.parse_dates(read_sources(spark, source_dir))
 
 
+def card_reuse(spark: SparkSession, source_dir: str) -> DataFrame:
+    orders, later = (read_source(spark, source_dir, name) for name in ("orders_table", "later_orders"))
+    return conflicts.card_reuse(conflicts.current_lines(orders, later))
+
+
+def store_code_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return conflicts.store_code_conflicts(*(read_source(spark, source_dir, name) for name in ("store_responses", "store_refetches")))
+
+
 # Merges and identity resolution.
 
 

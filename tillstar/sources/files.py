@@ -1,6 +1,6 @@
 """File sources addressed by URI: pick the reader by extension.
 
-``s3://bucket/key`` and ``https://bucket.<host>/key`` are rewritten to the
+``s3://bucket/key`` and ``https://bucket.<any host>/key`` are rewritten to the
 ``s3a://`` scheme Spark's Hadoop connector reads (the connector must be on the
 classpath); plain paths and ``file://`` URIs are read as they are. Other
 schemes and unknown extensions are refused.
@@ -23,8 +23,8 @@ def resolve_uri(uri: str) -> tuple[str, str]:
     parsed = urlparse(uri)
     if parsed.scheme == "s3":
         path = f"s3a://{parsed.netloc}{parsed.path}"
-    elif parsed.scheme == "https" and ".s3" in parsed.netloc:
-        bucket = parsed.netloc.split(".s3", 1)[0]
+    elif parsed.scheme == "https" and "." in parsed.netloc:
+        bucket = parsed.netloc.split(".", 1)[0]
         path = f"s3a://{bucket}{parsed.path}"
     elif parsed.scheme in ("", "file", "s3a", "hdfs"):
         path = uri

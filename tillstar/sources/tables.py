@@ -55,6 +55,9 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
 
 SOURCE_TABLES = list(RAW_SCHEMAS)
 
+# Later deliveries, in the form of the tables they follow.
+LATER_DELIVERIES = {"later_orders": "orders_table", "store_refetches": "store_responses"}
+
 # Fields of one store API reply body, all read as text (JSON null is null).
 STORE_BODY_SCHEMA = T.StructType(
     _text(
@@ -89,7 +92,7 @@ def spread(df: DataFrame) -> DataFrame:
 def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """Read one source table stored as Parquet under ``source_dir`` with its
     declared schema."""
-    return spark.read.schema(RAW_SCHEMAS[name]).parquet(table_path(source_dir, name))
+    return spark.read.schema(RAW_SCHEMAS[LATER_DELIVERIES.get(name, name)]).parquet(table_path(source_dir, name))
 
 
 def read_sources(spark: SparkSession, source_dir: str, names: list[str] | None = None) -> dict[str, DataFrame]:
