@@ -149,6 +149,13 @@ def test_resharding(spark, documents, empty):
     assert resharding.reshard(empty, F.lit(0), scratch_folder(spark)).count() == 0
 
 
+def test_resharding_keeps_a_full_shard_while_rows_without_one_fill_another(spark):
+    many = spark.range(400).selectExpr("id doc_id", "'text' text")
+    old = F.when(F.col("doc_id") < 200, 0).when(F.col("doc_id") < 300, 1)
+    placed = resharding.reshard(many, old, scratch_folder(spark), 2).collect()
+    assert sorted((r.doc_id, r.shard) for r in placed) == [(k, int(k >= 200)) for k in range(400)]
+
+
 def test_scores_beat_single_words_on_held_out_text(spark, empty):
     texts = [(k, " ".join(f"w{(k * 7 + j) % 50}" for j in range(60)), k % 5 != 1) for k in range(200)] + [(900, None, False), (901, "unseen words", None)]
     found = rows(language_model.score_texts(spark.createDataFrame(texts, "doc_id long, text string, training boolean")))

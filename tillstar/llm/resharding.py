@@ -104,7 +104,7 @@ def plan_moves(sizes: Sequence[tuple[int, int, int]], shards: int) -> Plan:
         amount, j = room[0]
         heapq.heapreplace(room, (amount + size, j))
         moves.append((o, block, j))
-    return Plan(moves, sorted({j for o, _, j in moves if o != j} | {o for o, _, j in moves if o != j and o < shards}))
+    return Plan(moves, sorted({j for o, _, j in moves if o != j} | {o for o, _, j in moves if o != j and 0 <= o < shards}))
 
 
 def reshard(documents: DataFrame, old_shard: Column, path: str, shards: int = 16, blocks: int = BLOCKS) -> DataFrame:
