@@ -139,6 +139,29 @@ def test_licences(spark, documents, empty):
     assert licences.scan_licences(empty, known).count() == 0
 
 
+def test_complete_licence_files(spark):
+    longest = dict(sorted(licences.published_licences(), key=lambda known: len(known[1])))
+    mit, isc, apache, gpl, mpl = (longest[name] for name in ["MIT", "ISC", "Apache-2.0", "GPL-3.0", "MPL-2.0"])
+    bsd = next(text for name, text in licences.published_licences() if name == "BSD-3-Clause" and "the copyright holder nor" in text)
+    # Owners are made up for the test.
+    files = [
+        ("MIT", f"MIT License\n\nCopyright (c) 2021 A. Body\n\n{mit}\n"),
+        ("MIT", f"The MIT License (MIT)\n\nCopyright A. Body and others\n\n{mit.replace('COPYRIGHT HOLDERS', 'COPYRIGHT\nHOLDERS')}"),
+        ("ISC", f"ISC License\n\nCopyright (c) A. Body\n\n{isc}"),
+        ("Apache-2.0", apache.replace("[yyyy] [name of copyright owner]", "2019 A. Body").replace("http:", "https:")),
+        ("Apache-2.0", apache.split("APPENDIX")[0]),
+        ("BSD-3-Clause", f"BSD 3-Clause License\n\nCopyright (c) 2020, A. Body\nAll rights reserved.\n\n{bsd.replace('the copyright holder nor', 'A. Body nor')}"),
+        ("GPL-3.0", gpl),
+        ("MPL-2.0", mpl),
+        (None, f"MIT License\n\nCopyright (c) 2021 A. Body\n\n{mit}\nBut not on Sundays."),
+        (None, "MIT License\n\nCopyright (c) 2021 A. Body\n"),
+    ]
+    known = spark.createDataFrame(licences.published_licences(), "licence string, text string")
+    documents = spark.createDataFrame([(k, text) for k, (_, text) in enumerate(files)], "doc_id long, text string")
+    found = {r.doc_id: r.licence for r in licences.scan_licences(documents, known).where("line = 0").collect()}
+    assert found == {k: name for k, (name, _) in enumerate(files) if name}
+
+
 def test_resharding(spark, documents, empty):
     assert resharding.cheapest_flow([5, 7, 0], [4, 4, 4], [[0, 1, 1], [1, 0, 1], [1, 1, 0]]) == [[4, 0, 1], [0, 4, 3], [0, 0, 0]]
     many = spark.range(4000).selectExpr("id doc_id", "repeat('a', cast(id % 97 as int)) text")
