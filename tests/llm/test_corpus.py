@@ -119,6 +119,20 @@ def test_quality_counts(documents, empty):
     assert quality.keep_good_documents(empty).count() == 0
 
 
+def test_quality_keeps_clean_text_of_any_script(spark):
+    texts = [
+        "Вчера министры стран НАТО (NATO) встретились в Брюсселе и обсудили новый план помощи на следующий год.",
+        "Η συσκευή συνδέεται με καλώδιο USB στον υπολογιστή και φορτίζει πλήρως μέσα σε δύο ώρες περίπου.",
+        "يمكن توصيل الجهاز بالحاسوب عبر منفذ USB ثم نقل الصور والملفات إلى القرص خلال دقائق قليلة فقط.",
+        "\n".join(f"第{k}章介绍如何通过USB接口把相机里的照片传输到电脑并整理成相册。" for k in "一二三四五六七八九十"),
+        "\n".join(f"บทที่ {k} อธิบายวิธีถ่ายโอนรูปภาพจากกล้องไปยังคอมพิวเตอร์และจัดเก็บเป็นอัลบั้มอย่างเป็นระเบียบ" for k in range(10)),
+        "BUY NOW AND SAVE MORE THAN EVER BEFORE — ONLY TODAY IN “ALL” OF OUR SHOPS",
+        " ".join(f"{k}averyveryverylongwordwithoutanyspace" for k in range(12)),
+    ]
+    found = rows(quality.score_quality(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
+    assert [found[k].kept for k in range(len(texts))] == [True] * 5 + [False] * 2
+
+
 def test_personal_data(documents, empty):
     found = rows(personal_data.find_personal_data(documents))[8]
     text = TEXTS[8]

@@ -66,6 +66,24 @@ class Texts:
         """Code points that are not white space."""
         return _count(~WHITE[self.data] & ((self.data & 0xC0) != 0x80), self.offsets)
 
+    @cached_property
+    def unspaced_chars(self) -> np.ndarray:
+        """Code points of scripts without spaces between words: Chinese, Japanese, Thai, Lao, Tibetan, Burmese and Khmer."""
+        lead, second = self.data, np.append(self.data[1:], np.uint8(0))
+        flags = (lead >= 0xE3) & (lead <= 0xE9)
+        flags |= (lead == 0xE0) & (second >= 0xB8)
+        flags |= (lead == 0xE1) & np.isin(second, [0x80, 0x81, 0x82, 0x9E, 0x9F])
+        flags |= (lead == 0xEF) & ((second >= 0xA4) & (second <= 0xAB) | (second >= 0xBC))
+        flags |= (lead == 0xF0) & (second >= 0xA0)
+        return _count(flags, self.offsets)
+
+    @cached_property
+    def other_letters(self) -> np.ndarray:
+        """Letters beyond ASCII, without the blocks of punctuation, symbols and emoji."""
+        lead, second = self.data, np.append(self.data[1:], np.uint8(0))
+        flags = (lead >= 0xC3) & ~((lead == 0xE2) & (second < 0xB0)) & ~((lead == 0xE3) & (second == 0x80)) & ~((lead == 0xF0) & (second == 0x9F))
+        return _count(flags, self.offsets)
+
     @cached_property
     def n_symbols(self) -> np.ndarray:
         return _count(np.isin(np.arange(256), list(SYMBOLS))[self.data], self.offsets)
@@ -126,10 +144,10 @@ class Texts:
 
 
 def _shouting(texts: Texts) -> np.ndarray:
-    """Most ASCII letters are capitals."""
+    """Most ASCII letters are capitals, and most letters are ASCII: a few abbreviations in another script say nothing."""
     upper = _count((texts.data >= 65) & (texts.data <= 90), texts.offsets)
     lower = _count((texts.data >= 97) & (texts.data <= 122), texts.offsets)
-    return upper > lower
+    return (upper > lower) & (upper + lower > texts.other_letters)
 
 
 def _incompressible(texts: Texts) -> np.ndarray:
@@ -148,7 +166,7 @@ RULES: dict[str, Callable[[Texts], np.ndarray]] = {
     "shouting": _shouting,
     "stuttering": lambda t: 4 * t.n_same_words > t.n_words,
     "repeated lines": lambda t: 2 * t.n_dup_lines > t.lines,
-    "word length": lambda t: (t.word_chars < 2 * t.n_words) | (t.word_chars > 15 * t.n_words),
+    "word length": lambda t: (t.word_chars < 2 * t.n_words) | (t.word_chars - t.unspaced_chars > 15 * t.n_words),
     "incompressible": _incompressible,
 }
 
