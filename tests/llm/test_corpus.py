@@ -145,6 +145,21 @@ def test_personal_data(documents, empty):
     assert personal_data.redact(empty).count() == 0
 
 
+def test_rarer_personal_data(spark):
+    # All numbers, passwords and addresses are made up for the test.
+    texts = {
+        "Pay to IBAN DE89 3704 0044 0532 0130 00 today.": "Pay to IBAN [iban] today.",
+        "Her social security number is 123-45-6789.": "Her social security number is [identity].",
+        "Call (212) 555-0147 or 020 7946 0958 now.": "Call [local_phone] or [local_phone] now.",
+        "Login with password: hunter22 please.": "Login with password: [password] please.",
+        "They live at 12 Garden Street, Springfield, IL 62704 since May.": "They live at [address] since May.",
+        "The password is required. In 2019 Main Street had 300 400 500 visitors on 2020-01-15.": None,
+    }
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = rows(personal_data.redact(documents))
+    assert [found[k].text for k in range(len(texts))] == [clean or text for text, clean in texts.items()]
+
+
 def test_licences(spark, documents, empty):
     known = spark.createDataFrame([*licences.KNOWN, ("none", "")], "licence string, text string")
     assert [(r.doc_id, r.licence, r.line) for r in licences.scan_licences(documents, known).collect()] == [(11, "MIT", 1)]

@@ -7,6 +7,10 @@ shape, a list of cue words, its punctuation). Expectation maximisation
 estimates from all votes how reliable each labeler is, without any labelled
 text, and the resulting probabilities train a classifier over the run's
 features, which takes the final decision.
+
+Account and identity numbers, local phone numbers, short passwords and postal
+addresses are rarer. Three labelers vote on each candidate of these kinds, and
+two of them decide.
 """
 
 from __future__ import annotations
@@ -38,6 +42,19 @@ CONTEXT = 24
 CUES = r"(?i)(?:token|secret|passw(?:or)?d|api[ _-]?key|access[ _-]?key|private[ _-]?key|bearer|credential)"
 
 
+#: Candidates of rarer kinds. None of them starts inside a word or number.
+CANDIDATES = {
+    "iban": r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:[ -]?[A-Z0-9]{4}){2,7}(?:[ -]?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
+    "identity": r"(?<![\w-])[0-9]{3}([ -])[0-9]{2}\1[0-9]{4}(?![\w-])",
+    "local_phone": r"(?<![\w+.,/-])(?:\(0?[0-9]{2,4}\) ?|0?[0-9]{2,4}[ ./-])[0-9]{3,4}(?:[ ./-]?[0-9]{2,4}){1,3}(?![\w-])|(?<![\w+.,/-])0[0-9]{9,10}(?!\w)",
+    "password": r"""(?<=(?i:password|passwd|passphrase|passcode|pwd)(?: is| was| ?[:=]) ?["']?)[^\s"'<>:=][^\s"'<>]{5,}""",
+    "address": r"(?<![\w.,-])[0-9]{1,5}[A-Za-z]?(?: [A-Z][A-Za-z'-]{1,20}+){1,4}\b(?:, [A-Z][A-Za-z'-]{1,20}+(?: [A-Z][a-z'-]{1,20}+)?){0,2}(?:,? (?:[A-Z]{2} )?[0-9]{5}\b|,? [A-Z]{1,2}[0-9][A-Z0-9]? [0-9][A-Z]{2}\b)?",
+}
+#: Countries whose account numbers start with their code.
+COUNTRIES = "AD AE AT BE BG CH CY CZ DE DK EE ES FI FR GB GR HR HU IE IL IS IT LI LT LU LV MC MT NL NO PL PT RO SA SE SI SK SM TR UA"
+STREETS = r"\b(?:Street|St|Road|Rd|Avenue|Ave|Lane|Ln|Drive|Dr|Boulevard|Blvd|Court|Ct|Close|Crescent|Terrace|Way|Square)\b"
+
+
 def _matches(text: Column, pattern: str, kind: str, valid: Callable[[Column, Column], Column]) -> Column:
     """Spans of a pattern's leftmost matches for which ``valid`` holds, given the match and the text since the last one.
 
@@ -91,6 +108,36 @@ def base_spans(text: Column) -> Column:
     return F.concat(*found)
 
 
+def _has_account_checksum(text: Column) -> Column:
+    """The remainder by 97 is 1, with the first four characters last and letters as 10 to 35."""
+    own = F.regexp_replace(text, "[ -]", "")
+    values = F.transform(F.split(F.concat(F.substring(own, 5, 40), F.substring(own, 1, 4)), ""), lambda c: F.when(c.rlike("[A-Z]"), F.ascii(c) - 55).otherwise(c.cast("int")))
+    return F.aggregate(values, F.lit(0), lambda a, v: F.when(v.isNull(), a).otherwise((a * F.when(v > 9, 100).otherwise(10) + v) % 97)) == 1
+
+
+def _candidate_votes(kind: str, own: Column, before: Column) -> list[Column]:
+    """What shape, word list and context say of a candidate of a rarer kind."""
+    if kind == "iban":
+        return [_has_account_checksum(own), own.rlike(f"^(?:{COUNTRIES.replace(' ', '|')})"), before.rlike(r"(?i)\b(?:iban|account|bank|konto)")]
+    if kind == "identity":
+        return [~own.rlike("^(?:000|666|9)|[ -]00[ -]|0000$"), own.contains("-"), before.rlike(r"(?i)\b(?:ssn|social security|identity|national|tax|insurance)")]
+    if kind == "local_phone":
+        shape = own.rlike(r"^(?:\(?0[1-9]|\(?[2-9][0-9]{2}\)?[ .-]{1,2}[2-9][0-9]{2}[ .-][0-9]{4}$)")
+        return [shape, F.length(_digits(own)).between(10, 11), before.rlike(r"(?i)\b(?:phone|tel|call|mobile|cell|fax|ring|whatsapp)")]
+    if kind == "password":
+        return [own.rlike("[0-9]") & own.rlike("[A-Za-z]"), ~own.rlike("^[A-Za-z]?[a-z]+[.,;!?)]*$"), before.rlike(r"""[:=] ?["']?$""")]
+    return [own.rlike(" (?:[A-Z]{2} )?[0-9]{5}$| [0-9][A-Z]{2}$"), own.rlike(STREETS), before.rlike(r"(?i)\b(?:address|live[sd]?|home|resid|deliver|ship|send|mail)")]
+
+
+def candidate_spans(text: Column) -> Column:
+    """Spans of the kinds in ``CANDIDATES`` for which two of three labelers vote."""
+
+    def agreed(kind: str) -> Callable[[Column, Column], Column]:
+        return lambda hit, gap: sum((v.cast("int") for v in _candidate_votes(kind, hit, F.right(gap, F.lit(CONTEXT)))), F.lit(0)) >= 2
+
+    return F.concat(*[_matches(text, pattern, kind, agreed(kind)) for kind, pattern in CANDIDATES.items()])
+
+
 def _votes(own: Column, before: Column) -> list[Column]:
     """What each labeler says of a possible secret and the text before it: true or false."""
     shape = own.rlike("[0-9]") & own.rlike("[A-Za-z]") & (F.length(F.regexp_replace(own, "[^0-9]", "")) * 8 >= F.length(own))
@@ -174,13 +221,14 @@ def train_secrets(documents: DataFrame) -> SecretModel:
 def find_personal_data(documents: DataFrame, model: SecretModel | None = None) -> DataFrame:
     """Add ``base_spans`` and ``spans``: arrays of kind, start and end (exclusive), in code points.
 
-    ``spans`` holds the base spans and those of secrets, by start. A null or
+    ``spans`` holds the base spans, those of secrets, and those of rarer kinds
+    that overlap none of them, by start. A null or
     empty text has none. Columns of these names are replaced. ``model`` is
     trained on the documents themselves unless it is given.
     """
     model = model or train_secrets(documents)
     text = F.coalesce(F.col("text"), F.lit(""))
-    rank = {k: n for n, k in enumerate([*PATTERNS, "secret"])}
+    rank = {k: n for n, k in enumerate([*PATTERNS, "secret", *CANDIDATES])}
     order = F.create_map(*[F.lit(x) for pair in rank.items() for x in pair])
 
     def by_start(spans: Column) -> Column:
@@ -188,7 +236,9 @@ def find_personal_data(documents: DataFrame, model: SecretModel | None = None) -
         return F.transform(F.array_sort(keyed), lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
 
     secrets = _matches(text, SECRET, "secret", model.decides)
-    return documents.withColumn("base_spans", by_start(base_spans(text))).withColumn("spans", by_start(F.concat("base_spans", secrets)))
+    found = documents.withColumn("base_spans", by_start(base_spans(text))).withColumn("spans", F.concat("base_spans", secrets))
+    rarer = F.filter(candidate_spans(text), lambda c: ~F.exists("spans", lambda s: (s["start"] < c["end"]) & (c["start"] < s["end"])))
+    return found.withColumn("spans", by_start(F.concat("spans", rarer)))
 
 
 def redact(documents: DataFrame) -> DataFrame:
