@@ -178,3 +178,8 @@ def test_recall_of_collision_counting():
         apart[q] = np.inf
         hits += len(set(np.lexsort((ids, apart))[:10]) & set(lines.nearest(vectors[q], q, 10)[1]))
     assert hits >= 0.95 * 400
+
+
+def test_deviation_that_no_long_holds_is_null():
+    fitted = whitening.Whitening(1 << 31, [3 << 31, 5], np.zeros((2, 0)), np.zeros(0), 0.0)
+    assert fitted.apart(np.array([[4, 0], [3, 0], [9, 9]])).to_pylist() == [(1 << 62) + 25, 25, None]

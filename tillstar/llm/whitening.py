@@ -47,6 +47,13 @@ class Whitening:
         rest = np.array([s % self.count / self.count for s in self.sums])
         return (vectors - whole).astype(np.float64) - rest
 
+    def apart(self, vectors: np.ndarray) -> pa.Array:
+        """Squared distance from the mean times ``count`` squared, which is a whole number; null where a 64-bit integer can't hold it."""
+        whole, rest = np.array([divmod(s, self.count) for s in self.sums]).T
+        apart = self.count * (vectors - whole) - rest
+        fits = (apart.astype(np.float64) ** 2).sum(1) < 2.0**63 * (1 - 1e-9)
+        return pa.array((apart * apart).sum(1), mask=~fits)
+
     def apply(self, vectors: np.ndarray) -> np.ndarray:
         """One row of whitened components for each vector."""
         return self.centred(vectors) @ self.components / np.sqrt(self.values)
@@ -100,9 +107,9 @@ def whiten_vectors(table: DataFrame, vector: str = "embedding", id: str = "vec_i
     where all are equal, there are no components and no whitened rows of any length.
 
     Returns:
-        A table with the id, ``x`` (whole numbers) and ``whitened`` (list of
-        components); the fitted projection; and the largest entry by which the
-        whitened fit's covariance misses the identity.
+        A table with the id, ``deviation`` (see ``Whitening.apart``) and
+        ``whitened`` (list of components); the fitted projection; and the largest
+        entry by which the whitened fit's covariance misses the identity.
     """
     vectors, length = usable_vectors(table, vector, (id,))
     own = vectors.schema[0].dataType.simpleString()
@@ -116,26 +123,23 @@ def whiten_vectors(table: DataFrame, vector: str = "embedding", id: str = "vec_i
     distinct = written(rows.select("x").distinct())
     fitted = fit_whitening(distinct, length, components)
     if fitted is None:
-        return rows.select(F.col("id").alias(id), "x", F.lit(None).cast("array<double>").alias("whitened")), None, 0.0
+        return rows.select(F.col("id").alias(id), F.lit(None).cast("long").alias("deviation"), F.lit(None).cast("array<double>").alias("whitened")), None, 0.0
     used = fitted.components.shape[1]
     miss = np.abs(covariance(distinct, used, fitted.count, fitted.apply) - np.eye(used)).max(initial=0)
 
     def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            whitened = fitted.apply(matrix(batch.column(1), length))
-            yield pa.RecordBatch.from_arrays([*batch.columns, lists(whitened, pa.float64())], ["id", "x", "whitened"])
+            x = matrix(batch.column(1), length)
+            yield pa.RecordBatch.from_arrays([batch.column(0), fitted.apart(x), lists(fitted.apply(x), pa.float64())], ["id", "deviation", "whitened"])
 
-    return rows.mapInArrow(project, f"id {own}, x array<long>, whitened array<double>").withColumnRenamed("id", id), fitted, float(miss)
+    return rows.mapInArrow(project, f"id {own}, deviation long, whitened array<double>").withColumnRenamed("id", id), fitted, float(miss)
 
 
 def embedding_components(spark: SparkSession, folder: str) -> DataFrame:
     """The whitened components of all embeddings, one row for each, with how far each vector lies from the mean."""
     whitened, fitted, miss = whiten_vectors(spark.read.parquet(f"{folder}/embeddings.parquet"))
-    count, sums = (fitted.count, fitted.sums) if fitted else (0, [])
+    count = fitted.count if fitted else 0
     shares = [float(v / fitted.total) for v in fitted.values] if fitted else []
-    # count * x - sums is worked out in decimals, which can't overflow before the result does.
-    apart = F.transform(F.arrays_zip("x", F.array(*[F.lit(s) for s in sums]).alias("s")), lambda p: (p["x"] * F.lit(count) - p["s"]).cast("decimal(19,0)"))
-    deviation = F.aggregate(apart, F.lit(0).cast("decimal(38,0)"), lambda total, d: (total + d * d).cast("decimal(38,0)")).cast("long")
-    rows = whitened.select("vec_id", deviation.alias("deviation"), F.posexplode("whitened").alias("k", "whitened"))
+    rows = whitened.select("vec_id", "deviation", F.posexplode("whitened").alias("k", "whitened"))
     explained = F.element_at(F.array(*[F.lit(s) for s in shares]).cast("array<double>"), F.col("k") + 1)
     return rows.select("vec_id", (F.col("k") + 1).alias("component"), F.lit(count).cast("long").alias("n"), "deviation", "whitened", explained.alias("explained"), F.lit(miss).alias("identity_error"))
