@@ -16,7 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Text bytes worked on at a time; a longer single text is one slice.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 #: Bytes hashed at a time, so that the powers below stay in the CPU's cache.
 HASH_BYTES = 1 << 18
@@ -71,6 +71,8 @@ def slices(batches: Iterator[pa.RecordBatch], text: str, limit: int = SLICE_BYTE
             stop = max(start + 1, int(np.searchsorted(ends, ends[start] + limit, "right")) - 1)
             yield batch.slice(start, stop - start)
             start = stop
+    # Workers outlive their tasks, and what they hold on to is missing elsewhere.
+    pa.default_memory_pool().release_unused()
 
 
 def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

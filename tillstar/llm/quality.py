@@ -17,14 +17,16 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillstar.llm.arrays import WHITE, mix, run_hashes, run_starts, slices, span_hashes, text_bytes, word_spans
 
 #: Marks that markup, tables and broken extractions leave in prose.
 SYMBOLS = b"#*$%&|<>"
 
-#: Documents on which costs and rejections of the rules are measured.
-SAMPLE_ROWS = 2000
+#: Documents on which costs and rejections of the rules are measured, and most characters of one. The sample
+#: decides only in which order rules run.
+SAMPLE_ROWS, SAMPLE_CHARS = 1000, 100_000
 
 
 def _count(flags: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -139,8 +141,17 @@ class Texts:
 
     @cached_property
     def base_failed(self) -> np.ndarray:
-        """Too short, or a fifth of it repeats itself."""
-        return (self.n_words < 10) | (100 * self.n_repeat_words > 20 * self.n_words)
+        """Under ten runs between white space, or a fifth of it repeats itself."""
+        return (self.n_words < 10) | self._repetitive
+
+    @property
+    def _repetitive(self) -> np.ndarray:
+        return 100 * self.n_repeat_words > 20 * self.n_words
+
+    @cached_property
+    def short_or_repetitive(self) -> np.ndarray:
+        """Like ``base_failed``, but two characters of a script without spaces count as a word."""
+        return (self.n_words + self.unspaced_chars // 2 < 10) | self._repetitive
 
 
 def _shouting(texts: Texts) -> np.ndarray:
@@ -161,7 +172,7 @@ def _incompressible(texts: Texts) -> np.ndarray:
 
 #: Name and test of each rule; a test says which texts it rejects.
 RULES: dict[str, Callable[[Texts], np.ndarray]] = {
-    "short or repetitive": lambda t: t.base_failed,
+    "short or repetitive": lambda t: t.short_or_repetitive,
     "symbols": lambda t: 10 * t.n_symbols > t.n_words,
     "shouting": _shouting,
     "stuttering": lambda t: 4 * t.n_same_words > t.n_words,
@@ -174,19 +185,16 @@ RULES: dict[str, Callable[[Texts], np.ndarray]] = {
 def measure_rules(documents: DataFrame, text_column: str = "text", rows: int = SAMPLE_ROWS) -> list[str]:
     """Names of the rules by rejections per second of work, highest first, measured on up to ``rows`` documents."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = []
-        for batch in slices(batches, "text"):
-            for name, test in RULES.items():
-                began = time.perf_counter()
-                rejected = int(test(Texts(batch.column(0))).sum())
-                found.append({"name": name, "rejected": rejected, "seconds": time.perf_counter() - began})
-        yield pa.RecordBatch.from_pylist(found, pa.schema([("name", pa.string()), ("rejected", pa.int64()), ("seconds", pa.float64())]))
-
-    sample = documents.select(documents[text_column].alias("text")).limit(rows)
-    totals = sample.mapInArrow(run, "name string, rejected long, seconds double").groupBy("name").sum("rejected", "seconds").collect()
-    gain = {name: rejected / max(seconds, 1e-9) for name, rejected, seconds in totals}
-    return sorted(RULES, key=lambda name: -gain.get(name, 0))
+    text = documents[text_column].alias("text")
+    # As the last step of a query, a limit reads only as many partitions as it needs.
+    sample = documents.select(text).where(F.length("text") <= SAMPLE_CHARS).limit(rows).toArrow().combine_chunks()
+    gain = {}
+    for name, test in RULES.items():
+        began, rejected = time.perf_counter(), 0
+        for batch in slices(sample.to_batches(), "text"):
+            rejected += int(test(Texts(batch.column(0))).sum())
+        gain[name] = rejected / (time.perf_counter() - began + 1e-9)
+    return sorted(RULES, key=lambda name: -gain[name])
 
 
 def passes(column: pa.Array, order: Sequence[str]) -> np.ndarray:

@@ -8,6 +8,10 @@ that number is bounded for every pair that links; with more blocks than that,
 such a pair has equal blocks, and an equality join on blocks misses none. Large
 sets get fewer and larger blocks, which miss a pair with a chance below ``MISSED``.
 Candidates are verified on their whole sets.
+
+Where very many documents share a block, most turn out to be near copies of one of them. Those that are not
+get several times as many blocks, of which each shows only the rarest: it then meets documents that share
+something unusual with it, not all those that share what a thousand others have too.
 """
 
 from __future__ import annotations
@@ -21,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillstar.llm.arrays import binaries, lower_ascii, mix, run_hashes, run_starts, slices, span_hashes, text_bytes, word_spans
+from tillstar.llm.arrays import lower_ascii, mix, run_hashes, run_starts, slices, span_hashes, text_bytes, word_spans
 from tillstar.llm.scratch import written
 from tillstar.operators.components import connected_components
 
@@ -30,6 +34,12 @@ _U64 = np.uint64
 #: Chance that a pair which only just links has no equal block.
 MISSED = 1e-15
 
+#: In the second pass, blocks for each shingle by which two linked sets may differ.
+FINENESS = 6
+
+#: There, blocks are counted in as many cells, to tell common ones from rare ones.
+CELL_BITS = 20
+
 #: Length of the sketches that rule pairs out before their sets are read; a multiple of 64.
 SKETCH_BITS = 512
 _BITS = [f"bits{k}" for k in range(SKETCH_BITS // 64)]
@@ -74,6 +84,11 @@ class Bands:
         found = np.array([self._blocks(int(name)) for name in names], np.int64).reshape(-1, 2)[inverse]
         return found[:, 0], found[:, 1]
 
+    def differ(self, band: np.ndarray) -> np.ndarray:
+        """In how many shingles two linked sets can differ whose larger one is in ``band``."""
+        top = np.floor(np.exp((band + 1) * self.step) + 1e-6)
+        return np.floor((100 - self.percent) / (100 + self.percent) * 2 * top + 1e-6).astype(np.int64)
+
     @cache
     def _blocks(self, band: int) -> tuple[int, int]:
         """Two linked sets of at most ``top`` shingles differ in at most ``differ``.
@@ -129,6 +144,66 @@ def block_keys(documents: DataFrame, length: int, percent: int) -> DataFrame:
     return documents.mapInArrow(run, "key long, doc_id long")
 
 
+def fine_blocks(keys: np.ndarray, sizes: np.ndarray, bands: Bands) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Codes of all blocks, one document after another, how many blocks each has and in how many two linked sets can differ.
+
+    First for pairs in each document's own band of sizes, then for pairs with a document in the next band.
+    Where no difference is possible, there are no blocks.
+    """
+    own, doc = bands.of(sizes), np.repeat(np.arange(len(sizes)), sizes)
+    codes = mix(keys + _U64(1))
+    for band in (own, own + 1):
+        differ = np.where(sizes > 0, bands.differ(band), 0)
+        blocks = FINENESS * differ
+        firsts, used = np.cumsum(blocks) - blocks, blocks[doc] > 0
+        # Each block is a range of hashes, so that a document's ascending shingles are already in its blocks' order.
+        at = firsts[doc[used]] + ((keys[used] >> _U64(32)) * blocks[doc[used]].astype(_U64) >> _U64(32)).astype(np.int64)
+        parity = np.zeros(int(blocks.sum()), _U64)
+        starts = np.flatnonzero(np.append(True, at[1:] != at[:-1])[: len(at)])
+        if len(starts):
+            parity[at[starts]] = np.bitwise_xor.reduceat(codes[used], starts)
+        owner = np.repeat(np.arange(len(sizes)), blocks)
+        place = (np.arange(len(owner)) - firsts[owner]).astype(_U64)
+        yield mix(parity + mix(place + (band[owner].astype(_U64) << _U64(32)))), blocks, differ
+
+
+def block_levels(documents: DataFrame, length: int, percent: int) -> np.ndarray:
+    """How common blocks are, as the binary logarithm of the count in each cell of codes."""
+    bands, cells = Bands(percent), 1 << CELL_BITS
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(cells, np.int64)
+        for batch in slices(batches, "text"):
+            for codes, _, _ in fine_blocks(*shingle_sets(batch.column(1), length), bands):
+                total += np.bincount((codes >> _U64(64 - CELL_BITS)).astype(np.int64), minlength=cells)
+        used = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["cell", "count"])
+
+    found = documents.mapInArrow(count, "cell long, count long").groupBy("cell").agg(F.sum("count").alias("count")).toArrow()
+    levels = np.zeros(cells, np.uint8)
+    levels[found["cell"].to_numpy()] = np.log2(found["count"].to_numpy())
+    return levels
+
+
+def rare_block_keys(documents: DataFrame, length: int, percent: int, levels: np.ndarray) -> DataFrame:
+    """``key`` and ``doc_id`` for the rarest parity blocks of each document: enough for any pair that links to share one."""
+    bands = Bands(percent)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            for codes, blocks, differ in fine_blocks(*shingle_sets(batch.column(1), length), bands):
+                # A block's level comes first in its key, so that keys are in the order that all documents choose by.
+                order = (levels[codes >> _U64(64 - CELL_BITS)].astype(_U64) << _U64(58)) | (codes & _U64((1 << 58) - 1))
+                some = np.flatnonzero(blocks)
+                ends = np.cumsum(blocks)
+                rare = [np.partition(order[end - count : end], most)[: most + 1] for end, count, most in zip(ends[some].tolist(), blocks[some].tolist(), differ[some].tolist(), strict=True)]
+                keys = np.concatenate(rare) if rare else np.zeros(0, _U64)
+                owner = np.repeat(some, differ[some] + 1)
+                yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), batch.column(0).take(pa.array(owner))], ["key", "doc_id"])
+
+    return documents.mapInArrow(run, "key long, doc_id long")
+
+
 def _signatures(documents: DataFrame, length: int) -> DataFrame:
     """Each document's number of shingles, a digest of the whole set, and a sketch: for each of ``SKETCH_BITS`` hash values whether an odd number of shingles has it."""
 
@@ -176,22 +251,14 @@ def _verified(pairs: DataFrame, documents: DataFrame, signatures: DataFrame, len
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             keys, sizes = shingle_sets(batch.column(1), length)
-            yield pa.RecordBatch.from_arrays([*batch.columns[2:], batch.column(0), binaries(keys.view(np.uint8), 8 * np.cumsum(sizes))], [*batch.schema.names[2:], "doc_id", "shingles"])
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            good = []
-            for x, y in zip(batch.column(2), batch.column(3), strict=True):
-                both = np.concatenate([np.frombuffer(x.as_buffer(), _U64), np.frombuffer(y.as_buffer(), _U64)])
-                both.sort(kind="stable")
-                shared = int((both[1:] == both[:-1]).sum())
-                good.append(100 * shared >= percent * (len(both) - shared))
-            yield batch.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
+            offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
+            yield pa.RecordBatch.from_arrays([*batch.columns[2:], batch.column(0), pa.ListArray.from_arrays(offsets, keys.view(np.int64))], [*batch.schema.names[2:], "doc_id", "shingles"])
 
-    right = documents.join(unsure, F.col("doc_id") == F.col("b")).select("doc_id", "text", "a").mapInArrow(sets, "a long, doc_id long, shingles binary")
-    left = documents.join(hubs, F.col("doc_id") == F.col("a"), "left_semi").select("doc_id", "text").mapInArrow(sets, "doc_id long, shingles binary")
-    both = right.toDF("a", "b", "right").join(left.toDF("a", "left"), "a").select("a", "b", "left", "right")
-    return near.where("same").select("a", "b").unionByName(both.mapInArrow(compare, "a long, b long"))
+    right = documents.join(unsure, F.col("doc_id") == F.col("b")).select("doc_id", "text", "a").mapInArrow(sets, "a long, doc_id long, shingles array<long>")
+    left = documents.join(hubs, F.col("doc_id") == F.col("a"), "left_semi").select("doc_id", "text").mapInArrow(sets, "doc_id long, shingles array<long>")
+    both = right.toDF("a", "b", "right").join(left.toDF("a", "left"), "a")
+    shared = both.select("a", "b", F.size(F.array_intersect("left", "right")).alias("shared"), (F.size("left") + F.size("right")).alias("sizes"))
+    return near.where("same").select("a", "b").unionByName(shared.where(100 * F.col("shared") >= percent * (F.col("sizes") - F.col("shared"))).select("a", "b"))
 
 
 def similar_documents(documents: DataFrame, length: int = 4, percent: int = 85) -> DataFrame:
@@ -220,14 +287,26 @@ def similar_documents(documents: DataFrame, length: int = 4, percent: int = 85)
     links = written(_verified(first, rows, signatures, length, percent))
     groups = written(connected_components(links))
 
-    placed = shared.join(groups, F.col("doc_id") == F.col("node"), "left").select("key", "doc_id", F.coalesce("component", "doc_id").alias("component"))
-    open_ = placed.withColumn("least", F.min("component").over(by_key)).withColumn("most", F.max("component").over(by_key)).where("least < most")
-    open_ = written(open_.select("key", "doc_id", "component").distinct().join(signatures.drop("digest"), "doc_id"))
+    by_component = shared.join(groups, F.col("doc_id") == F.col("node"), "left").select("key", "doc_id", F.coalesce("component", "doc_id").alias("component"))
+    unsettled = by_component.withColumn("least", F.min("component").over(by_key)).withColumn("most", F.max("component").over(by_key)).where("least < most")
+    # Of equal sets in one component, one is enough.
+    unsettled = unsettled.select("doc_id", "component").distinct().join(signatures, "doc_id").groupBy("component", "n", "digest", *_BITS).agg(F.min("doc_id").alias("doc_id"))
+    unsettled = written(unsettled.drop("digest"))
+    texts = written(rows.join(unsettled.select("doc_id").distinct(), "doc_id", "left_semi"))
+    placed = written(rare_block_keys(texts, length, percent, block_levels(texts, length, percent)).join(unsettled, "doc_id"))
+    # Of two documents in different components, at least one is outside the component that has most of the group.
+    most = placed.groupBy("key", "component").agg(F.count("*").alias("count")).groupBy("key").agg(F.max_by("component", F.struct("count", "component")).alias("most"), F.count("*").alias("components"))
+    placed = placed.join(most.where("components > 1"), "key")
     # As part of the join's condition, the sketches keep pairs that can't link from ever becoming rows.
-    rest = _sided(open_, "x", "key").join(_sided(open_, "y", "key"), "key").where((F.col("x_component") < F.col("y_component")) & _near("x", "y", percent))
+    apart = (F.col("x_component") != F.col("y_component")) & _near("x", "y", percent)
+    rest = _sided(placed.where("component <> most"), "x", "key").join(_sided(placed, "y", "key"), "key").where(apart)
     rest = rest.select(F.least("x_doc_id", "y_doc_id").alias("a"), F.greatest("x_doc_id", "y_doc_id").alias("b")).distinct().join(first, ["a", "b"], "left_anti")
-    groups = connected_components(links.unionByName(_verified(rest, rows, signatures, length, percent)))
-    return signatures.join(groups, F.col("doc_id") == F.col("node"), "left").select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id"))
+    late = _verified(rest, texts, signatures, length, percent)
+    for side in ("a", "b"):
+        late = late.join(groups, F.col(side) == F.col("node"), "left").withColumn(side, F.coalesce("component", side)).select("a", "b")
+    joined = connected_components(late).toDF("component", "joined")
+    whole = signatures.join(groups, F.col("doc_id") == F.col("node"), "left").withColumn("component", F.coalesce("component", "doc_id")).join(joined, "component", "left")
+    return whole.select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("joined", "component").alias("component_id"))
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
