@@ -54,7 +54,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply all stages to ``documents`` in ``folder``; each stage's result is written and read again."""
+    """Apply all stages to ``documents`` in ``folder``; each stage's result is written and read again.
+
+    Null and empty texts are too short to stay. Documents without an id are
+    judged like others, but are nobody's near copy. Documents that share an id are
+    judged on their own by every rule, and go together if one of them is a near copy.
+    Without documents the result is empty.
+    """
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     for _, stage in STAGES:
         docs = written(stage(spark, docs, folder))
