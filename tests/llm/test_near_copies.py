@@ -66,8 +66,8 @@ def test_pipeline(spark, tmp_path):
     spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     found = {r.doc_id: r for r in corpus_pipeline.run(spark, str(tmp_path)).collect()}
     assert sorted(found) == [0, 1, 2, 3, 4, 5, 12]
-    assert "ann" not in found[12].decoded.split("lee")[0].replace(" ", "") or "mail" not in found[12].decoded
-    assert found[0].decoded.replace(" ", "") == texts[0].replace(" ", "")
+    plain = {k: r.decoded.replace("</w>", "").replace(" ", "") for k, r in found.items()}
+    assert plain[0] == texts[0].replace(" ", "") and "mail.example" not in plain[12]
 
 
 def test_pipeline_without_documents(spark, tmp_path):

@@ -40,6 +40,9 @@ FINENESS = 6
 #: There, blocks are counted in as many cells, to tell common ones from rare ones.
 CELL_BITS = 20
 
+#: Most ids that are sent to all tasks, at eight bytes each.
+BROADCAST_IDS = 1 << 20
+
 #: Length of the sketches that rule pairs out before their sets are read; a multiple of 64.
 SKETCH_BITS = 512
 _BITS = [f"bits{k}" for k in range(SKETCH_BITS // 64)]
@@ -233,6 +236,12 @@ def _near(x: str, y: str, percent: int) -> Column:
     return (100 * small >= percent * large) & (apart * (100 + percent) <= (F.col(f"{x}_n") + F.col(f"{y}_n")) * (100 - percent))
 
 
+def _chosen(documents: DataFrame, ids: DataFrame) -> DataFrame:
+    """The documents whose id is in a written table of distinct ones. Up to ``BROADCAST_IDS`` ids go to the texts, which then stay where they are."""
+    ids = ids.toDF("doc_id")
+    return documents.join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, "doc_id", "left_semi")
+
+
 def _verified(pairs: DataFrame, documents: DataFrame, signatures: DataFrame, length: int, percent: int) -> DataFrame:
     """The pairs ``a`` and ``b`` whose sets are similar enough.
 
@@ -244,9 +253,10 @@ def _verified(pairs: DataFrame, documents: DataFrame, signatures: DataFrame, len
     sides = pairs.join(_sided(signatures, "a"), F.col("a") == F.col("a_doc_id")).join(_sided(signatures, "b"), F.col("b") == F.col("b_doc_id"))
     same = (F.col("a_digest") == F.col("b_digest")) & (F.col("a_n") == F.col("b_n"))
     near = written(sides.where(_near("a", "b", percent)).groupBy("a", "b").agg(F.max(same).alias("same")))
-    # Written tables have a known size, so that Spark can tell at once whether to send them to the texts.
     unsure = near.where("not same").select("a", "b")
-    hubs = written(unsure.select("a").distinct())
+    # One selection serves both sides of the pairs, and is a small part of all texts.
+    documents = written(_chosen(documents, written(unsure.select(F.explode(F.array("a", "b"))).distinct())))
+    hubs = unsure.select("a").distinct()
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
@@ -292,7 +302,7 @@ def similar_documents(documents: DataFrame, length: int = 4, percent: int = 85)
     # Of equal sets in one component, one is enough.
     unsettled = unsettled.select("doc_id", "component").distinct().join(signatures, "doc_id").groupBy("component", "n", "digest", *_BITS).agg(F.min("doc_id").alias("doc_id"))
     unsettled = written(unsettled.drop("digest"))
-    texts = written(rows.join(unsettled.select("doc_id").distinct(), "doc_id", "left_semi"))
+    texts = written(_chosen(rows, unsettled.select("doc_id").distinct()))
     placed = written(rare_block_keys(texts, length, percent, block_levels(texts, length, percent)).join(unsettled, "doc_id"))
     # Of two documents in different components, at least one is outside the component that has most of the group.
     most = placed.groupBy("key", "component").agg(F.count("*").alias("count")).groupBy("key").agg(F.max_by("component", F.struct("count", "component")).alias("most"), F.count("*").alias("components"))
