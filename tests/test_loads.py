@@ -3,6 +3,7 @@ import json
 
 from pyspark.sql import functions as F
 
+from builders import store_body
 from tillstar.plans import loads
 from tillstar.sources.tables import RAW_SCHEMAS
 
@@ -188,3 +189,10 @@ def test_load_rejects_summary_adds_up(spark, data_dir):
         per_load[r.load_name] = per_load.get(r.load_name, 0) + r.rows
     for r in jobs.row_accounting(spark, folder).collect():
         assert per_load.get(r.load_name, 0) == r.rejected_rows
+
+
+def test_a_locality_that_is_the_text_null_drops_the_store(spark):
+    t0 = dt.datetime(2023, 3, 1)
+    replies = [(1, 1, 200, t0, store_body("AB-1", "NULL", "Local", "DE")), (2, 1, 200, t0, store_body("AB-2", "Town", "Local", "DE"))]
+    cleaned = loads.clean_stores(spark.createDataFrame(replies, RAW_SCHEMAS["store_responses"]))
+    assert [r.store_code for r in cleaned.kept.collect()] == ["AB-2"] and [r.step for r in cleaned.rejects.collect()] == ["locality"]

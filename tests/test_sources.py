@@ -1,4 +1,5 @@
 import json
+import os
 
 import pandas as pd
 import pytest
@@ -6,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillstar.plans.loads import PRODUCT_COLUMNS, clean_products
 from tillstar.sources import files, jdbc, pdf, rest
+from tillstar.sources.sinks import read_current
 
 
 def test_resolve_uri():
@@ -287,3 +289,46 @@ def test_a_large_csv_file_is_read_in_splits(spark, scratch_dir):
         assert rows.rdd.getNumPartitions() > 1 and rows.count() == 200_000
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_csv_line_breaks_inside_quotes_stay_in_their_record(spark, scratch_dir):
+    rows = [("1", 'said "so", twice'), ("2", "first\nsecond, line"), ("03", "plain")]
+    for name, own in (("plain file.csv", rows[::2]), ("broken.csv", rows)):
+        pd.DataFrame(own, columns=["a", "b"]).to_csv(f"{scratch_dir}/{name}", index=False)
+    found = [tuple(r) for r in files.read_csv_text(spark, scratch_dir, ["a", "b"]).collect()]
+    assert sorted(found) == sorted(rows + rows[::2])
+    whole, broken = files.files_with_broken_lines(spark, scratch_dir)
+    assert [len(whole), len(broken)] == [1, 1] and broken[0].endswith("/broken.csv")
+    assert files.read_csv_text(spark, f"{scratch_dir}/plain file.csv").columns == ["a", "b"]
+
+
+@pytest.mark.parametrize(
+    ("text", "layout", "count"),
+    [
+        ('{"a": {"x": 1}, "b": "1"}\n{"a": {"x": 2}, "b": "2"}\n', "lines", 2),
+        ('{"a": {"0": "p"}, "b": {"0": "q"}}\n{"a": {"0": "r"}, "b": {"0": "s"}}\n', "lines", 2),
+        ('{"a": {"0": "p", "1": "r"}, "b": {"0": "q"}}', "columns", 2),
+        ('{\n "a": {"0": "p",\n "1": "r"}, "b": {"0": "q"}}', "columns", 2),
+        ('{\n "a": "1",\n "b": "2"}', "document", 1),
+        ('[{"a": "1"}, {"a": "2"},\n {"a": "3"}]', "document", 3),
+        ("", "document", 0),
+    ],
+)
+def test_json_layouts(spark, scratch_dir, text, layout, count):
+    path = f"{scratch_dir}/data.json"
+    with open(path, "w") as out:
+        out.write(text)
+    assert files.json_layout(spark, path, ["a", "b"]) == layout
+    assert files.read_json_any(spark, path, ["a", "b"]).count() == count
+
+
+def test_objects_are_the_same_at_each_address(spark, scratch_dir):
+    os.makedirs(f"{scratch_dir}/bucket/Deep")
+    pd.DataFrame([("001", "x\ny"), ("002", None)], columns=["a", "b"]).to_csv(f"{scratch_dir}/bucket/Deep/T.CSV", index=False)
+    addresses = ["s3://shop/Deep/T.CSV", "https://shop.one.example/Deep/T.CSV", "https://shop.two.example/Deep/T.CSV"]
+    report = files.ingest_objects(spark, dict.fromkeys(addresses, ["a", "b"]), f"{scratch_dir}/raw", {"shop": f"{scratch_dir}/bucket"})
+    assert {tuple(r) for r in report.collect()} == {(a, "shop", "Deep/T.CSV", "csv", 2) for a in addresses}
+    assert {tuple(r) for r in read_current(spark, f"{scratch_dir}/raw/shop/Deep/T.CSV").collect()} == {("001", "x\ny"), ("002", None)}
+    for bad in ("http://shop.one.example/T.csv", "ftp://shop/T.csv", "https://shop/T.csv", "s3://shop/T.txt", "T.csv"):
+        with pytest.raises(ValueError, match="unsupported"):
+            files.ingest_objects(spark, {bad: ["a"]}, f"{scratch_dir}/raw")

@@ -86,8 +86,3 @@ PLACE_PATTERN = r"^[A-Za-z -]+\z"
 CATEGORY_PATTERN = r"^[A-Za-z-]+\z"
 YEAR_PATTERN = r"^[0-9]{4}\z"
 DIGITS_PATTERN = r"^[0-9]+\z"
-
-
-def matches(text: Column, pattern: str) -> Column:
-    """True when the whole text fits ``pattern``; false (never null) for null."""
-    return F.coalesce(text.rlike(pattern), F.lit(False))

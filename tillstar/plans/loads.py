@@ -193,11 +193,16 @@ def clean_stores(responses: DataFrame, with_received_at: bool = False) -> Cleane
     Take each store's latest 200 body; patch the web store (number 0) as
     online with coordinates 1; drop other stores whose ``lat`` is ``NULL`` or
     a bare alphanumeric token; keep digits of the staff count; fix continent
-    prefixes; keep letter/space/hyphen localities (web store exempt); parse
+    prefixes; keep letter/space/hyphen localities other than ``NULL`` (web store exempt); parse
     the opening date and drop failures. ``with_received_at`` adds the time
     of each store's chosen reply.
     """
-    stores = parse_store_bodies(latest_store_replies(responses), keep=("received_at",))
+    return check_store_replies(latest_store_replies(responses), ("received_at",) if with_received_at else ())
+
+
+def check_store_replies(replies: DataFrame, keep: tuple[str, ...] = ()) -> Cleaned:
+    """Clean every one of the given replies on its own, as ``clean_stores`` does with a store's latest; ``keep`` passes through."""
+    stores = parse_store_bodies(replies, keep)
     body_cols = [f.name for f in STORE_BODY_SCHEMA.fields]
     is_web = F.col("store_number") == WEB_STORE_NUMBER
     patched = stores.withColumns(
@@ -216,7 +221,7 @@ def clean_stores(responses: DataFrame, with_received_at: bool = False) -> Cleane
         first_failure(
             [
                 ("lat", is_web | ~F.coalesce(junk_lat, F.lit(False))),
-                ("locality", is_web | F.col("locality").rlike(text.PLACE_PATTERN)),
+                ("locality", is_web | (F.col("locality").rlike(text.PLACE_PATTERN) & (F.col("locality") != "NULL"))),
                 ("opening_date", F.col("_opened").isNotNull()),
             ]
         ),
@@ -231,7 +236,7 @@ def clean_stores(responses: DataFrame, with_received_at: bool = False) -> Cleane
             F.col("_opened").alias("opening_date"),
             "store_type", "country_code",
             F.col("_continent").alias("continent"),
-            *(["received_at"] if with_received_at else []),
+            *keep,
         ],
     )
 

@@ -164,7 +164,7 @@ load_stores_timed AS (
          received_at
   FROM patched
   WHERE (store_number = 0 OR NOT coalesce(lat = 'NULL' OR regexp_full_match(lat, '[A-Za-z0-9]+'), false))
-    AND (store_number = 0 OR regexp_full_match(locality, '[A-Za-z -]+'))
+    AND (store_number = 0 OR (regexp_full_match(locality, '[A-Za-z -]+') AND locality <> 'NULL'))
     AND {sql_date('opening_date')} IS NOT NULL),
 load_stores AS (SELECT * EXCLUDE (received_at) FROM load_stores_timed),
 p0 AS (SELECT "index", {_nullif_all(_PRODUCT_TEXT)} FROM product_catalog),

@@ -40,12 +40,3 @@ def pdf_table_scan(spark: SparkSession, path: str, columns: list[str], extractor
 
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.pdf").load(path).select("path", "content")
     return files.mapInPandas(extract, schema)
-
-
-def stack_pages(pages: list[DataFrame]) -> DataFrame:
-    """Stack per-page tables by column name, keeping repeats; absent columns
-    are null."""
-    out = pages[0]
-    for page in pages[1:]:
-        out = out.unionByName(page, allowMissingColumns=True)
-    return out

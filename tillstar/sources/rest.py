@@ -52,12 +52,12 @@ def fetch_with_retries(
     transport: Transport,
     sleep: Callable[[float], None] = time.sleep,
 ) -> list[tuple]:
-    """All attempts for one id: retry only on 429, doubling the wait."""
+    """All attempts for one id: retry only on 429, doubling the wait. Times are UTC, so that replies to all executors sort together."""
     rows = []
     wait = FIRST_WAIT_SECONDS
     for attempt in range(1, MAX_ATTEMPTS + 1):
         status, body = transport(url, headers)
-        rows.append((store_number, attempt, status, _dt.datetime.now(), body))
+        rows.append((store_number, attempt, status, _dt.datetime.now(_dt.UTC).replace(tzinfo=None), body))
         if status != RATE_LIMITED:
             break
         sleep(wait)
@@ -126,8 +126,3 @@ def fetch_outcomes(responses: DataFrame) -> DataFrame:
         "first_success_at",
         error.alias("error"),
     )
-
-
-def failures(outcomes: DataFrame) -> DataFrame:
-    """The ids that never succeeded, for their own table."""
-    return outcomes.filter(~F.col("succeeded"))

@@ -43,8 +43,3 @@ def read_current(spark: SparkSession, root: str) -> DataFrame:
     if version is None:
         raise LookupError(f"no version of {root} is published")
     return spark.read.parquet(f"{root}/versions/{version}")
-
-
-def overwrite_catalog_table(df: DataFrame, name: str) -> None:
-    """Replace the catalog table ``name`` with ``df`` (the catalog owns its data)."""
-    df.write.mode("overwrite").saveAsTable(name)
