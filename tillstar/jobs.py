@@ -15,9 +15,10 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.plans import analytics, audits, conflicts, identity, reports, upserts
-from tillstar.plans.loads import CLEANERS
+from tillstar.plans import analytics, audits, conflicts, history, identity, reports, upserts
+from tillstar.plans.loads import CLEANERS, STAGING_NAMES
 from tillstar.plans.warehouse import session_warehouse
+from tillstar.sources.sinks import read_version, replace_parquet_table
 from tillstar.sources.storage import shared_work_dir
 from tillstar.sources.tables import read_source, read_sources, stream_path
 from tillstar.streaming import events as event_streams
@@ -28,8 +29,22 @@ def _star(spark: SparkSession, source_dir: str) -> Mapping[str, DataFrame]:
     return session_warehouse(spark, source_dir).tables()
 
 
+def _tables_dir(spark: SparkSession, source_dir: str) -> str:
+    """Folder for the tables that jobs keep for one source folder within this application."""
+    digest = hashlib.sha1(source_dir.rstrip("/").encode("utf-8")).hexdigest()[:16]
+    return f"{shared_work_dir(spark)}/tillstar-tables/{spark.sparkContext.applicationId}/{digest}"
+
+
 def _cleaned(spark: SparkSession, source_dir: str, source: str) -> DataFrame:
-    return CLEANERS[source](read_source(spark, source_dir, source)).kept
+    """Clean a source, write its staging table and its rejected rows with their reasons, and return the kept rows.
+
+    The staging table holds both kinds of rows, so that cleaning runs once.
+    """
+    root = f"{_tables_dir(spark, source_dir)}/{STAGING_NAMES[source]}"
+    cleaned = CLEANERS[source](read_source(spark, source_dir, source))
+    staged = cleaned.over(read_version(spark, f"{root}/staged", replace_parquet_table(cleaned.checked, f"{root}/staged")))
+    replace_parquet_table(staged.rejects, f"{root}/rejects")
+    return staged.kept
 
 
 # Cleaning jobs: the staging table each load writes.
@@ -413,11 +428,19 @@ def store_code_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def upsert_store_details(spark: SparkSession, source_dir: str) -> DataFrame:
-    return upserts.store_details_after_merges(read_source(spark, source_dir, "store_responses"))
+    return upserts.merge_store_details(spark, f"{_tables_dir(spark, source_dir)}/merged_stores", read_source(spark, source_dir, "store_responses"))
 
 
 def upsert_users(spark: SparkSession, source_dir: str) -> DataFrame:
-    return upserts.users_after_merge(read_source(spark, source_dir, "legacy_users"))
+    return upserts.merge_users(spark, f"{_tables_dir(spark, source_dir)}/merged_users", read_source(spark, source_dir, "legacy_users"))
+
+
+def store_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merge both tables of store replies into the stored history, one after the other, and return all versions."""
+    kept = history.StoreHistory(spark, f"{_tables_dir(spark, source_dir)}/store_history")
+    kept.merge(read_source(spark, source_dir, "store_responses"), run=0)
+    kept.merge(read_source(spark, source_dir, "store_refetches"), run=1)
+    return kept.versions()
 
 
 def user_identity_groups(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -22,17 +22,14 @@ from tillstar.plans.warehouse import new_version
 from tillstar.sources.storage import list_names, read_marker, write_marker
 
 
-def merge_latest(target: DataFrame | None, updates: DataFrame, key: str, order: str) -> DataFrame:
-    """Per non-null ``key``, the row (of ``target`` or ``updates``) with the
+def merge_latest(target: DataFrame | None, updates: DataFrame, key: str | tuple[str, ...], order: str) -> DataFrame:
+    """Per ``key`` without nulls, the row (of ``target`` or ``updates``) with the
     greatest ``order``; keys only in ``target`` are kept."""
+    keys = [key] if isinstance(key, str) else list(key)
     rows = updates if target is None else target.unionByName(updates)
-    others = [c for c in rows.columns if c not in (key, order)]
-    best = (
-        rows.filter(F.col(key).isNotNull())
-        .groupBy(key)
-        .agg(F.max(F.struct(F.col(order), *[F.col(c) for c in others])).alias("_best"))
-    )
-    return best.select(key, F.col(f"_best.{order}").alias(order), *[F.col(f"_best.{c}").alias(c) for c in others])
+    others = [c for c in rows.columns if c not in (*keys, order)]
+    best = rows.dropna(subset=keys).groupBy(*keys).agg(F.max(F.struct(F.col(order), *[F.col(c) for c in others])).alias("_best"))
+    return best.select(*keys, F.col(f"_best.{order}").alias(order), *[F.col(f"_best.{c}").alias(c) for c in others])
 
 
 @dataclass
@@ -42,7 +39,7 @@ class MergeTable:
 
     spark: SparkSession
     root: str
-    key: str
+    key: str | tuple[str, ...]
     order: str
     _lock: threading.Lock = field(default_factory=threading.Lock, repr=False)
 
@@ -72,10 +69,10 @@ def store_updates(responses: DataFrame) -> DataFrame:
     return clean_stores(responses, with_received_at=True).kept
 
 
-def store_details_after_merges(responses: DataFrame) -> DataFrame:
-    """The store table after merging every fetched store by store code, the
-    row from the latest reply winning."""
-    merged = merge_latest(None, store_updates(responses), "store_code", "received_at")
+def merge_store_details(spark: SparkSession, root: str, responses: DataFrame) -> DataFrame:
+    """The stored store table at ``root`` after merging every fetched store by
+    store code, the row from the latest reply winning."""
+    merged = MergeTable(spark, root, "store_code", "received_at").merge(store_updates(responses))
     return merged.select("store_code", *[c for c in STORE_COLUMNS if c != "store_code"])
 
 
@@ -87,8 +84,8 @@ def user_updates(raw_users: DataFrame) -> DataFrame:
     )
 
 
-def users_after_merge(raw_users: DataFrame) -> DataFrame:
-    """The user table after merging cleaned users by canonical id, the row
-    with the largest index winning."""
-    merged = merge_latest(None, user_updates(raw_users), "user_uuid", "index")
+def merge_users(spark: SparkSession, root: str, raw_users: DataFrame) -> DataFrame:
+    """The stored user table at ``root`` after merging cleaned users by
+    canonical id, the row with the largest index winning."""
+    merged = MergeTable(spark, root, "user_uuid", "index").merge(user_updates(raw_users))
     return merged.select("user_uuid", *[c for c in USER_COLUMNS if c != "user_uuid"])

@@ -37,9 +37,13 @@ def current_version(spark: SparkSession, root: str) -> str | None:
     return read_marker(spark, f"{root}/published/{names[-1]}").strip()
 
 
+def read_version(spark: SparkSession, root: str, version: str) -> DataFrame:
+    return spark.read.parquet(f"{root}/versions/{version}")
+
+
 def read_current(spark: SparkSession, root: str) -> DataFrame:
     """The current version of the table at ``root``."""
     version = current_version(spark, root)
     if version is None:
         raise LookupError(f"no version of {root} is published")
-    return spark.read.parquet(f"{root}/versions/{version}")
+    return read_version(spark, root, version)
