@@ -15,9 +15,9 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.plans import analytics, audits, conflicts, history, identity, reports, upserts
+from tillstar.plans import analytics, audits, conflicts, history, identity, refresh, reports, upserts
 from tillstar.plans.loads import CLEANERS, STAGING_NAMES
-from tillstar.plans.warehouse import session_warehouse
+from tillstar.plans.warehouse import publish_from, session_warehouse
 from tillstar.sources.sinks import read_version, replace_parquet_table
 from tillstar.sources.storage import shared_work_dir
 from tillstar.sources.tables import read_source, read_sources, stream_path
@@ -26,7 +26,8 @@ from tillstar.streaming import orders as order_streams
 
 
 def _star(spark: SparkSession, source_dir: str) -> Mapping[str, DataFrame]:
-    return session_warehouse(spark, source_dir).tables()
+    warehouse = session_warehouse(spark, source_dir)
+    return warehouse.tables(warehouse.session_version)
 
 
 def _tables_dir(spark: SparkSession, source_dir: str) -> str:
@@ -142,10 +143,11 @@ def store_fetch_outcomes(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def load_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
     """Publish a whole new snapshot from the sources and report its tables'
-    row counts and rejected rows."""
+    row counts and rejected rows. A build of the same files that was stopped
+    goes on where it ended."""
     warehouse = session_warehouse(spark, source_dir, build=False)
     with warehouse._lock:
-        version = warehouse.publish(read_sources(spark, source_dir))
+        version = publish_from(warehouse, source_dir)
     return warehouse.table("table_report", version)
 
 
@@ -443,6 +445,17 @@ def store_history(spark: SparkSession, source_dir: str) -> DataFrame:
     return kept.versions()
 
 
+def refresh_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merge the later order lines and store replies into the published star; returns its fact."""
+    warehouse = session_warehouse(spark, source_dir)
+    version = warehouse.session_version
+    star = refresh.RefreshedStar(spark, f"{warehouse.snapshot_dir(version)}/refreshed", warehouse.tables(version), warehouse.checked_lines(version))
+    store_history(spark, source_dir)
+    stores = history.StoreHistory(spark, f"{_tables_dir(spark, source_dir)}/store_history").current()
+    star.refresh("later deliveries", read_source(spark, source_dir, "later_orders"), stores)
+    return star.tables()["orders_table"]
+
+
 def user_identity_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     return identity.user_identity_groups(_cleaned(spark, source_dir, "legacy_users"))
 

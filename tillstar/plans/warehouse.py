@@ -17,17 +17,22 @@ from __future__ import annotations
 
 import datetime as _dt
 import hashlib
+import inspect
+import sys
 import threading
 import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.functions import codes
+from tillstar.functions import codes, dates, measures, text
+from tillstar.operators import rows
 from tillstar.operators.rows import REJECT_COLUMN, Cleaned
+from tillstar.plans import loads, star
 from tillstar.plans.loads import STAGING_NAMES, clean_all
 from tillstar.plans.star import (
     DIMENSIONS,
@@ -42,8 +47,8 @@ from tillstar.plans.star import (
     key_dimension,
     rows_as_json,
 )
-from tillstar.sources.storage import is_complete_table, list_names, read_marker, shared_work_dir, write_marker
-from tillstar.sources.tables import read_sources, spread
+from tillstar.sources.storage import fingerprint, is_complete_table, list_names, path_exists, read_marker, shared_work_dir, write_marker
+from tillstar.sources.tables import SOURCE_TABLES, read_sources, spread, table_path
 
 # Attributes each dimension contributes to the reporting table ``sales_lines``.
 SALES_ATTRIBUTES = {
@@ -141,6 +146,7 @@ class Warehouse:
     spark: SparkSession
     root: str
     quarantine: bool = True
+    session_version: str | None = None
     _lock: threading.Lock = field(default_factory=threading.Lock, repr=False)
     _opened: dict[tuple[str, str], DataFrame] = field(default_factory=dict, repr=False)
 
@@ -170,6 +176,10 @@ class Warehouse:
                 self._opened[key] = self.spark.read.parquet(f"{self.snapshot_dir(version)}/{name}")
         return self._opened[key]
 
+    def checked_lines(self, version: str) -> DataFrame:
+        """All order lines of a snapshot, those that break a key included."""
+        return self.spark.read.parquet(f"{self.snapshot_dir(version)}/sales_checked")
+
     def tables(self, version: str | None = None) -> Mapping[str, DataFrame]:
         """The snapshot's tables by name, each opened on first use (a
         snapshot never changes, so an opened table is reused)."""
@@ -188,16 +198,40 @@ class Warehouse:
             names.append(f"{prefix}{name}")
         return names
 
-    def publish(self, sources: dict[str, DataFrame], version: str | None = None) -> str:
+    def _begin(self, inputs: str) -> str:
+        """The version of a stopped build of the same inputs by the same code, or a new one."""
+        marker = f"{self.root}/begun/{hashlib.sha256(f'{inputs} {_code_digest()}'.encode()).hexdigest()}"
+        if path_exists(self.spark, marker):
+            version = read_marker(self.spark, marker).strip()
+            if version and not any(name.endswith(f"-{version}.version") for name in list_names(self.spark, self.pointer_dir)):
+                return version
+        version = new_version()
+        write_marker(self.spark, marker, version)
+        return version
+
+    def publish(self, sources: dict[str, DataFrame], version: str | None = None, inputs: str | None = None) -> str:
         """Clean, conform, key and write a whole snapshot, then switch readers
-        to it. Returns the published version."""
-        version = version or new_version()
+        to it. Returns the published version.
+
+        ``inputs`` names what the sources hold (see ``storage.fingerprint``). If
+        a build of the same inputs was stopped, also in another application, this one
+        goes on with it and writes only the tables that are missing. Two builds of the
+        same inputs must therefore not run at the same time.
+        """
+        version = version or (self._begin(inputs) if inputs else new_version())
         build_snapshot(self.spark, sources, self.snapshot_dir(version), quarantine=self.quarantine)
         pointer = f"{self.pointer_dir}/{_dt.datetime.now(_dt.UTC).strftime('%Y%m%d%H%M%S%f')}-{version}.version"
         write_marker(self.spark, pointer, version)
         return version
 
 
+@cache
+def _code_digest() -> str:
+    """Changes with the code that decides what a snapshot holds."""
+    modules = (loads, star, codes, dates, measures, rows, text, sys.modules[__name__])
+    return hashlib.sha256("".join(inspect.getsource(m) for m in modules).encode()).hexdigest()
+
+
 class SnapshotTables(Mapping):
     """Read-only mapping of a snapshot's table names to DataFrames."""
 
@@ -269,10 +303,10 @@ def _build_dimension(dim: str, cleaned: Cleaned, out: str, work: str) -> DataFra
     """
     key = DIMENSIONS[dim][1]
     staged = _write(conform_recording(cleaned.checked, dim), f"{work}/staged_{dim}")
-    rows = cleaned.over(staged.drop(REJECTED_CELLS)).kept
-    keyed = key_dimension(rows, key)
+    kept = cleaned.over(staged.drop(REJECTED_CELLS)).kept
+    keyed = key_dimension(kept, key)
     by_key = _write(keyed.by_key, f"{work}/by_key_{dim}")
-    keyed = KeyedDimension(staged=rows, key=key, by_key=by_key)
+    keyed = KeyedDimension(staged=kept, key=key, by_key=by_key)
     written = _write(keyed.kept, f"{out}/{dim}")
     parts = [
         _reject_rows(keyed.null_key_rows(), dim, key, "null_key"),
@@ -501,24 +535,28 @@ _SESSION_WAREHOUSES: dict[tuple[str, str], Warehouse] = {}
 _SESSION_LOCK = threading.Lock()
 
 
+def publish_from(warehouse: Warehouse, source_dir: str) -> str:
+    """Publish a snapshot of the sources in ``source_dir``, going on with a stopped build of the same files if there is one."""
+    inputs = fingerprint(warehouse.spark, [table_path(source_dir, name) for name in SOURCE_TABLES])
+    warehouse.session_version = warehouse.publish(read_sources(warehouse.spark, source_dir), inputs=inputs)
+    return warehouse.session_version
+
+
 def session_warehouse(spark: SparkSession, source_dir: str, build: bool = True) -> Warehouse:
     """The warehouse published from the sources in ``source_dir`` during this
     Spark application, built on first use.
 
-    It lives in the shared checkpoint folder under the application's id, so
-    every report of a session reads one consistent snapshot and a new
-    application never reads an old one.
+    It lives in the shared checkpoint folder under the source folder's digest.
+    Every report of a session reads one consistent snapshot, and a new
+    application never reads an old one, but goes on with a build that another one left unfinished.
     """
-    app_id = spark.sparkContext.applicationId
-    key = (app_id, source_dir.rstrip("/"))
+    key = (spark.sparkContext.applicationId, source_dir.rstrip("/"))
     with _SESSION_LOCK:
         warehouse = _SESSION_WAREHOUSES.get(key)
         if warehouse is None:
             digest = hashlib.sha1(key[1].encode("utf-8")).hexdigest()[:16]
-            root = f"{shared_work_dir(spark)}/tillstar-warehouses/{app_id}/{digest}"
-            warehouse = Warehouse(spark, root)
-            _SESSION_WAREHOUSES[key] = warehouse
+            warehouse = _SESSION_WAREHOUSES[key] = Warehouse(spark, f"{shared_work_dir(spark)}/tillstar-warehouses/{digest}")
     with warehouse._lock:
-        if build and warehouse.current_version() is None:
-            warehouse.publish(read_sources(spark, source_dir), version="session")
+        if build and warehouse.session_version is None:
+            publish_from(warehouse, source_dir)
     return warehouse

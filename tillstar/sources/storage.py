@@ -7,6 +7,8 @@ files.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import SparkSession
 
 
@@ -30,6 +32,21 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(status.getPath().getName()) for status in fs.listStatus(hpath))
 
 
+def fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """A digest of the names, sizes and times of all files under ``paths``."""
+    digest = hashlib.sha256()
+    for path in sorted(paths):
+        fs, hpath = _fs_and_path(spark, path)
+        if not fs.exists(hpath):
+            continue
+        listed, found = fs.listFiles(hpath, True), []
+        while listed.hasNext():
+            status = listed.next()
+            found.append(f"{status.getPath()} {status.getLen()} {status.getModificationTime()}")
+        digest.update("\n".join(sorted(found)).encode())
+    return digest.hexdigest()
+
+
 def write_marker(spark: SparkSession, path: str, content: str) -> None:
     """Create (or replace) a small text file at ``path``."""
     fs, hpath = _fs_and_path(spark, path)
