@@ -11,7 +11,7 @@ import pytest
 
 from tillstar import jobs
 from tillstar.plans.reference_sql import REFERENCE_SQL
-from tillstar.sources.tables import SOURCE_TABLES
+from tillstar.sources.tables import LATER_DELIVERIES, SOURCE_TABLES
 
 SCALES = ["sf0.01", "odd"]
 
@@ -33,7 +33,7 @@ def canonical(rows):
 def scale(request, data_dir):
     folder = f"{data_dir}/{request.param}"
     con = duckdb.connect()
-    for table in SOURCE_TABLES:
+    for table in [*SOURCE_TABLES, *LATER_DELIVERIES]:
         con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{folder}/{table}.parquet')")
     yield folder, con
     con.close()

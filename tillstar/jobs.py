@@ -15,7 +15,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.plans import analytics, audits, conflicts, history, identity, refresh, reports, upserts
+from tillstar.plans import analytics, audits, conflicts, customers, forecast, history, identity, refresh, reports, sized_texts, upserts
 from tillstar.plans.loads import CLEANERS, STAGING_NAMES
 from tillstar.plans.warehouse import publish_from, session_warehouse
 from tillstar.sources.sinks import read_version, replace_parquet_table
@@ -326,6 +326,37 @@ def approx_top_products(spark: SparkSession, source_dir: str, phi: float = 0.001
     return analytics.approx_top_products(_star(spark, source_dir), phi)
 
 
+def products_bought_together(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
+    return customers.products_bought_together(_star(spark, source_dir), k)
+
+
+def sales_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    return forecast.sales_forecast(_star(spark, source_dir))
+
+
+def expire_customers(spark: SparkSession, source_dir: str, years: int = 6) -> DataFrame:
+    """Write the users, and the rows that loads and key checks rejected, without the
+    personal cells of customers inactive for ``years``; returns the users.
+
+    Earlier copies stay where they are: this library deletes no files of earlier runs.
+    """
+    star, root = _star(spark, source_dir), f"{_tables_dir(spark, source_dir)}/erased"
+    users = read_version(spark, f"{root}/dim_users", replace_parquet_table(customers.expire_customers(star, years), f"{root}/dim_users"))
+    expired = users.where("expired")
+    for name, row in (("load_rejects", "row"), ("rejects", "value")):
+        replace_parquet_table(customers.erase_rejected_rows(star[name], row, expired), f"{root}/{name}")
+    return users
+
+
+def conform_star_texts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the dimensions with texts that fit sized columns, and every failing value; returns each column's width."""
+    star, root = _star(spark, source_dir), f"{_tables_dir(spark, source_dir)}/sized_texts"
+    for table in sized_texts.TEXT_COLUMNS:
+        replace_parquet_table(sized_texts.fit_texts(star[table], table), f"{root}/{table}")
+        replace_parquet_table(sized_texts.failing_texts(star[table], table), f"{root}/failing/{table}")
+    return sized_texts.text_widths(star)
+
+
 # Audits and profiles.
 
 

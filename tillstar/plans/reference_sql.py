@@ -857,3 +857,106 @@ REFERENCE_SQL.update(
         "max_length_profile": MAX_LENGTH_PROFILE_SQL,
     }
 )
+
+STORE_OBSERVATIONS = f"""
+all_replies AS (
+  SELECT store_number, received_at, http_status, body, 0 AS run FROM store_responses
+  UNION ALL SELECT store_number, received_at, http_status, body, 1 FROM store_refetches),
+all_bodies AS (
+  SELECT store_number, received_at, run, {", ".join(f"json_extract_string(body, '$.{f}') AS {f}" for f in _STORE_FIELDS)}
+  FROM all_replies WHERE http_status = 200 AND json_type(body) = 'OBJECT'),
+observations AS (
+  SELECT store_number, {sql_store_code('store_code')} AS store_code, received_at, run,
+         if(store_number = 0, 'online', address) AS address, if(store_number = 0, '1', longitude) AS longitude,
+         if(store_number = 0, '1', lat) AS lat, if(store_number = 0, '1', latitude) AS latitude,
+         if(store_number = 0, 'online', locality) AS locality,
+         CASE WHEN staff_numbers IS NULL THEN NULL
+              ELSE CAST('0' || regexp_replace(staff_numbers, '[^0-9]', '', 'g') AS BIGINT) END AS staff_numbers,
+         {sql_date('opening_date')} AS opening_date, store_type, country_code,
+         CASE continent WHEN 'eeEurope' THEN 'Europe' WHEN 'eeAmerica' THEN 'America' ELSE continent END AS continent
+  FROM all_bodies
+  WHERE (store_number = 0 OR NOT coalesce(regexp_full_match(lat, '[A-Za-z0-9]+'), false))
+    AND (store_number = 0 OR (regexp_full_match(locality, '[A-Za-z -]+') AND locality <> 'NULL'))
+    AND {sql_date('opening_date')} IS NOT NULL),
+observed AS (
+  SELECT * EXCLUDE (run) FROM observations WHERE store_code IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY store_code, received_at ORDER BY store_number DESC, run DESC) = 1),
+texted AS (SELECT observed AS o, to_json(struct_pack(a := store_number, b := address, c := longitude, d := lat, e := latitude,
+  f := locality, g := staff_numbers, h := opening_date, i := store_type, j := country_code, k := continent)) AS details FROM observed),
+starts AS (
+  SELECT o, lag(details) OVER (PARTITION BY o.store_code ORDER BY o.received_at) IS DISTINCT FROM details AS new FROM texted),
+versions AS (
+  SELECT unnest(o), lead(o.received_at) OVER (PARTITION BY o.store_code ORDER BY o.received_at) AS valid_to FROM starts WHERE new)
+"""
+
+_STORE_COLUMNS = """store_number, store_code, address, longitude, lat, latitude, locality, staff_numbers, opening_date, store_type,
+       country_code, continent"""
+
+STORE_HISTORY_SQL = "WITH " + STORE_OBSERVATIONS.strip() + f"""
+SELECT {_STORE_COLUMNS}, received_at AS valid_from, valid_to, valid_to IS NULL AS is_current FROM versions
+"""
+
+REFRESH_WAREHOUSE_SQL = WITH_STAR.rstrip() + ",\n" + STORE_OBSERVATIONS.strip() + f""",
+merged AS (
+  SELECT "index", date_uuid, user_uuid, card_number, store_code, product_code, product_quantity FROM later_orders
+  UNION ALL SELECT * FROM load_orders WHERE "index" NOT IN (SELECT "index" FROM later_orders)),
+keyed AS (
+  SELECT {sql_uuid('date_uuid')} AS date_uuid, {sql_uuid('user_uuid')} AS user_uuid, {sql_digits('card_number')} AS card_number,
+         {sql_store_code('store_code')} AS store_code, {sql_product_code('product_code')} AS product_code,
+         {sql_smallint('product_quantity')} AS product_quantity FROM merged)
+SELECT * FROM keyed
+WHERE date_uuid IN (SELECT date_uuid FROM dim_date_times) AND user_uuid IN (SELECT user_uuid FROM dim_users)
+  AND card_number IN (SELECT card_number FROM dim_card_details) AND store_code IN (SELECT store_code FROM versions)
+  AND product_code IN (SELECT product_code FROM dim_products)
+"""
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = WITH_STAR.rstrip() + """,
+bought AS (SELECT DISTINCT user_uuid, product_code FROM fact),
+buyers AS (SELECT product_code, count(*) AS n FROM bought GROUP BY 1),
+pairs AS (
+  SELECT a.product_code, b.product_code AS other_product_code, count(*) AS customers
+  FROM bought a JOIN bought b ON a.user_uuid = b.user_uuid AND a.product_code <> b.product_code GROUP BY 1, 2),
+ranked AS (SELECT *, CAST(row_number() OVER (PARTITION BY product_code ORDER BY customers DESC, other_product_code) AS INT) AS rank FROM pairs)
+SELECT product_code, other_product_code, rank, customers, customers / a.n AS share,
+       customers / a.n / (b.n / (SELECT count(DISTINCT user_uuid) FROM bought)) AS lift
+FROM ranked JOIN buyers a USING (product_code) JOIN buyers b ON other_product_code = b.product_code WHERE rank <= 10
+"""
+
+EXPIRE_CUSTOMERS_SQL = WITH_STAR.rstrip() + """,
+activity AS (SELECT user_uuid, max(complete_timestamp) AS last_sale FROM lines GROUP BY 1),
+judged AS (
+  SELECT u.*, coalesce(coalesce(last_sale, CAST(join_date AS TIMESTAMP)) < (SELECT max(last_sale) - INTERVAL 6 YEAR FROM activity), false) AS expired
+  FROM dim_users u LEFT JOIN activity USING (user_uuid))
+SELECT user_uuid, "index", if(expired, NULL, first_name) AS first_name, if(expired, NULL, last_name) AS last_name,
+       if(expired, NULL, date_of_birth) AS date_of_birth, if(expired, NULL, company) AS company,
+       if(expired, NULL, email_address) AS email_address, if(expired, NULL, address) AS address, country, country_code,
+       if(expired, NULL, phone_number) AS phone_number, join_date, expired
+FROM judged
+"""
+
+
+def _text_width(table: str, column: str, rule: str, shape: str, free: bool) -> str:
+    fits = f"regexp_full_match({column}, '{shape}')"
+    width = "255" if free else f"coalesce(max(CASE WHEN {fits} THEN length({column}) END), 255)"
+    cut = f"count(*) FILTER ({fits} AND length({column}) > 255)" if free else "0"
+    return f"""SELECT '{table}' AS table_name, '{column}' AS column_name, '{rule}' AS rule, count(*) FILTER (NOT {fits}) AS failed_cells,
+       CAST({cut} AS BIGINT) AS cut_cells, CAST({width} AS INT) AS width FROM {table}"""
+
+
+_NAME_SHAPE, _NUMBER_SHAPE = "[A-Za-z ._''-]+", "-?[0-9]*[.]?[0-9]+"
+CONFORM_STAR_TEXTS_SQL = WITH_STAR + "\nUNION ALL ".join(
+    [_text_width("dim_users", c, "text", _NAME_SHAPE, c != "country_code") for c in ("first_name", "last_name", "country_code")]
+    + [_text_width("dim_store_details", c, "text", _NAME_SHAPE, c != "country_code") for c in ("locality", "store_type", "continent", "country_code")]
+    + [_text_width("dim_date_times", c, "number", _NUMBER_SHAPE, False) for c in ("day", "month", "year")]
+    + [_text_width("dim_date_times", "time_period", "text", _NAME_SHAPE, False), _text_width("dim_card_details", "expiry_date", "expiry", "[0-9]{2}/[0-9]{2}", False)]
+)
+
+REFERENCE_SQL.update(
+    {
+        "store_history": STORE_HISTORY_SQL,
+        "refresh_warehouse": REFRESH_WAREHOUSE_SQL,
+        "products_bought_together": PRODUCTS_BOUGHT_TOGETHER_SQL,
+        "expire_customers": EXPIRE_CUSTOMERS_SQL,
+        "conform_star_texts": CONFORM_STAR_TEXTS_SQL,
+    }
+)
