@@ -186,8 +186,9 @@ def measure_rules(documents: DataFrame, text_column: str = "text", rows: int = S
     """Names of the rules by rejections per second of work, highest first, measured on up to ``rows`` documents."""
 
     text = documents[text_column].alias("text")
-    # As the last step of a query, a limit reads only as many partitions as it needs.
-    sample = documents.select(text).where(F.length("text") <= SAMPLE_CHARS).limit(rows).toArrow().combine_chunks()
+    # Taking a few rows reads only as many partitions as it needs.
+    taken = documents.select(text).where(F.length("text") <= SAMPLE_CHARS).take(rows)
+    sample = pa.table({"text": pa.array([row.text for row in taken], pa.string())})
     gain = {}
     for name, test in RULES.items():
         began, rejected = time.perf_counter(), 0
