@@ -60,13 +60,10 @@ def test_watermarked_daily_sales_sets_late_records_aside(spark, scratch_dir):
     schema = RAW_SCHEMAS["date_events"]
     values = spark.createDataFrame([("a", 1, 100), ("b", 2, 250), ("c", 1, 10), ("d", 1, 5)], "date_uuid string, lines long, line_pence long")
     paths = order_streams.StreamPaths(f"{scratch_dir}/out")
-    allowance = dt.timedelta(days=2)
 
     def run():
-        q = event_streams.start_daily_sales_watermarked(
-            event_streams.read_event_stream(spark, f"{source}/*", files_per_batch=1), paths
-        )
-        q.awaitTermination()
+        for q in event_streams.start_daily_sales_watermarked(event_streams.read_event_stream(spark, f"{source}/*", files_per_batch=1), paths, values):
+            q.awaitTermination()
 
     spark.createDataFrame([event(dt.datetime(2020, 1, 1, 9), "a")], schema).write.parquet(f"{source}/b=1")
     spark.createDataFrame([event(dt.datetime(2020, 1, 10, 9), "b")], schema).write.parquet(f"{source}/b=2")
@@ -74,7 +71,7 @@ def test_watermarked_daily_sales_sets_late_records_aside(spark, scratch_dir):
     # Day 1 closed once the stream reached 10 January; a record for it now is too late.
     spark.createDataFrame([event(dt.datetime(2020, 1, 1, 12), "c"), event(dt.datetime(2020, 1, 9, 12), "d")], schema).write.parquet(f"{source}/b=3")
     run()
-    days = {r.sale_date: r for r in event_streams.watermarked_daily_sales(spark, paths, values, allowance).collect()}
+    days = {r.sale_date: r for r in event_streams.watermarked_daily_sales(spark, paths, values).collect()}
     first = days[dt.date(2020, 1, 1)]
     assert first.closed and first.lines == 1 and first.total_sales == 1.0 and first.late_records == 1
     assert not days[dt.date(2020, 1, 10)].closed

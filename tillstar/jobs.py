@@ -535,5 +535,5 @@ def stream_daily_sales_watermarked(spark: SparkSession, source_dir: str) -> Data
     line_values = star["sales_lines"].groupBy("date_uuid").agg(F.count("*").alias("lines"), F.sum("line_pence").alias("line_pence"))
     paths = _stream_paths(spark, source_dir, "stream_daily_sales_watermarked")
     stream = event_streams.read_event_stream(spark, stream_path(source_dir, "date_events"))
-    _await([event_streams.start_daily_sales_watermarked(stream, paths)])
+    _await(event_streams.start_daily_sales_watermarked(stream, paths, line_values))
     return event_streams.watermarked_daily_sales(spark, paths, line_values)
