@@ -114,7 +114,7 @@ def test_primary_key_violations_and_orphans(built, spark):
     violations = {(r.table_name, r.key_value): (r.row_count, r.distinct_rows) for r in audits.primary_key_violations(star).collect()}
     assert violations[("dim_users", uid(3))] == (2, 2)
     assert violations[("dim_date_times", uid(204))] == (2, 1)
-    orphans = {(r["index"], r.column_name): r.value for r in audits.orphan_orders(read_sources(spark, folder), star).collect()}
+    orphans = {(r["index"], r.column_name): r.value for r in audits.orphan_orders(read_sources(spark, folder)["orders_table"], warehouse.checked_lines(_version)).collect()}
     assert orphans == {(6, "user_uuid"): uid(3), (7, "user_uuid"): uid(9)}
 
 

@@ -15,7 +15,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.plans import analytics, audits, conflicts, customers, forecast, history, identity, refresh, reports, sized_texts, upserts
+from tillstar.plans import analytics, audits, conflicts, customers, flat, forecast, history, identity, refresh, reports, sized_texts, upserts
 from tillstar.plans.loads import CLEANERS, STAGING_NAMES
 from tillstar.plans.warehouse import publish_from, session_warehouse
 from tillstar.sources.sinks import read_version, replace_parquet_table
@@ -330,6 +330,12 @@ def products_bought_together(spark: SparkSession, source_dir: str, k: int = 10)
     return customers.products_bought_together(_star(spark, source_dir), k)
 
 
+def flat_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write all sale lines as one flat table, in order of store country and time."""
+    root = f"{_tables_dir(spark, source_dir)}/flat_sales"
+    return read_version(spark, root, replace_parquet_table(flat.clustered(flat.flat_sales(_star(spark, source_dir))), root))
+
+
 def sales_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     return forecast.sales_forecast(_star(spark, source_dir))
 
@@ -373,7 +379,8 @@ def primary_key_violations(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def orphan_orders(spark: SparkSession, source_dir: str) -> DataFrame:
-    return audits.orphan_orders(read_sources(spark, source_dir), _star(spark, source_dir))
+    warehouse = session_warehouse(spark, source_dir)
+    return audits.orphan_orders(read_source(spark, source_dir, "orders_table"), warehouse.checked_lines(warehouse.session_version))
 
 
 def rule_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -476,15 +483,25 @@ def store_history(spark: SparkSession, source_dir: str) -> DataFrame:
     return kept.versions()
 
 
-def refresh_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Merge the later order lines and store replies into the published star; returns its fact."""
+def _refreshed_star(spark: SparkSession, source_dir: str) -> refresh.RefreshedStar:
+    """The published star after taking in the later order lines and store replies."""
     warehouse = session_warehouse(spark, source_dir)
     version = warehouse.session_version
     star = refresh.RefreshedStar(spark, f"{warehouse.snapshot_dir(version)}/refreshed", warehouse.tables(version), warehouse.checked_lines(version))
     store_history(spark, source_dir)
     stores = history.StoreHistory(spark, f"{_tables_dir(spark, source_dir)}/store_history").current()
     star.refresh("later deliveries", read_source(spark, source_dir, "later_orders"), stores)
-    return star.tables()["orders_table"]
+    return star
+
+
+def refresh_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merge the later order lines and store replies into the published star; returns its fact."""
+    return _refreshed_star(spark, source_dir).tables()["orders_table"]
+
+
+def sales_restatement(spark: SparkSession, source_dir: str) -> DataFrame:
+    star, warehouse = _refreshed_star(spark, source_dir), session_warehouse(spark, source_dir)
+    return refresh.sales_restatement(warehouse.checked_lines(warehouse.session_version).where("keys_ok = 'true'"), star.kept_lines())
 
 
 def user_identity_groups(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from tillstar.functions import codes, dates, measures, text
 from tillstar.plans.loads import CLEANERS, latest_store_replies, parse_store_bodies
 from tillstar.plans.star import CONFORM_RULES, FOREIGN_KEYS, RULES, STAR_TABLES, removed_flag
+from tillstar.plans.warehouse import KEYS_OK, key_marker
 from tillstar.sources.tables import SOURCE_TABLES
 
 LOAD_NAMES = {
@@ -271,38 +272,19 @@ def primary_key_violations(star: Mapping[str, DataFrame]) -> DataFrame:
     return star["key_counts"]
 
 
-def orphan_orders(sources: dict[str, DataFrame], star: Mapping[str, DataFrame]) -> DataFrame:
+def orphan_orders(orders: DataFrame, checked: DataFrame) -> DataFrame:
     """Order rows whose conformed key is missing from its published
     dimension, one row per (index, key column) with the key as delivered.
 
-    The five keys of each order are stacked into one column and checked with
-    a single anti-join against all dimension keys, instead of five joins.
+    ``checked`` holds a snapshot's order lines with the outcome of each key
+    check. Only its quarantined part is read, and only those orders are looked up
+    in the source for the text that was delivered.
     """
-    orders = CLEANERS["orders_table"](sources["orders_table"]).kept
-    rules = dict(CONFORM_RULES["orders_table"])
-    stacked = orders.select(
-        "index",
-        F.explode(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(col).alias("column_name"),
-                        F.col(col).alias("value"),
-                        RULES[rules[col]](F.col(col)).alias("conformed"),
-                    )
-                    for col, _dim in FOREIGN_KEYS
-                ]
-            )
-        ).alias("k"),
-    ).select("index", "k.*").filter(F.col("conformed").isNotNull())
-    dim_keys = _union(
-        [
-            star[dim].select(F.lit(col).alias("column_name"), F.col(col).alias("conformed"))
-            for col, dim in FOREIGN_KEYS
-        ]
-    )
-    orphans = stacked.join(dim_keys, ["column_name", "conformed"], "left_anti")
-    return orphans.select("index", "column_name", "value").dropDuplicates(["index", "column_name"])
+    bad = checked.filter(F.col(KEYS_OK).cast("string") == "false")
+    columns = [F.when(F.col(c).isNotNull() & F.col(key_marker(c)).isNull(), F.lit(c)) for c, _dim in FOREIGN_KEYS]
+    orphans = bad.select("index", F.explode(F.array_compact(F.array(*columns))).alias("column_name")).distinct()
+    value = F.coalesce(*[F.when(F.col("column_name") == c, F.col(c)) for c, _dim in FOREIGN_KEYS])
+    return orders.join(orphans, "index").select("index", "column_name", value.alias("value")).dropDuplicates(["index", "column_name"])
 
 
 RULE_NAMES = {rule for rules in CONFORM_RULES.values() for _c, rule in rules}

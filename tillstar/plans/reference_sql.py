@@ -951,8 +951,39 @@ CONFORM_STAR_TEXTS_SQL = WITH_STAR + "\nUNION ALL ".join(
     + [_text_width("dim_date_times", "time_period", "text", _NAME_SHAPE, False), _text_width("dim_card_details", "expiry_date", "expiry", "[0-9]{2}/[0-9]{2}", False)]
 )
 
+FLAT_SALES_SQL = WITH_STAR + """
+SELECT date_uuid, user_uuid, card_number, store_code, l.product_code, product_quantity, complete_timestamp,
+       user_country AS customer_country_code, card_provider, store_type, locality, store_country AS store_country_code,
+       p.product_name, l.category, p.product_price, CAST(line_value AS DOUBLE) AS line_value
+FROM lines l JOIN dim_products p ON p.product_code = l.product_code
+"""
+
+_REFRESHED_LINES = f""",
+merged AS (
+  SELECT "index", date_uuid, user_uuid, card_number, store_code, product_code, product_quantity FROM later_orders
+  UNION ALL SELECT * FROM load_orders WHERE "index" NOT IN (SELECT "index" FROM later_orders)),
+after_lines AS (
+  SELECT m."index", d.complete_timestamp,
+         coalesce(CAST({sql_smallint('product_quantity')} AS DECIMAL(18, 0)) * CAST(p.product_price AS DECIMAL(18, 2)), 0) AS v
+  FROM merged m JOIN dim_date_times d ON d.date_uuid = {sql_uuid('m.date_uuid')} JOIN dim_products p ON p.product_code = m.product_code
+  WHERE {sql_uuid('m.user_uuid')} IN (SELECT user_uuid FROM dim_users) AND m.card_number IN (SELECT card_number FROM dim_card_details)
+    AND m.store_code IN (SELECT store_code FROM versions)),
+sides AS (
+  SELECT "index", date_trunc('month', complete_timestamp) AS m, coalesce(line_value, 0) AS b, 0 AS a, 1 AS nb, 0 AS na FROM lines
+  UNION ALL SELECT "index", date_trunc('month', complete_timestamp), 0, v, 0, 1 FROM after_lines),
+orders_by_month AS (SELECT "index", m, sum(b) AS b, sum(a) AS a, sum(nb) AS nb, sum(na) AS na FROM sides GROUP BY 1, 2)"""
+
+SALES_RESTATEMENT_SQL = WITH_STAR.rstrip() + ",\n" + STORE_OBSERVATIONS.strip() + _REFRESHED_LINES + """
+SELECT CAST(m AS DATE) AS month_start, CAST(sum(b) AS DOUBLE) AS sales_before, CAST(sum(a) AS DOUBLE) AS sales_after,
+       CAST(sum(if(nb = 0, a, 0)) AS DOUBLE) AS added, CAST(sum(if(na = 0, b, 0)) AS DOUBLE) AS withdrawn,
+       CAST(sum(if(na > 0 AND nb > 0, a - b, 0)) AS DOUBLE) AS corrected
+FROM orders_by_month GROUP BY m
+"""
+
 REFERENCE_SQL.update(
     {
+        "flat_sales": FLAT_SALES_SQL,
+        "sales_restatement": SALES_RESTATEMENT_SQL,
         "store_history": STORE_HISTORY_SQL,
         "refresh_warehouse": REFRESH_WAREHOUSE_SQL,
         "products_bought_together": PRODUCTS_BOUGHT_TOGETHER_SQL,

@@ -127,6 +127,10 @@ class RefreshedStar:
             new["buckets"] |= self._write_lines(checked, step)
         self._publish(name, new)
 
+    def kept_lines(self) -> DataFrame:
+        """The order lines behind the fact as it is now, with their ``index``."""
+        return self._lines(self._state()[1]).where("keys_ok = 'true'")
+
     def tables(self) -> dict[str, DataFrame]:
         """The star as it is now: the fact, its dimensions, ``sales_lines`` for the reports and ``order_rejects``."""
         _, state = self._state()
@@ -139,3 +143,26 @@ class RefreshedStar:
             "sales_lines": kept.join(attributes, "store_code").select(*SALES_LINE_COLUMNS),
             "order_rejects": lines.where("keys_ok = 'false'").select("reject_column", "reject_rule", "index", *FACT_COLUMNS),
         }
+
+
+def sales_restatement(before: DataFrame, after: DataFrame) -> DataFrame:
+    """How each month's sales changed between two states of the order lines.
+
+    An order is all lines of one ``index``. It counts as added in a month where
+    it had no line before, as withdrawn where it has none any more, and as corrected
+    otherwise. Lines are summed per order and month before the two states meet.
+    """
+
+    def side(lines: DataFrame, own: int) -> DataFrame:
+        pence, none = F.coalesce("line_pence", F.lit(0)).cast("long"), F.lit(0).cast("long")
+        sums = {f"pence{k}": pence if k == own else none for k in (0, 1)} | {f"lines{k}": F.lit(int(k == own)) for k in (0, 1)}
+        return lines.select("index", F.trunc("complete_timestamp", "month").alias("month_start"), *[c.alias(name) for name, c in sums.items()])
+
+    orders = side(before, 0).unionByName(side(after, 1)).groupBy("month_start", "index").agg(*[F.sum(c).alias(c) for c in ("pence0", "pence1", "lines0", "lines1")])
+    was, stays = F.col("lines0") > 0, F.col("lines1") > 0
+    pounds = lambda pence: (F.sum(pence) / 100).cast("double")
+    return orders.groupBy("month_start").agg(
+        pounds(F.col("pence0")).alias("sales_before"), pounds(F.col("pence1")).alias("sales_after"),
+        pounds(F.when(~was, F.col("pence1")).otherwise(0)).alias("added"), pounds(F.when(~stays, F.col("pence0")).otherwise(0)).alias("withdrawn"),
+        pounds(F.when(was & stays, F.col("pence1") - F.col("pence0")).otherwise(0)).alias("corrected"),
+    )

@@ -97,7 +97,7 @@ def _fk_column(dim: str) -> str:
     return next(col for col, d in FOREIGN_KEYS if d == dim)
 
 
-def _marker(col: str) -> str:
+def key_marker(col: str) -> str:
     return f"_has_{col}"
 
 
@@ -113,14 +113,14 @@ def check_fact(orders: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
         col = _fk_column(dim)
         attrs = SALES_ATTRIBUTES[dim]
         right = dims[dim].select(
-            F.col(col), *[F.col(src).alias(dst) for src, dst in attrs.items()], F.lit(True).alias(_marker(col))
+            F.col(col), *[F.col(src).alias(dst) for src, dst in attrs.items()], F.lit(True).alias(key_marker(col))
         )
         checked = checked.join(right, on=col, how="left")
     rule = None
     column = None
     for col, _ in FOREIGN_KEYS:
         is_null = F.col(col).isNull()
-        is_orphan = F.col(_marker(col)).isNull()
+        is_orphan = F.col(key_marker(col)).isNull()
         rule = (F.when(is_null, "null_key").when(is_orphan, "orphan")) if rule is None else rule.when(is_null, "null_key").when(is_orphan, "orphan")
         column = F.when(is_null | is_orphan, F.lit(col)) if column is None else column.when(is_null | is_orphan, F.lit(col))
     return checked.withColumns(
@@ -437,7 +437,7 @@ def build_snapshot(spark: SparkSession, sources: dict[str, DataFrame], out: str,
     for col, _dim in FOREIGN_KEYS:
         fk_aggs += [
             F.count_if(F.col(col).isNull()).alias(f"{col}__null"),
-            F.count_if(F.col(col).isNotNull() & F.col(_marker(col)).isNull()).alias(f"{col}__orphan"),
+            F.count_if(F.col(col).isNotNull() & F.col(key_marker(col)).isNull()).alias(f"{col}__orphan"),
         ]
     fk_counts = checked.agg(*fk_aggs)
     fk_rows = [
