@@ -16,7 +16,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Text bytes worked on at a time; a longer single text is one slice.
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 4 << 20
+
+#: The same where many arrays are as long as the text.
+SMALL_SLICE_BYTES = 1 << 20
 
 #: Bytes hashed at a time, so that the powers below stay in the CPU's cache.
 HASH_BYTES = 1 << 18

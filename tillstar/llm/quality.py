@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.llm.arrays import WHITE, mix, run_hashes, run_starts, slices, span_hashes, text_bytes, word_spans
+from tillstar.llm.arrays import SMALL_SLICE_BYTES, WHITE, mix, run_hashes, run_starts, slices, span_hashes, text_bytes, word_spans
 
 #: Marks that markup, tables and broken extractions leave in prose.
 SYMBOLS = b"#*$%&|<>"
@@ -192,7 +192,7 @@ def measure_rules(documents: DataFrame, text_column: str = "text", rows: int = S
     gain = {}
     for name, test in RULES.items():
         began, rejected = time.perf_counter(), 0
-        for batch in slices(sample.to_batches(), "text"):
+        for batch in slices(sample.to_batches(), "text", SMALL_SLICE_BYTES):
             rejected += int(test(Texts(batch.column(0))).sum())
         gain[name] = rejected / (time.perf_counter() - began + 1e-9)
     return sorted(RULES, key=lambda name: -gain[name])
@@ -219,7 +219,7 @@ def keep_good_documents(documents: DataFrame, text_column: str = "text") -> Data
     order = measure_rules(documents, text_column)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, text_column):
+        for batch in slices(batches, text_column, SMALL_SLICE_BYTES):
             yield batch.filter(pa.array(passes(batch.column(text_column), order)))
 
     return documents.mapInArrow(run, documents.schema)
@@ -235,7 +235,7 @@ def score_quality(documents: DataFrame) -> DataFrame:
     names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", SMALL_SLICE_BYTES):
             texts = Texts(batch.column(1))
             counts = [pa.array(getattr(texts, name), pa.int64()) for name in names]
             failed = texts.base_failed

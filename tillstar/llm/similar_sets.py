@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillstar.llm.arrays import lower_ascii, mix, run_hashes, run_starts, slices, span_hashes, text_bytes, word_spans
+from tillstar.llm.arrays import SMALL_SLICE_BYTES, lower_ascii, mix, run_hashes, run_starts, slices, span_hashes, text_bytes, word_spans
 from tillstar.llm.scratch import written
 from tillstar.operators.components import connected_components
 
@@ -120,7 +120,7 @@ def block_keys(documents: DataFrame, length: int, percent: int) -> DataFrame:
     bands = Bands(percent)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", SMALL_SLICE_BYTES):
             keys, sizes = shingle_sets(batch.column(1), length)
             own, doc = bands.of(sizes), np.repeat(np.arange(len(sizes)), sizes)
             codes = mix(keys + _U64(1))
@@ -176,7 +176,7 @@ def block_levels(documents: DataFrame, length: int, percent: int) -> np.ndarray:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(cells, np.int64)
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", SMALL_SLICE_BYTES):
             for codes, _, _ in fine_blocks(*shingle_sets(batch.column(1), length), bands):
                 total += np.bincount((codes >> _U64(64 - CELL_BITS)).astype(np.int64), minlength=cells)
         used = np.flatnonzero(total)
@@ -193,7 +193,7 @@ def rare_block_keys(documents: DataFrame, length: int, percent: int, levels: np.
     bands = Bands(percent)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", SMALL_SLICE_BYTES):
             for codes, blocks, differ in fine_blocks(*shingle_sets(batch.column(1), length), bands):
                 # A block's level comes first in its key, so that keys are in the order that all documents choose by.
                 order = (levels[codes >> _U64(64 - CELL_BITS)].astype(_U64) << _U64(58)) | (codes & _U64((1 << 58) - 1))
@@ -211,7 +211,7 @@ def _signatures(documents: DataFrame, length: int) -> DataFrame:
     """Each document's number of shingles, a digest of the whole set, and a sketch: for each of ``SKETCH_BITS`` hash values whether an odd number of shingles has it."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", SMALL_SLICE_BYTES):
             keys, sizes = shingle_sets(batch.column(1), length)
             place = np.repeat(np.arange(len(sizes)), sizes) * SKETCH_BITS + (mix(keys + _U64(2)) % _U64(SKETCH_BITS)).astype(np.int64)
             odd = np.bincount(place, minlength=len(sizes) * SKETCH_BITS) & 1
@@ -259,7 +259,7 @@ def _verified(pairs: DataFrame, documents: DataFrame, signatures: DataFrame, len
     hubs = unsure.select("a").distinct()
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", SMALL_SLICE_BYTES):
             keys, sizes = shingle_sets(batch.column(1), length)
             offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
             yield pa.RecordBatch.from_arrays([*batch.columns[2:], batch.column(0), pa.ListArray.from_arrays(offsets, keys.view(np.int64))], [*batch.schema.names[2:], "doc_id", "shingles"])
