@@ -15,14 +15,31 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.plans import analytics, audits, conflicts, customers, flat, forecast, history, identity, refresh, reports, sized_texts, upserts
+from tillstar.plans import (
+    analytics,
+    audits,
+    card_trips,
+    conflicts,
+    customers,
+    flat,
+    forecast,
+    history,
+    identity,
+    lost_sales,
+    refresh,
+    reports,
+    sized_texts,
+    upserts,
+)
 from tillstar.plans.loads import CLEANERS, STAGING_NAMES
+from tillstar.plans.star import DIMENSIONS, FOREIGN_KEYS
 from tillstar.plans.warehouse import publish_from, session_warehouse
 from tillstar.sources.sinks import read_version, replace_parquet_table
 from tillstar.sources.storage import shared_work_dir
 from tillstar.sources.tables import read_source, read_sources, stream_path
 from tillstar.streaming import events as event_streams
 from tillstar.streaming import orders as order_streams
+from tillstar.streaming import timed_orders as timed_streams
 
 
 def _star(spark: SparkSession, source_dir: str) -> Mapping[str, DataFrame]:
@@ -354,6 +371,33 @@ def expire_customers(spark: SparkSession, source_dir: str, years: int = 6) -> Da
     return users
 
 
+def impossible_card_trips(spark: SparkSession, source_dir: str, max_kmh: float = 900.0) -> DataFrame:
+    return card_trips.impossible_card_trips(_star(spark, source_dir), max_kmh)
+
+
+def lost_sales_causes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write each order line that the star lacks with its broken keys and their causes; returns what each cause costs."""
+    warehouse, root = session_warehouse(spark, source_dir), f"{_tables_dir(spark, source_dir)}/lost_lines"
+    version = warehouse.session_version
+    lines = lost_sales.lost_lines_with_causes(warehouse.checked_lines(version), warehouse.table("key_counts", version), read_sources(spark, source_dir))
+    return lost_sales.lost_sales_causes(read_version(spark, root, replace_parquet_table(lines, root)))
+
+
+def rescue_lost_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the dimensions with stand-in rows for keys they lack, and the order
+    lines without a key; returns all other lines."""
+    warehouse, root = session_warehouse(spark, source_dir), f"{_tables_dir(spark, source_dir)}/rescued"
+    checked = warehouse.checked_lines(warehouse.session_version)
+    lost, star = lost_sales.lost_lines(checked), _star(spark, source_dir)
+    dims = {}
+    for dim, rows in lost_sales.mended_rows(read_sources(spark, source_dir)).items():
+        table = lost_sales.with_stand_ins(star[dim], DIMENSIONS[dim][1], lost, rows)
+        dims[dim] = read_version(spark, f"{root}/{dim}", replace_parquet_table(table, f"{root}/{dim}"))
+    without_key = F.greatest(*[F.col(column).isNull() for column, _ in FOREIGN_KEYS])
+    replace_parquet_table(lost.where(without_key).select("index", *star["orders_table"].columns), f"{root}/rejects")
+    return lost_sales.rescued_sales(checked, dims)
+
+
 def conform_star_texts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write the dimensions with texts that fit sized columns, and every failing value; returns each column's width."""
     star, root = _star(spark, source_dir), f"{_tables_dir(spark, source_dir)}/sized_texts"
@@ -554,3 +598,14 @@ def stream_daily_sales_watermarked(spark: SparkSession, source_dir: str) -> Data
     stream = event_streams.read_event_stream(spark, stream_path(source_dir, "date_events"))
     _await(event_streams.start_daily_sales_watermarked(stream, paths, line_values))
     return event_streams.watermarked_daily_sales(spark, paths, line_values)
+
+
+def stream_timed_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Match streamed order lines with streamed sale times; writes lines whose time is disputed and returns the others."""
+    paths = _stream_paths(spark, source_dir, "stream_timed_orders")
+    orders = order_streams.read_order_stream(spark, stream_path(source_dir, "orders_table"))
+    events = event_streams.read_event_stream(spark, stream_path(source_dir, "date_events"))
+    _await([timed_streams.start_timed_orders(orders, events, paths)])
+    timed, disputed = timed_streams.timed_orders(spark, paths)
+    replace_parquet_table(disputed, paths.sink("disputed_orders"))
+    return timed

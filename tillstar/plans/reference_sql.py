@@ -848,6 +848,86 @@ UNION ALL SELECT 'load_date_events', 'complete_timestamp', count(*) FROM load_da
   WHERE complete_timestamp IS NULL HAVING count(*) > 0
 """
 
+_SOURCE_KEYS = {
+    "date_uuid": ("dim_date_times", "c_dates", f"SELECT {sql_uuid('date_uuid')} AS k FROM date_events"),
+    "user_uuid": ("dim_users", "c_users", f"SELECT {sql_uuid('user_uuid')} AS k FROM legacy_users"),
+    "card_number": ("dim_card_details", "c_cards", f"SELECT {sql_digits("replace(card_number, '?', '')")} AS k FROM card_details"),
+    "store_code": (
+        "dim_store_details", "c_stores",
+        f"SELECT {sql_store_code('code')} AS k FROM (SELECT json_extract_string(body, '$.store_code') AS code FROM store_responses WHERE http_status = 200)",
+    ),
+    "product_code": ("dim_products", "c_products", f"SELECT {sql_product_code('product_code')} AS k FROM product_catalog"),
+}
+
+
+def _lost_cause(column: str) -> str:
+    dim, loaded, source = _SOURCE_KEYS[column]
+    return f"""CASE WHEN {column} IN (SELECT {column} FROM {dim}) THEN NULL WHEN raw_{column} IS NULL THEN 'missing' WHEN {column} IS NULL THEN 'malformed'
+       WHEN {column} IN (SELECT {column} FROM {loaded} WHERE {column} IS NOT NULL) THEN 'conflicting'
+       WHEN {column} IN (SELECT k FROM ({source}) WHERE k IS NOT NULL) THEN 'dropped' ELSE 'unknown' END AS why_{column}"""
+
+
+LOST_SALES_CAUSES_SQL = WITH_STAR.rstrip() + f""",
+both_keys AS (
+  SELECT {", ".join(f"{c} AS raw_{c}" for c in _SOURCE_KEYS)}, {sql_uuid('date_uuid')} AS date_uuid, {sql_uuid('user_uuid')} AS user_uuid,
+         {sql_digits('card_number')} AS card_number, {sql_store_code('store_code')} AS store_code,
+         {sql_product_code('product_code')} AS product_code, {sql_smallint('product_quantity')} AS product_quantity
+  FROM load_orders),
+causes AS (SELECT product_quantity, {", ".join(_lost_cause(c) for c in _SOURCE_KEYS)} FROM both_keys),
+counted AS (SELECT *, {" + ".join(f"CAST(why_{c} IS NOT NULL AS INT)" for c in _SOURCE_KEYS)} AS n FROM causes),
+listed AS ({" UNION ALL ".join(f"SELECT '{c}' AS column_name, why_{c} AS cause, n, product_quantity FROM counted" for c in _SOURCE_KEYS)})
+SELECT column_name, cause, count(*) AS lines, count(*) FILTER (n = 1) AS sole_lines,
+       CAST(coalesce(sum(product_quantity) FILTER (n = 1), 0) AS BIGINT) AS sole_units
+FROM listed WHERE cause IS NOT NULL GROUP BY 1, 2
+"""
+
+
+def _agreed(column: str) -> str:
+    return f"CASE WHEN min({column}) = max({column}) THEN min({column}) END AS {column}"
+
+
+RESCUE_LOST_SALES_SQL = WITH_STAR.rstrip() + f""",
+all_times AS (
+  SELECT {sql_uuid('date_uuid')} AS date_uuid, {_agreed('complete_timestamp')} FROM load_dates GROUP BY 1),
+all_stores AS (
+  SELECT {sql_store_code('store_code')} AS store_code, {_agreed("store_type")}, {_agreed("country_code")}
+  FROM (SELECT store_code, NULLIF(store_type, 'NULL') AS store_type, NULLIF(country_code, 'NULL') AS country_code FROM patched) GROUP BY 1),
+all_products AS (
+  SELECT {sql_product_code('product_code')} AS product_code, {_agreed("product_price")}
+  FROM (SELECT product_code, {sql_price('product_price')} AS product_price FROM p0) GROUP BY 1)
+SELECT o.date_uuid, o.user_uuid, o.card_number, o.store_code, o.product_code, o.product_quantity,
+       if(d.date_uuid IS NULL, ad.complete_timestamp, d.complete_timestamp) AS complete_timestamp,
+       if(s.store_code IS NULL, a.store_type, s.store_type) AS store_type, if(s.store_code IS NULL, a.country_code, s.country_code) AS country_code,
+       if(p.product_code IS NULL, ap.product_price, p.product_price) AS product_price,
+       d.date_uuid IS NULL OR s.store_code IS NULL OR p.product_code IS NULL OR u.user_uuid IS NULL OR c.card_number IS NULL AS rescued
+FROM c_orders o LEFT JOIN dim_date_times d USING (date_uuid) LEFT JOIN dim_store_details s USING (store_code)
+LEFT JOIN dim_products p USING (product_code) LEFT JOIN dim_users u USING (user_uuid) LEFT JOIN dim_card_details c USING (card_number)
+LEFT JOIN all_times ad ON ad.date_uuid = o.date_uuid LEFT JOIN all_stores a ON a.store_code = o.store_code
+LEFT JOIN all_products ap ON ap.product_code = o.product_code
+WHERE {_not_null([f"o.{c}" for c in _SOURCE_KEYS])}
+"""
+
+_DEGREES = "regexp_full_match({0}, '-?[0-9]*[.]?[0-9]+') AND abs(TRY_CAST({0} AS DOUBLE)) <= {1}"
+IMPOSSIBLE_CARD_TRIPS_SQL = WITH_STAR.rstrip() + f""",
+places AS (
+  SELECT store_code, radians(TRY_CAST(longitude AS DOUBLE)) AS x, radians(TRY_CAST(latitude AS DOUBLE)) AS y FROM dim_store_details
+  WHERE locality IS DISTINCT FROM 'online' AND {_DEGREES.format("longitude", 180)} AND {_DEGREES.format("latitude", 90)}),
+uses AS (SELECT DISTINCT card_number, date_uuid, store_code, complete_timestamp AS t, x, y FROM lines JOIN places USING (store_code)),
+trips AS (
+  SELECT a.card_number, a.date_uuid AS first_date_uuid, a.store_code AS first_store_code, b.date_uuid AS second_date_uuid,
+         b.store_code AS second_store_code, (epoch(b.t) - epoch(a.t)) / 3600 AS hours,
+         2 * 6371 * asin(sqrt(least(1, sin((b.y - a.y) / 2) ** 2 + cos(a.y) * cos(b.y) * sin((b.x - a.x) / 2) ** 2))) AS km
+  FROM uses a JOIN uses b ON a.card_number = b.card_number AND a.store_code <> b.store_code
+   AND (a.t < b.t OR (a.t = b.t AND (a.date_uuid, a.store_code) < (b.date_uuid, b.store_code))))
+SELECT card_number, first_date_uuid, first_store_code, second_date_uuid, second_store_code, km, hours FROM trips WHERE km > 900 * hours
+"""
+
+STREAM_TIMED_ORDERS_SQL = WITH_STAR.rstrip() + """,
+times AS (SELECT date_uuid, min(complete_timestamp) AS t FROM c_dates GROUP BY 1 HAVING min(complete_timestamp) = max(complete_timestamp))
+SELECT "index", o.date_uuid, l.user_uuid, l.card_number, l.store_code, l.product_code, l.product_quantity, t AS complete_timestamp
+FROM (SELECT *, """ + sql_uuid("date_uuid") + """ AS k FROM load_orders) l JOIN times o ON o.date_uuid = l.k
+"""
+
 REFERENCE_SQL.update(
     {
         "sales_by_weekday_hour": SALES_BY_WEEKDAY_HOUR_SQL,
@@ -983,6 +1063,10 @@ FROM orders_by_month GROUP BY m
 REFERENCE_SQL.update(
     {
         "flat_sales": FLAT_SALES_SQL,
+        "lost_sales_causes": LOST_SALES_CAUSES_SQL,
+        "rescue_lost_sales": RESCUE_LOST_SALES_SQL,
+        "impossible_card_trips": IMPOSSIBLE_CARD_TRIPS_SQL,
+        "stream_timed_orders": STREAM_TIMED_ORDERS_SQL,
         "sales_restatement": SALES_RESTATEMENT_SQL,
         "store_history": STORE_HISTORY_SQL,
         "refresh_warehouse": REFRESH_WAREHOUSE_SQL,
