@@ -1,5 +1,7 @@
 """Corpus operators against plain versions, on small made-up documents with odd rows."""
 
+import math
+import random
 import re
 from collections import Counter
 
@@ -91,6 +93,22 @@ def test_repeats_equal_a_scan_in_order(documents, empty):
     assert repeats.remove_repeats(empty).count() == 0
 
 
+@pytest.mark.parametrize("partitions", [1, 7])
+def test_repeats_of_a_passage_in_a_third_of_all_documents(spark, partitions):
+    rng = random.Random(partitions)
+    texts = [" ".join([f"own{k}", *(PASSAGE.split()[rng.randrange(5) :] if k % 3 == 0 else []), *rng.choices("abc", k=rng.randrange(60))]) for k in range(120)]
+    order = rng.sample(list(enumerate(texts)), len(texts))
+    # A document given twice isn't its own copy, and one without an id keeps its text.
+    found = repeats.remove_repeats(spark.createDataFrame([*order, (0, texts[0]), (None, PASSAGE)], "doc_id long, text string").repartition(partitions)).collect()
+    seen, expected = {}, {None: (0, PASSAGE)}
+    for k, text in enumerate(texts):
+        own, gone = words(text), set()
+        for i in range(len(own) - 19):
+            gone |= set(range(i, i + 20)) if seen.setdefault(tuple(own[i : i + 20]), (k, i)) != (k, i) else set()
+        expected[k] = (len(gone), " ".join(w for i, w in enumerate(own) if i not in gone))
+    assert len(found) == 122 and all((r.n_removed, r.text) == expected[r.doc_id] for r in found)
+
+
 def test_similar_documents_equal_all_pairs(documents, empty):
     sets = []
     for text in TEXTS:
@@ -217,6 +235,29 @@ def test_scores_beat_single_words_on_held_out_text(spark, empty):
     assert language_model.score_texts(empty.withColumn("training", F.lit(True))).count() == 0
 
 
+@pytest.mark.parametrize("at_once", [1, 1 << 18])
+def test_word_scores_equal_plain_counts(spark, documents, monkeypatch, at_once):
+    monkeypatch.setattr(language_model, "SCORED_TOKENS", at_once)
+    learned = [k for k in range(len(TEXTS)) if k % 3]
+    tokens = {k: [*words(re.sub("[A-Z]+", lambda m: m[0].lower(), text or "")), None] for k, text in enumerate(TEXTS)}
+    counts = Counter(t for k in learned for t in tokens[k])
+    found = rows(language_model.score_texts(documents.withColumn("training", F.col("doc_id") % 3 != 0)))
+    for k, own in tokens.items():
+        base = sum(math.log10((counts[t] + 0.5) / (counts.total() + 0.5 * (len(counts) + 1))) for t in own)
+        assert (found[k].n_tokens, found[k].n_known, found[k].train_tokens) == (len(own), sum(t in counts for t in own), counts.total())
+        assert found[k].base_score == pytest.approx(base) and found[k].score < 0
+
+
+def test_decontamination_in_several_passes(spark, documents, monkeypatch):
+    items = [(k, " ".join(f"word{j}" for j in range(k, k + 12))) for k in range(0, 25, 5)] + [(99, "nowhere to be found in these texts")]
+    benchmark = spark.createDataFrame(items + items[:2], "item_id long, text string")
+    whole = sorted(map(tuple, decontamination.find_items(documents, benchmark).collect()))
+    kept = rows(decontamination.drop_contaminated(documents, benchmark)).keys()
+    monkeypatch.setattr(decontamination, "ITEMS_A_PASS", 2)
+    assert sorted(map(tuple, decontamination.find_items(documents, benchmark).collect())) == whole and len(whole) == 20
+    assert rows(decontamination.drop_contaminated(documents, benchmark)).keys() == kept == set(range(4, len(TEXTS)))
+
+
 def test_decontamination(spark, documents, empty):
     item = " ".join(f"word{k}" for k in range(5, 30))
     benchmark = spark.createDataFrame([(1, item.upper()), (2, None), (3, "other words that no document has at all"), (4, "emoji 🎉")], "item_id long, text string")

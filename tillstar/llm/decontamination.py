@@ -11,6 +11,8 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.llm.arrays import gather, lower_ascii, run_hashes, run_starts, slices, span_hashes, spread, text_bytes, word_spans
+from tillstar.llm.scratch import written
 
 _U64 = np.uint64
 
@@ -121,9 +124,11 @@ def prepare_items(items: Sequence[tuple[int, str | None]], length: int) -> list[
     return [Items(k, np.array([x[0] for x in v]), np.array([x[1] for x in v]), [x[2] for x in v]) for k, v in groups.items()]
 
 
-def _item_passes(benchmark: DataFrame, length: int) -> list[list[Items]]:
-    rows = [(r.item_id, r.text) for r in benchmark.select(F.col("item_id").cast("long"), "text").distinct().toLocalIterator()]
-    return [prepare_items(rows[k : k + ITEMS_A_PASS], length) for k in range(0, len(rows), ITEMS_A_PASS)]
+def _item_passes(benchmark: DataFrame, length: int) -> Iterator[list[Items]]:
+    """Items of one pass after another, so that the driver never holds the whole benchmark. Without items there is no pass."""
+    rows = ((r.item_id, r.text) for r in benchmark.select(F.col("item_id").cast("long"), "text").distinct().toLocalIterator())
+    for items in batched(rows, ITEMS_A_PASS):
+        yield prepare_items(items, length)
 
 
 def _search(batch_text: pa.Array, groups: Sequence[Items], least: float) -> list[tuple[int, int, int, int, float]]:
@@ -146,7 +151,8 @@ def find_items(documents: DataFrame, benchmark: DataFrame, length: int = 5, leas
     Args:
         documents: ``doc_id`` and ``text``; other columns are left out. Null and empty texts match nothing.
         benchmark: ``item_id`` and ``text``, the items to look for. The driver
-            prepares them, ``ITEMS_A_PASS`` for each pass over the documents.
+            prepares them, ``ITEMS_A_PASS`` for each pass over the documents; what
+            a pass finds is written before the next one's items are read. Repeated rows count once.
         length: Words in a shingle.
         least: Similarity from which a window counts as the item.
 
@@ -155,8 +161,10 @@ def find_items(documents: DataFrame, benchmark: DataFrame, length: int = 5, leas
     """
     rows = documents.select(F.col("doc_id").cast("long"), "text")
     schema = "doc_id long, item_id long, start long, n_words long, similarity double"
-    found = documents.sparkSession.createDataFrame([], schema)
+    passes: list[DataFrame] = []
     for groups in _item_passes(benchmark, length):
+        if passes:
+            passes[-1] = written(passes[-1])
 
         def run(batches: Iterator[pa.RecordBatch], groups: Sequence[Items] = groups) -> Iterator[pa.RecordBatch]:
             for batch in slices(batches, "text"):
@@ -165,13 +173,18 @@ def find_items(documents: DataFrame, benchmark: DataFrame, length: int = 5, leas
                 columns = [pa.array([h[k] for h in hits], pa.int64()) for k in (1, 2, 3)]
                 yield pa.RecordBatch.from_arrays([own, *columns, pa.array([h[4] for h in hits], pa.float64())], ["doc_id", "item_id", "start", "n_words", "similarity"])
 
-        found = found.unionByName(rows.mapInArrow(run, schema))
-    return found
+        passes.append(rows.mapInArrow(run, schema))
+    return reduce(DataFrame.unionByName, passes, documents.sparkSession.createDataFrame([], schema))
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, length: int = 5, least: float = 0.8) -> DataFrame:
-    """The documents, with all their columns, that hold no passage of a benchmark item."""
-    for groups in _item_passes(benchmark, length):
+    """The documents, with all their columns, that hold no passage of a benchmark item.
+
+    Null and empty texts hold none and stay. Each row is judged on its own, also where rows share an id.
+    """
+    for count, groups in enumerate(_item_passes(benchmark, length)):
+        if count:
+            documents = written(documents)
 
         def run(batches: Iterator[pa.RecordBatch], groups: Sequence[Items] = groups) -> Iterator[pa.RecordBatch]:
             for batch in slices(batches, "text"):

@@ -27,6 +27,8 @@ _U64 = np.uint64
 END = _U64(0xE0F)
 #: Tokens of a chunk, unless a single slice of texts has more.
 CHUNK_TOKENS = 2_000_000
+#: Tokens scored at a time, unless a single text has more.
+SCORED_TOKENS = 1 << 18
 #: How many occurrences the estimate from single words counts for, next to those of a context.
 WEIGHT = 200.0
 
@@ -69,10 +71,11 @@ class Chunk:
     def __init__(self, row: dict, shards: int):
         self.doc_ids, self.training = np.frombuffer(row["doc_ids"], np.int64), np.frombuffer(row["training"], bool)
         self.lengths = np.frombuffer(row["lengths"], np.int64)
-        words, tokens = np.frombuffer(row["words"], _U64), np.frombuffer(row["tokens"], np.uint32).astype(np.int64)
-        end = int(np.searchsorted(words, END))
-        before = np.concatenate([[end], tokens[:-1]])
-        pairs, self.pair = np.unique(before * len(words) + tokens, return_inverse=True)
+        words, tokens = np.frombuffer(row["words"], _U64), np.frombuffer(row["tokens"], np.uint32)
+        before = np.concatenate([np.searchsorted(words, [END]).astype(np.uint32), tokens[:-1]])
+        pairs, pair = np.unique(before * np.int64(len(words)) + tokens, return_inverse=True)
+        self.pair = pair.astype(np.uint32)
+        del pair
         learned = np.repeat(self.training, self.lengths)
         self.before, self.token = before, tokens
         left, right = words[pairs // len(words)], words[pairs % len(words)]
@@ -164,11 +167,19 @@ def score_texts(documents: DataFrame, training: str = "training") -> DataFrame:
         base = np.log10((counts + 0.5) / (total + 0.5 * (known + 1)))
         new = (once + 0.5) / (total + 1)
         alone = np.where(counts > 0, (1 - new) * counts / max(total, 1), new)
-        own = (LEVELS[codes[chunk.pair]] + WEIGHT * alone[chunk.token]) / (counts[chunk.before] + WEIGHT)
-        firsts = np.cumsum(chunk.lengths) - chunk.lengths
-        sums = [np.add.reduceat(x, firsts) for x in ((counts > 0)[chunk.token].astype(np.int64), base[chunk.token], np.log10(own))]
+        ends = np.cumsum(chunk.lengths)
+        sums, text = (np.zeros(len(ends), np.int64), np.zeros(len(ends)), np.zeros(len(ends))), 0
+        while text < len(ends):  # some texts at a time, as each token takes several numbers
+            start = ends[text] - chunk.lengths[text]
+            stop = max(text + 1, int(np.searchsorted(ends, start + SCORED_TOKENS, "right")))
+            part, firsts = slice(start, ends[stop - 1]), ends[text:stop] - chunk.lengths[text:stop] - start
+            token = chunk.token[part]
+            own = (LEVELS[codes[chunk.pair[part]]] + WEIGHT * alone[token]) / (counts[chunk.before[part]] + WEIGHT)
+            for out, values in zip(sums, ((counts > 0)[token].astype(np.int64), base[token], np.log10(own)), strict=True):
+                out[text:stop] = np.add.reduceat(values, firsts)
+            text = stop
         names = ["doc_id", "training", "n_tokens", "n_known", "train_tokens", "base_score", "score"]
-        return pa.table([pa.array(x) for x in (chunk.doc_ids, chunk.training, chunk.lengths, sums[0], np.full(len(firsts), total), sums[1], sums[2])], names)
+        return pa.table([pa.array(x) for x in (chunk.doc_ids, chunk.training, chunk.lengths, sums[0], np.full(len(ends), total), sums[1], sums[2])], names)
 
     schema = "doc_id long, training boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     scored = chunks.groupBy("chunk").cogroup(answers.where("chunk >= 0").groupBy("chunk")).applyInArrow(score, schema)

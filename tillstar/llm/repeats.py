@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillstar.llm.arrays import gather, run_hashes, run_starts, slices, span_hashes, text_bytes, word_spans
+from tillstar.llm.arrays import gather, mix, run_hashes, run_starts, slices, span_hashes, text_bytes, word_spans
 
 #: Stands for a missing id.
 NO_ID = -(1 << 63)
@@ -38,7 +38,11 @@ def _picked(hashes: np.ndarray, firsts: np.ndarray, window: int, phrase: int) ->
 
 
 def _phrases(documents: DataFrame, window: int, phrase: int) -> DataFrame:
-    """``phrase`` and ``doc_id`` for each named phrase; one that a document has more often comes twice."""
+    """``phrase`` and ``doc_id`` for each named phrase; one that a document has more often comes twice.
+
+    ``known`` is above 0 where the phrase recurs among the texts at hand. All
+    but one of these rows have a 2: no other row needs to meet them.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
@@ -51,9 +55,13 @@ def _phrases(documents: DataFrame, window: int, phrase: int) -> DataFrame:
             doc, keys = doc[order], keys[order]
             third = np.zeros(len(keys), bool)
             third[2:] = (keys[2:] == keys[:-2]) & (doc[2:] == doc[:-2])
-            yield pa.RecordBatch.from_arrays([pa.array(keys[~third].view(np.int64)), batch.column(0).take(pa.array(doc[~third]))], ["phrase", "doc_id"])
+            doc, keys = doc[~third], keys[~third]
+            _, first, inverse, counts = np.unique(keys, return_index=True, return_inverse=True, return_counts=True)
+            known = np.where(counts > 1, 2, 0).astype(np.int8)[inverse]
+            known[first[counts > 1]] = 1
+            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), batch.column(0).take(pa.array(doc)), pa.array(known)], ["phrase", "doc_id", "known"])
 
-    return documents.mapInArrow(run, "phrase long, doc_id long")
+    return documents.mapInArrow(run, "phrase long, doc_id long, known byte")
 
 
 def _occurrences(text: str, automaton: ahocorasick.Automaton, phrase: int) -> np.ndarray:
@@ -64,7 +72,12 @@ def _occurrences(text: str, automaton: ahocorasick.Automaton, phrase: int) -> np
 
 
 def _windows(documents: DataFrame, window: int, phrase: int) -> DataFrame:
-    """Every window that names one of its document's recurring ``phrases``: ``key``, ``doc_id`` and ``start``."""
+    """Every window that names one of its document's recurring ``phrases``: ``key``, ``doc_id`` and ``start``.
+
+    Where an equal window starts earlier among the texts at hand, ``start`` is
+    stored as ``-1 - start`` and the key is one of its own, so a passage that very many documents
+    have doesn't gather in one place.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
@@ -90,8 +103,17 @@ def _windows(documents: DataFrame, window: int, phrase: int) -> DataFrame:
                     hit[a + _occurrences(spaced[spaces[a] : spaces[b] + 1], automaton, phrase)] = True
             at = run_starts(firsts, window)[0][hit[_picked(hashes, firsts, window, phrase)]]
             doc = np.searchsorted(firsts, at, "right") - 1
-            keys = run_hashes(words, window)[at].view(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(keys), batch.column(0).take(pa.array(doc)), pa.array((at - firsts[doc]).astype(np.int32))], ["key", "doc_id", "start"])
+            ids, start = batch.column(0).to_numpy()[doc], (at - firsts[doc]).astype(np.int32)
+            keys = run_hashes(words, window)[at]
+            if not ((ids[1:] > ids[:-1]) | ((ids[1:] == ids[:-1]) & (start[1:] >= start[:-1]))).all():
+                order = np.lexsort((start, ids))
+                ids, start, keys = ids[order], start[order], keys[order]
+            _, first, inverse = np.unique(keys, return_index=True, return_inverse=True)
+            first = first[inverse]
+            later = (ids != ids[first]) | (start != start[first])
+            keys[later] = mix(keys[later] + mix(ids[later].view(np.uint64)) + start[later].astype(np.uint64))
+            start[later] = -1 - start[later]
+            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(ids), pa.array(start)], ["key", "doc_id", "start"])
 
     return documents.mapInArrow(run, "key long, doc_id long, start int")
 
@@ -114,12 +136,14 @@ def remove_repeats(documents: DataFrame, window: int = 20, phrase: int = 10) ->
     """
     # An id that can't be null lets both joins below read the same shuffled documents.
     rows = documents.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"), "text")
-    counted = _phrases(rows.where(F.col("doc_id") != NO_ID), window, phrase).withColumn("n", F.count("*").over(Window.partitionBy("phrase")))
-    recurring = counted.where("n > 1").groupBy("doc_id").agg(F.collect_set("phrase").alias("phrases"))
+    phrases = _phrases(rows.where(F.col("doc_id") != NO_ID), window, phrase)
+    apart = F.when(F.col("known") == 2, F.col("doc_id"))
+    counted = phrases.withColumn("n", F.count("*").over(Window.partitionBy("phrase", apart)))
+    recurring = counted.where("n > 1 OR known > 0").groupBy("doc_id").agg(F.collect_set("phrase").alias("phrases"))
     found = _windows(rows.join(recurring, "doc_id").select("doc_id", "text", "phrases"), window, phrase)
-    place = F.struct("doc_id", "start")
-    later = found.withColumn("first", F.min(place).over(Window.partitionBy("key"))).where(F.col("first") < place)
-    covered = later.groupBy("doc_id").agg(F.collect_set("start").alias("starts"))
+    place = F.when(F.col("start") >= 0, F.struct("doc_id", "start"))
+    later = found.withColumn("first", F.min(place).over(Window.partitionBy("key"))).where((F.col("start") < 0) | (F.col("first") < place))
+    covered = later.groupBy("doc_id").agg(F.collect_set(F.when(F.col("start") < 0, -1 - F.col("start")).otherwise(F.col("start"))).alias("starts"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
