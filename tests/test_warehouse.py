@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from builders import uid, write_sources
-from tillstar.plans import analytics, audits, reports
+from tillstar.plans import analytics, audits, reports, star
 from tillstar.plans.warehouse import KeyViolation, Warehouse
 from tillstar.sources.tables import read_sources
 
@@ -142,3 +142,13 @@ def test_snapshot_tables_as_sql_views(spark, built):
     assert "shop_sales_lines" in names and "shop_orders_table" in names
     lines = spark.sql("SELECT count(*) AS n FROM shop_sales_lines").first().n
     assert lines == warehouse.table("orders_table").count()
+
+
+def test_rows_with_a_key_of_their_own_are_not_grouped(spark):
+    rows = [(uid(i), i) for i in range(50)] + [(uid(7), 7), (uid(8), 80), (None, 1)]
+    staged = spark.createDataFrame(rows, "date_uuid string, n int")
+    repeated = star.repeated_hashes(staged, "date_uuid")
+    keyed = star.key_dimension(staged, "date_uuid", repeated)
+    assert {(r.date_uuid, r["_rows"], r["_copies"]) for r in keyed.by_key.collect()} == {(uid(7), 1, 2), (uid(8), 2, 2)}
+    assert sorted(r.n for r in keyed.kept.collect()) == [i for i in range(50) if i != 8]
+    assert sorted(r.n for r in keyed.conflicting_rows(keyed.conflicting_keys).collect()) == [8, 80]
