@@ -1,9 +1,12 @@
+import contextlib
+import io
+
 import pytest
 from pyspark.sql import functions as F
 
 from builders import uid, write_sources
 from tillstar.plans import analytics, audits, reports, star
-from tillstar.plans.warehouse import KeyViolation, Warehouse
+from tillstar.plans.warehouse import KeyViolation, Warehouse, check_fact
 from tillstar.sources.tables import read_sources
 
 
@@ -152,3 +155,20 @@ def test_rows_with_a_key_of_their_own_are_not_grouped(spark):
     assert {(r.date_uuid, r["_rows"], r["_copies"]) for r in keyed.by_key.collect()} == {(uid(7), 1, 2), (uid(8), 2, 2)}
     assert sorted(r.n for r in keyed.kept.collect()) == [i for i in range(50) if i != 8]
     assert sorted(r.n for r in keyed.conflicting_rows(keyed.conflicting_keys).collect()) == [8, 80]
+
+
+def test_the_fact_stays_in_place_for_short_dimensions(spark, built):
+    _folder, warehouse, version = built
+    tables = warehouse.tables(version)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1")
+    try:
+        checked = check_fact(tables["orders_table"], tables)
+        out = io.StringIO()
+        with contextlib.redirect_stdout(out):
+            checked.explain()
+        assert "SortMergeJoin" not in out.getvalue()
+        assert checked.where("reject_rule IS NULL").count() == tables["orders_table"].count()
+        assert {r.date_uuid for r in checked.collect()} == {r.date_uuid for r in tables["orders_table"].collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
