@@ -7,13 +7,15 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.functions.codes import pence_to_pounds
+from tillstar.functions.codes import pence_to_pounds, uuid_bytes, uuid_text
 from tillstar.plans.star import FACT_COLUMNS
+from tillstar.plans.warehouse import UUID_KEYS, broadcast_if_small
 
 
 def flat_sales(star: Mapping[str, DataFrame]) -> DataFrame:
     """Every line of the fact with its time, customer, card, store and product, and what it is worth."""
-    lines = star["sales_lines"].join(star["dim_products"].select("product_code", "product_name"), "product_code", "left")
+    names = broadcast_if_small(star["dim_products"].select("product_code", "product_name"))
+    lines = star["sales_lines"].join(names, "product_code", "left")
     return lines.select(
         *FACT_COLUMNS, "complete_timestamp", F.col("user_country").alias("customer_country_code"), "card_provider", "store_type", "locality",
         F.col("store_country").alias("store_country_code"), "product_name", "category", "product_price", pence_to_pounds(F.col("line_pence")).alias("line_value"),
@@ -28,5 +30,7 @@ def clustered(lines: DataFrame, files: int | None = None) -> DataFrame:
     the sales is spread over many files by time.
     """
     order = ["store_country_code", "complete_timestamp"]
-    ranges = lines.repartitionByRange(files, *order) if files else lines.repartitionByRange(*order)
-    return ranges.sortWithinPartitions(*order)
+    uuids = [c for c in UUID_KEYS if c in lines.columns]
+    moved = lines.withColumns({c: uuid_bytes(F.col(c)) for c in uuids})
+    ranges = moved.repartitionByRange(files, *order) if files else moved.repartitionByRange(*order)
+    return ranges.sortWithinPartitions(*order).withColumns({c: uuid_text(F.col(c)) for c in uuids})

@@ -25,7 +25,7 @@ def replace_parquet_table(df: DataFrame, root: str, version: str | None = None)
         if latest is not None and stamp <= latest[: len(stamp)]:
             stamp = latest[: len(stamp)] + "0"
         version = f"{stamp}-{uuid.uuid4().hex[:8]}"
-    df.write.mode("errorifexists").parquet(f"{root}/versions/{version}")
+    df.write.mode("errorifexists").option("compression", "zstd").parquet(f"{root}/versions/{version}")
     write_marker(df.sparkSession, f"{root}/published/{version}.version", version)
     return version
 
