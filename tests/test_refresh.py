@@ -137,3 +137,19 @@ def test_a_stopped_build_goes_on_with_the_same_tables(spark, published, tmp_path
     assert again.table("orders_table").select(*FACT_COLUMNS).count() == 6
     # A finished build isn't taken up again, nor is one of other files.
     assert warehouse.publish_from(again, folder) != begun
+
+
+def test_only_changed_lines_are_checked_again(spark, star, published, monkeypatch):
+    own, check, indexes = star("partly"), refresh.check_fact, []
+
+    def noting(lines, dims):
+        indexes.extend(r["index"] for r in lines.collect())
+        return check(lines, dims)
+
+    own.start()
+    assert not os.path.exists(f"{own.root}/lines")  # the snapshot isn't copied
+    monkeypatch.setattr(refresh, "check_fact", noting)
+    own.refresh("june", orders(spark, LATER), published[2])
+    # Delivered lines, and the one whose store has appeared.
+    assert sorted(set(indexes)) == [2, 3, 7, 10, 40, 41]
+    assert fact(own) == EXPECTED

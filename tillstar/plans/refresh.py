@@ -1,9 +1,10 @@
 """Merging later deliveries into a published star without rebuilding it.
 
-All order lines are kept in buckets of neighbouring indexes: lines whose keys
+All order lines belong to buckets of neighbouring indexes: lines whose keys
 hold and quarantined ones side by side. A delivery rewrites only the buckets it
 touches: those of its own lines, and those with lines whose store has appeared or
-gone. Each step writes its tables to folders of its own and then adds one small
+gone. All other buckets are read from the snapshot. In a bucket, only delivered lines and those of
+such stores have their keys checked again. Each step writes its tables to folders of its own and then adds one small
 file that lists the current ones, so readers switch to all changes at once and
 see the earlier star if a step fails. A step that was stopped has the same folders when
 it is run again, also by another application, and skips the tables it has finished.
@@ -15,13 +16,15 @@ import hashlib
 import json
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillstar.functions.codes import uuid_bytes, uuid_text
 from tillstar.plans.loads import clean_orders
 from tillstar.plans.star import DIMENSIONS, FACT, FACT_COLUMNS, conform
-from tillstar.plans.warehouse import SALES_ATTRIBUTES, SALES_LINE_COLUMNS, check_fact
+from tillstar.plans.warehouse import SALES_ATTRIBUTES, SALES_LINE_COLUMNS, UUID_KEYS, check_fact
 from tillstar.sources.storage import is_complete_table, list_names, read_marker, write_marker
 
 STORES = "dim_store_details"
@@ -29,6 +32,9 @@ STORES = "dim_store_details"
 #: Order lines in a bucket, and tasks that write one.
 BUCKET_LINES, BUCKET_TASKS = 1_000_000, 8
 
+#: Stands for a step in the state: these buckets are still as the snapshot has them.
+SNAPSHOT = "start"
+
 # The stores' attributes change with the stores, so lines get them when they are read.
 STORE_ATTRIBUTES = SALES_ATTRIBUTES[STORES]
 LINE_COLUMNS = ["index", "delivered", *[c for c in SALES_LINE_COLUMNS if c not in STORE_ATTRIBUTES.values()], "reject_column", "reject_rule"]
@@ -38,17 +44,16 @@ def _bucket() -> Column:
     return F.coalesce(F.floor(F.col("index") / BUCKET_LINES), F.lit(-1)).cast("long")
 
 
-def merge_lines(lines: DataFrame, delivered: DataFrame) -> DataFrame:
-    """Replace all lines of each delivered ``index`` by the delivered one, and add those of a new index.
+def latest_lines(lines: DataFrame, delivered: DataFrame) -> DataFrame:
+    """The line that stands for each ``index`` ever delivered.
 
     Where several deliveries hold one index, the greatest line stays, so that
-    their order doesn't matter. Other lines stay, repeated ones too.
+    their order doesn't matter.
     """
     row = F.struct(*FACT_COLUMNS)
     earlier = lines.where("delivered").select("index", *FACT_COLUMNS)
-    latest = earlier.unionByName(delivered.select("index", *FACT_COLUMNS)).groupBy("index").agg(F.max(row).alias("row")).select("index", "row.*")
-    others = lines.where("not delivered").select("index", *FACT_COLUMNS).join(latest.select("index"), "index", "left_anti")
-    return others.withColumn("delivered", F.lit(False)).unionByName(latest.withColumn("delivered", F.lit(True)))
+    both = earlier.unionByName(delivered.select("index", *FACT_COLUMNS))
+    return both.groupBy("index").agg(F.max(row).alias("row")).select("index", "row.*").withColumn("delivered", F.lit(True))
 
 
 @dataclass
@@ -66,23 +71,32 @@ class RefreshedStar:
         return (names[-1], json.loads(read_marker(self.spark, f"{self.root}/published/{names[-1]}"))) if names else ("", {"buckets": {}, "stores": None})
 
     def _lines(self, state: dict, buckets: list[int] | None = None) -> DataFrame:
+        """Lines of all or some buckets: rewritten ones from their last step, the others from the snapshot."""
+        columns = [*LINE_COLUMNS, "bucket", "keys_ok"]
         chosen = {b: step for b, step in state["buckets"].items() if buckets is None or int(b) in buckets}
-        if not chosen:
-            some = self.checked.withColumn("delivered", F.lit(False)).select(*LINE_COLUMNS).limit(0)
-            return some.withColumns({"bucket": F.lit(0), "keys_ok": F.lit("")})
-        reader = self.spark.read.option("basePath", f"{self.root}/lines")
-        return reader.parquet(*[f"{self.root}/lines/step={step}/bucket={b}" for b, step in chosen.items()])
+        kept = [int(b) for b, step in chosen.items() if step == SNAPSHOT]
+        lines = self.checked.withColumns({"delivered": F.lit(False), "bucket": _bucket()}).where(F.col("bucket").isin(kept)).select(columns)
+        rewritten = [f"{self.root}/lines/step={step}/bucket={b}" for b, step in chosen.items() if step != SNAPSHOT]
+        if not rewritten:
+            return lines
+        newer = self.spark.read.option("basePath", f"{self.root}/lines").parquet(*rewritten).select(columns)
+        return newer.unionByName(lines) if kept else newer
 
     def _stores(self, state: dict) -> DataFrame:
         return self.base[STORES] if state["stores"] is None else self.spark.read.parquet(f"{self.root}/stores/{state['stores']}")
 
     def _write_lines(self, lines: DataFrame, step: str) -> dict[str, str]:
-        """Write whole buckets, kept and quarantined lines apart; returns their numbers with the step."""
+        """Write whole buckets, kept and quarantined lines apart, without the lines that a
+        delivered one of the same ``index`` replaces; returns the buckets' numbers with the step."""
         path = f"{self.root}/lines/step={step}"
         if not is_complete_table(self.spark, path):
-            placed = lines.withColumns({"bucket": _bucket(), "keys_ok": F.col("reject_rule").isNull()})
-            placed = placed.repartition("bucket", F.pmod(F.xxhash64("index"), F.lit(BUCKET_TASKS)))
-            placed.select(*LINE_COLUMNS, "bucket", "keys_ok").write.mode("overwrite").partitionBy("bucket", "keys_ok").parquet(path)
+            task = ["bucket", "task"]
+            placed = lines.withColumns({"bucket": _bucket(), "task": F.pmod(F.xxhash64("index"), F.lit(BUCKET_TASKS)), "keys_ok": F.col("reject_rule").isNull()})
+            placed = placed.withColumns({c: uuid_bytes(F.col(c)) for c in UUID_KEYS}).repartition(*task)
+            replaced = F.max("delivered").over(Window.partitionBy(*task, "index"))
+            placed = placed.withColumn("replaced", replaced & F.col("index").isNotNull()).where("delivered OR NOT replaced")
+            placed = placed.withColumns({c: uuid_text(F.col(c)) for c in UUID_KEYS}).select(*LINE_COLUMNS, "bucket", "keys_ok")
+            placed.write.mode("overwrite").option("compression", "zstd").partitionBy("bucket", "keys_ok").parquet(path)
         return {name.removeprefix("bucket="): step for name in list_names(self.spark, path) if name.startswith("bucket=")}
 
     def _publish(self, after: str, state: dict) -> None:
@@ -90,11 +104,11 @@ class RefreshedStar:
         write_marker(self.spark, f"{self.root}/published/{number:08d}-star.json", json.dumps(state))
 
     def start(self) -> None:
-        """Put the snapshot's lines into buckets, once."""
+        """Publish the snapshot as the first state, once."""
         name, state = self._state()
         if not name:
-            lines = self.checked.withColumn("delivered", F.lit(False))
-            self._publish(name, {"buckets": self._write_lines(lines, "start"), "stores": None})
+            buckets = self.checked.select(_bucket().alias("bucket")).distinct().collect()
+            self._publish(name, {"buckets": {str(row.bucket): SNAPSHOT for row in buckets}, "stores": None})
 
     def refresh(self, delivery: str, orders: DataFrame | None = None, stores: DataFrame | None = None) -> None:
         """Take in order lines, as the source delivers them, and the whole table of stores as it is now.
@@ -106,6 +120,7 @@ class RefreshedStar:
         step = "s" + hashlib.sha256(f"{name} {delivery}".encode()).hexdigest()[:16]
         new = dict(state, buckets=dict(state["buckets"]))
         touched: set[int] = set()
+        changed = None
         if stores is not None:
             path = f"{self.root}/stores/{step}"
             if not is_complete_table(self.spark, path):
@@ -113,8 +128,10 @@ class RefreshedStar:
             new["stores"] = step
             before, now = self._stores(state).select("store_code"), self._stores(new).select("store_code")
             lines = self._lines(state)
-            appeared = lines.where("keys_ok = 'false'").join(now.join(before, "store_code", "left_anti"), "store_code", "left_semi")
-            gone = lines.where("keys_ok = 'true'").join(before.join(now, "store_code", "left_anti"), "store_code", "left_semi")
+            new_codes, old_codes = now.join(before, "store_code", "left_anti"), before.join(now, "store_code", "left_anti")
+            changed = new_codes.unionByName(old_codes).distinct()
+            appeared = lines.where("keys_ok = 'false'").join(new_codes, "store_code", "left_semi")
+            gone = lines.where("keys_ok = 'true'").join(old_codes, "store_code", "left_semi")
             touched |= {row.bucket for row in appeared.select("bucket").unionByName(gone.select("bucket")).distinct().collect()}
         delivered = None
         if orders is not None:
@@ -122,8 +139,14 @@ class RefreshedStar:
             touched |= {row.bucket for row in delivered.select(_bucket().alias("bucket")).distinct().collect()}
         if touched:
             lines = self._lines(state, sorted(touched))
-            lines = lines.select("index", "delivered", *FACT_COLUMNS) if delivered is None else merge_lines(lines, delivered)
-            checked = check_fact(lines, {d: self._stores(new) if d == STORES else self.base[d] for d in DIMENSIONS})
+            stay = lines if delivered is None else lines.where("not delivered")
+            again = [] if delivered is None else [latest_lines(lines, delivered)]
+            if changed is not None:
+                again.append(stay.join(changed, "store_code", "left_semi").select("index", *FACT_COLUMNS, "delivered"))
+                stay = stay.join(changed, "store_code", "left_anti")
+            dims = {d: self._stores(new) if d == STORES else self.base[d] for d in DIMENSIONS}
+            checked = check_fact(reduce(DataFrame.unionByName, again), dims)
+            checked = checked.select(*LINE_COLUMNS).unionByName(stay.select(*LINE_COLUMNS))
             new["buckets"] |= self._write_lines(checked, step)
         self._publish(name, new)
 
