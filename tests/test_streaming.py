@@ -1,5 +1,6 @@
 import datetime as dt
 
+from builders import uid
 from tillstar import jobs
 from tillstar.sources.tables import RAW_SCHEMAS
 from tillstar.streaming import events as event_streams
@@ -78,6 +79,16 @@ def test_watermarked_daily_sales_sets_late_records_aside(spark, scratch_dir):
     assert days[dt.date(2020, 1, 9)].total_sales == 0.05
 
 
+def test_watermarked_daily_sales_take_lines_of_a_sale_one_by_one(spark, scratch_dir):
+    spark.createDataFrame([event(dt.datetime(2020, 1, 1, 9), uid(1).upper()), event(dt.datetime(2020, 1, 1, 9), "a")], RAW_SCHEMAS["date_events"]).write.parquet(f"{scratch_dir}/events/b=1")
+    lines = spark.createDataFrame([(uid(1), 1, 100), (uid(1), 1, 250), ("a", 1, None)], "date_uuid string, lines long, line_pence long")
+    paths = order_streams.StreamPaths(f"{scratch_dir}/out")
+    for q in event_streams.start_daily_sales_watermarked(event_streams.read_event_stream(spark, f"{scratch_dir}/events/*"), paths, lines):
+        q.awaitTermination()
+    (day,) = event_streams.watermarked_daily_sales(spark, paths, lines).collect()
+    assert (day.lines, day.total_sales) == (3, 3.5)
+
+
 def test_watermarked_daily_sales_equal_daily_sales_without_late_records(spark, data_dir):
     folder = f"{data_dir}/sf0.001"
     streamed = {r.sale_date: (r.lines, r.total_sales) for r in jobs.stream_daily_sales_watermarked(spark, folder).collect() if r.lines}
