@@ -1,8 +1,10 @@
 import datetime as dt
 
-from builders import uid
+from builders import uid, write_sources
 from tillstar import jobs
-from tillstar.sources.tables import RAW_SCHEMAS
+from tillstar.plans import reports
+from tillstar.plans.warehouse import Warehouse
+from tillstar.sources.tables import RAW_SCHEMAS, read_sources
 from tillstar.streaming import events as event_streams
 from tillstar.streaming import orders as order_streams
 
@@ -89,6 +91,22 @@ def test_watermarked_daily_sales_take_lines_of_a_sale_one_by_one(spark, scratch_
     assert (day.lines, day.total_sales) == (3, 3.5)
 
 
+def test_monthly_sales_check_each_order_row_once(spark, scratch_dir):
+    write_sources(spark, f"{scratch_dir}/sources")
+    built = Warehouse(spark, f"{scratch_dir}/warehouse")
+    star = built.tables(built.publish(read_sources(spark, f"{scratch_dir}/sources")))
+    paths = order_streams.StreamPaths(f"{scratch_dir}/out")
+    for _ in range(2):  # the second run finds nothing new
+        for q in order_streams.start_monthly_sales(order_streams.read_order_stream(spark, f"{scratch_dir}/sources/orders_table*.parquet"), star, paths):
+            q.awaitTermination()
+    checked, rejects = (spark.read.parquet(paths.sink(name)) for name in ("checked_orders", "order_rejects"))
+    assert checked.count() == spark.read.parquet(f"{scratch_dir}/sources/orders_table.parquet").count()
+    assert checked.where("reject_rule IS NULL").count() == star["orders_table"].count()
+    assert rejects.count() == checked.where("reject_rule IS NOT NULL").count() > 0
+    totals = {r.month: r.total_sales for r in order_streams.monthly_totals(spark, paths).collect()}
+    assert totals == {r.month: r.total_sales for r in reports.months_by_sales(star).collect()}
+
+
 def test_watermarked_daily_sales_equal_daily_sales_without_late_records(spark, data_dir):
     folder = f"{data_dir}/sf0.001"
     streamed = {r.sale_date: (r.lines, r.total_sales) for r in jobs.stream_daily_sales_watermarked(spark, folder).collect() if r.lines}
