@@ -75,6 +75,14 @@ def test_orders_move_between_fact_and_rejects(spark, published, star):
     assert types["Outlet"] == 60.0 and types["Super"] == 100.0
 
 
+def test_rewritten_lines_leave_product_attributes_to_the_products(spark, published, star):
+    own = star()
+    own.refresh("june", orders(spark, LATER), published[2])
+    assert not {"category", "product_price", "store_type"} & set(spark.read.parquet(f"{own.root}/lines").columns)
+    lines = own.tables()["sales_lines"]
+    assert lines.count() == len(EXPECTED) and {r.category for r in lines.collect()} == {"homeware", "toys-and-games"}
+
+
 def test_portions_order_and_repeats_give_the_same_fact(spark, published, star):
     rng = random.Random(3)
     for k in range(2):

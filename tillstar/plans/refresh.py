@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from tillstar.functions.codes import uuid_bytes, uuid_text
 from tillstar.plans.loads import clean_orders
 from tillstar.plans.star import DIMENSIONS, FACT, FACT_COLUMNS, conform
-from tillstar.plans.warehouse import SALES_ATTRIBUTES, SALES_LINE_COLUMNS, UUID_KEYS, check_fact
+from tillstar.plans.warehouse import SALES_ATTRIBUTES, SALES_LINE_COLUMNS, UUID_KEYS, broadcast_if_small, check_fact
 from tillstar.sources.storage import is_complete_table, list_names, read_marker, write_marker
 
 STORES = "dim_store_details"
@@ -35,9 +35,11 @@ BUCKET_LINES, BUCKET_TASKS = 1_000_000, 8
 #: Stands for a step in the state: these buckets are still as the snapshot has them.
 SNAPSHOT = "start"
 
-# The stores' attributes change with the stores, so lines get them when they are read.
-STORE_ATTRIBUTES = SALES_ATTRIBUTES[STORES]
-LINE_COLUMNS = ["index", "delivered", *[c for c in SALES_LINE_COLUMNS if c not in STORE_ATTRIBUTES.values()], "reject_column", "reject_rule"]
+# The stores' attributes change with the stores, so lines get them when they are read. So do
+# those of products, which are few and would take a third of each line that is moved and written.
+PRODUCTS = "dim_products"
+READ_ATTRIBUTES = {**SALES_ATTRIBUTES[STORES], **SALES_ATTRIBUTES[PRODUCTS]}.values()
+LINE_COLUMNS = ["index", "delivered", *[c for c in SALES_LINE_COLUMNS if c not in READ_ATTRIBUTES], "reject_column", "reject_rule"]
 
 
 def _bucket() -> Column:
@@ -158,12 +160,15 @@ class RefreshedStar:
         """The star as it is now: the fact, its dimensions, ``sales_lines`` for the reports and ``order_rejects``."""
         _, state = self._state()
         lines, stores = self._lines(state), self._stores(state)
-        attributes = stores.select("store_code", *[F.col(c).alias(name) for c, name in STORE_ATTRIBUTES.items()])
         kept = lines.where("keys_ok = 'true'")
+        sales = kept
+        for dim, table in ((STORES, stores), (PRODUCTS, self.base[PRODUCTS])):
+            attributes = table.select(DIMENSIONS[dim][1], *[F.col(c).alias(name) for c, name in SALES_ATTRIBUTES[dim].items()])
+            sales = sales.join(broadcast_if_small(attributes), DIMENSIONS[dim][1])
         return {d: self.base[d] for d in DIMENSIONS} | {
             STORES: stores,
             FACT: kept.select(*FACT_COLUMNS),
-            "sales_lines": kept.join(attributes, "store_code").select(*SALES_LINE_COLUMNS),
+            "sales_lines": sales.select(*SALES_LINE_COLUMNS),
             "order_rejects": lines.where("keys_ok = 'false'").select("reject_column", "reject_rule", "index", *FACT_COLUMNS),
         }
 
