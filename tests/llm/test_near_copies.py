@@ -41,6 +41,19 @@ def test_links_between_documents_that_miss_the_hub(spark, length, percent, words
     assert [found[k] for k in range(len(texts))] == expected
 
 
+def test_pairs_that_meet_in_very_many_groups(spark):
+    # Documents 0 to 5 have four of five groups each, 6 and 7 only meet in the last one, and 8 is too short to link with any.
+    rng = random.Random(7)
+    groups = {(key, doc) for key in range(1000) for doc in range(6) if rng.random() < 0.8} | {(999, doc) for doc in (6, 7, 8)}
+    component = [0, 0, 2, 3, 4, 5, 6, 7, 8]
+    members = spark.createDataFrame([(k, d, component[d], 0) for k, d in groups], "key long, doc_id long, component long, most long")
+    bits = ", ".join(f"0L AS {name}" for name in similar_sets._BITS)
+    sketches = spark.sql(f"SELECT id AS doc_id, if(id = 8, 10L, 1000L) AS n, {bits} FROM range(9)")
+    found = [(r.a, r.b) for r in similar_sets._apart(members, sketches, 85).collect()]
+    met = {(a, b) for b in range(8) for a in range(b) if component[a] != component[b] and any((k, a) in groups and (k, b) in groups for k in range(1000))}
+    assert set(found) == met and len(found) < 3 * len(met)
+
+
 def test_rows_that_share_an_id(spark):
     rows = [(5, "a b c d e"), (5, "v w x y z"), (7, "v w x y z"), (3, "a b c d e"), (9, "other words stand in here"), (None, "a b c d e")]
     found = similar_sets.similar_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()

@@ -11,7 +11,8 @@ Candidates are verified on their whole sets.
 
 Where very many documents share a block, most turn out to be near copies of one of them. Those that are not
 get several times as many blocks, of which each shows only the rarest: it then meets documents that share
-something unusual with it, not all those that share what a thousand others have too.
+something unusual with it, not all those that share what a thousand others have too. Two long documents can still
+share thousands of blocks, so a pair is left out wherever both have shared one of the blocks just before.
 """
 
 from __future__ import annotations
@@ -40,6 +41,9 @@ FINENESS = 6
 #: There, blocks are counted in as many cells, to tell common ones from rare ones.
 CELL_BITS = 20
 
+#: How many of a document's earlier groups each of its groups remembers there, at eight bytes each.
+REMEMBERED = 8
+
 #: Most ids that are sent to all tasks, at eight bytes each.
 BROADCAST_IDS = 1 << 20
 
@@ -224,6 +228,17 @@ def _signatures(documents: DataFrame, length: int) -> DataFrame:
     return documents.mapInArrow(run, f"doc_id long, n long, digest long, {', '.join(f'{x} long' for x in _BITS)}")
 
 
+def _meetings(keys: DataFrame) -> DataFrame:
+    """``key``, ``doc_id`` and ``hub``, the smallest id, for groups of documents with an equal key.
+
+    Documents that are much alike meet under very many keys. One group stands for all keys under which the same documents meet.
+    """
+    by_key = Window.partitionBy("key")
+    met = {"n": F.count("*"), "hub": F.min("doc_id"), "members": F.bit_xor(F.xxhash64("doc_id"))}
+    keyed = keys.withColumns({name: value.over(by_key) for name, value in met.items()}).where("n > 1")
+    return keyed.select(F.xxhash64("n", "hub", "members").alias("key"), "doc_id", "hub").distinct()
+
+
 def _sided(table: DataFrame, side: str, key: str | None = None) -> DataFrame:
     """``table`` with ``side`` before the names of all columns but ``key``."""
     return table.select(*[F.col(c).alias(c if c == key else f"{side}_{c}") for c in table.columns])
@@ -236,6 +251,23 @@ def _near(x: str, y: str, percent: int) -> Column:
     return (100 * small >= percent * large) & (apart * (100 + percent) <= (F.col(f"{x}_n") + F.col(f"{y}_n")) * (100 - percent))
 
 
+def _apart(members: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``a`` and ``b`` of documents that meet in a group, are in different components and may link.
+
+    ``members`` has each ``key`` and ``doc_id`` once, with its ``component`` and the one that ``most`` of the group are in.
+    A pair that meets in many groups isn't wanted from each of them. It is left out where both documents have another
+    group in common among their last few before this one. The first group that they have in common always gives the pair.
+    """
+    before = Window.partitionBy("doc_id").orderBy("key").rowsBetween(-REMEMBERED, -1)
+    members = written(members.withColumn("earlier", F.collect_list("key").over(before)).join(sketches, "doc_id"))
+    # Of two documents in different components, at least one is outside the component that has most of the group.
+    once = (F.col("y_component") == F.col("y_most")) | (F.col("x_doc_id") < F.col("y_doc_id"))
+    # As part of the join's condition, all this keeps pairs that can't link, or are known, from ever becoming rows.
+    wanted = (F.col("x_component") != F.col("y_component")) & once & _near("x", "y", percent) & ~F.arrays_overlap("x_earlier", "y_earlier")
+    pairs = _sided(members.where("component <> most"), "x", "key").join(_sided(members, "y", "key"), "key").where(wanted)
+    return pairs.select(F.least("x_doc_id", "y_doc_id").alias("a"), F.greatest("x_doc_id", "y_doc_id").alias("b"))
+
+
 def _chosen(documents: DataFrame, ids: DataFrame) -> DataFrame:
     """The documents whose id is in a written table of distinct ones. Up to ``BROADCAST_IDS`` ids go to the texts, which then stay where they are."""
     ids = ids.toDF("doc_id")
@@ -288,29 +320,23 @@ def similar_documents(documents: DataFrame, length: int = 4, percent: int = 85)
     """
     rows = documents.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null")
     signatures = written(_signatures(rows, length))
-    by_key = Window.partitionBy("key")
-    met = {"n": F.count("*"), "hub": F.min("doc_id"), "members": F.bit_xor(F.xxhash64("doc_id"))}
-    keyed = block_keys(rows, length, percent).withColumns({name: value.over(by_key) for name, value in met.items()}).where("n > 1")
-    # Copies of a document meet in all its blocks. One group stands for all blocks in which the same documents meet.
-    shared = written(keyed.select(F.xxhash64("n", "hub", "members").alias("key"), "doc_id", "hub").distinct())
+    shared = written(_meetings(block_keys(rows, length, percent)))
     first = shared.where("hub < doc_id").select(F.col("hub").alias("a"), F.col("doc_id").alias("b")).distinct()
     links = written(_verified(first, rows, signatures, length, percent))
     groups = written(connected_components(links))
 
+    by_key = Window.partitionBy("key")
     by_component = shared.join(groups, F.col("doc_id") == F.col("node"), "left").select("key", "doc_id", F.coalesce("component", "doc_id").alias("component"))
     unsettled = by_component.withColumn("least", F.min("component").over(by_key)).withColumn("most", F.max("component").over(by_key)).where("least < most")
     # Of equal sets in one component, one is enough.
     unsettled = unsettled.select("doc_id", "component").distinct().join(signatures, "doc_id").groupBy("component", "n", "digest", *_BITS).agg(F.min("doc_id").alias("doc_id"))
     unsettled = written(unsettled.drop("digest"))
     texts = written(_chosen(rows, unsettled.select("doc_id").distinct()))
-    placed = written(rare_block_keys(texts, length, percent, block_levels(texts, length, percent)).join(unsettled, "doc_id"))
-    # Of two documents in different components, at least one is outside the component that has most of the group.
+    rare = _meetings(rare_block_keys(texts, length, percent, block_levels(texts, length, percent))).select("key", "doc_id")
+    placed = written(rare.join(unsettled.select("doc_id", "component").distinct(), "doc_id"))
     most = placed.groupBy("key", "component").agg(F.count("*").alias("count")).groupBy("key").agg(F.max_by("component", F.struct("count", "component")).alias("most"), F.count("*").alias("components"))
-    placed = placed.join(most.where("components > 1"), "key")
-    # As part of the join's condition, the sketches keep pairs that can't link from ever becoming rows.
-    apart = (F.col("x_component") != F.col("y_component")) & _near("x", "y", percent)
-    rest = _sided(placed.where("component <> most"), "x", "key").join(_sided(placed, "y", "key"), "key").where(apart)
-    rest = rest.select(F.least("x_doc_id", "y_doc_id").alias("a"), F.greatest("x_doc_id", "y_doc_id").alias("b")).distinct().join(first, ["a", "b"], "left_anti")
+    mixed = placed.join(most.where("components > 1").drop("components"), "key")
+    rest = _apart(mixed, unsettled.drop("component"), percent).distinct().join(first, ["a", "b"], "left_anti")
     late = _verified(rest, texts, signatures, length, percent)
     for side in ("a", "b"):
         late = late.join(groups, F.col(side) == F.col("node"), "left").withColumn(side, F.coalesce("component", side)).select("a", "b")
